@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating the result of jobs whose output SQL can state exactly.
+
+Tables are registered as views under their own names. Used by the tests to
+compare each job with an independent formulation.
+"""
+
+ORACLES: dict[str, str] = {}
