@@ -13,6 +13,66 @@ TODAY = "2026-10-01"
 SEARCH_Q, SEARCH_STATUS, PAGE = "ová", "confirmed", 2
 
 
+
+# All booked items as settlement reads them (DuckDB).
+BOOKING_ITEMS_SQL = """
+SELECT item_id, booking_id, 'room' AS kind, CAST(check_in AS TIMESTAMPTZ) AS starts_at, price,
+       cancellation_policy_id, status FROM reservation_room
+UNION ALL
+SELECT item_id, booking_id, 'service', starts_at, price, cancellation_policy_id, status FROM reservation_slot
+"""
+
+# Item counts and first night per booking (DuckDB).
+BOOKING_SUMMARIES_SQL = """
+SELECT b.booking_id,
+       (SELECT count(*) FROM reservation_room r WHERE r.booking_id = b.booking_id) AS room_count,
+       (SELECT count(*) FROM reservation_slot s WHERE s.booking_id = b.booking_id) AS service_count,
+       (SELECT min(check_in) FROM reservation_room r WHERE r.booking_id = b.booking_id) AS first_night
+FROM reservation b
+"""
+
+# Each guest's latest hundred bookings with summaries (DuckDB).
+GUEST_HISTORY_SQL = """
+WITH h AS (SELECT guest_id, booking_id, status, total_price, created_at,
+                  row_number() OVER (PARTITION BY guest_id ORDER BY created_at DESC, booking_id DESC) AS rank
+           FROM reservation)
+SELECT h.guest_id, CAST(h.rank AS INTEGER) AS rank, h.booking_id, h.status, h.total_price, h.created_at,
+       (SELECT count(*) FROM reservation_room r WHERE r.booking_id = h.booking_id) AS room_count,
+       (SELECT count(*) FROM reservation_slot s WHERE s.booking_id = h.booking_id) AS service_count,
+       (SELECT min(check_in) FROM reservation_room r WHERE r.booking_id = h.booking_id) AS first_night
+FROM h WHERE rank <= 100
+"""
+
+# Upcoming confirmed stays of the listed history (DuckDB).
+UPCOMING_STAYS_SQL = """
+WITH h AS (SELECT guest_id, booking_id, status, total_price,
+                  row_number() OVER (PARTITION BY guest_id ORDER BY created_at DESC, booking_id DESC) AS rank
+           FROM reservation),
+f AS (SELECT booking_id, min(check_in) AS first_night FROM reservation_room GROUP BY booking_id)
+SELECT h.guest_id, h.booking_id, f.first_night, h.total_price
+FROM h JOIN f ON f.booking_id = h.booking_id
+WHERE h.rank <= 100 AND h.status = 'confirmed' AND f.first_night >= DATE '2026-10-01'
+"""
+
+# Staff search for the standard text and status (DuckDB).
+SEARCH_BOOKINGS_SQL = """
+SELECT b.booking_id, b.status, g.name AS guest_name, g.email AS guest_email, b.created_at
+FROM reservation b JOIN guest g ON g.guest_id = b.guest_id
+WHERE b.status = 'confirmed' AND (lower(g.name) LIKE '%ová%' OR lower(g.email) LIKE '%ová%')
+"""
+
+# Page two of the staff booking list (DuckDB).
+PAGE_BOOKINGS_SQL = """
+WITH m AS (SELECT b.booking_id, b.created_at
+           FROM reservation b JOIN guest g ON g.guest_id = b.guest_id
+           WHERE b.status = 'confirmed' AND (lower(g.name) LIKE '%ová%' OR lower(g.email) LIKE '%ová%')),
+n AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, booking_id DESC) AS position FROM m),
+t AS (SELECT count(*) AS total FROM m)
+SELECT CAST(position AS INTEGER) AS position, booking_id, created_at, total,
+       CAST(greatest(1, ceil(total / 25.0)) AS INTEGER) AS total_pages
+FROM n, t WHERE position BETWEEN 26 AND 50
+"""
+
 def booking_items(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     return pr.booking_items(s.reservation_room, s.reservation_slot)

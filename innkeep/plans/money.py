@@ -13,6 +13,31 @@ from innkeep.sources.tables import Snapshot
 QUOTE_AS_OF = "2026-10-01 00:00:00"
 
 
+
+# Refund and fee per active item if cancelled at the quote instant (DuckDB).
+REFUND_QUOTES_SQL = """
+WITH items AS (
+  SELECT item_id, booking_id, CAST(check_in AS TIMESTAMPTZ) AS starts_at, price, cancellation_policy_id, status
+  FROM reservation_room WHERE status IN ('hold', 'confirmed')
+  UNION ALL
+  SELECT item_id, booking_id, starts_at, price, cancellation_policy_id, status
+  FROM reservation_slot WHERE status IN ('hold', 'confirmed')),
+h AS (SELECT *, (epoch_us(starts_at) - epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00')) / 3600000000.0 AS hours
+      FROM items),
+t AS (SELECT p.policy_id, u.t.hours_before AS hb, u.t.refund_pct AS pct
+      FROM cancel_policy p, (SELECT unnest(p.tiers) AS t) u),
+pc AS (SELECT h.*, CASE WHEN h.status <> 'confirmed' THEN 0
+                        WHEN h.cancellation_policy_id IS NULL THEN CASE WHEN h.hours >= 0 THEN 100 ELSE 0 END
+                        ELSE COALESCE((SELECT arg_max(t.pct, t.hb) FROM t
+                                       WHERE t.policy_id = h.cancellation_policy_id AND t.hb <= h.hours), 0) END
+                   AS refund_pct FROM h)
+SELECT item_id, booking_id, CAST(hours AS DOUBLE) AS hours, CAST(refund_pct AS INTEGER) AS refund_pct,
+       CAST(round(CAST(price AS DECIMAL(20,4)) * refund_pct / 100, 2) AS DECIMAL(10,2)) AS refund,
+       CAST(CASE WHEN status = 'confirmed' THEN price - round(CAST(price AS DECIMAL(20,4)) * refund_pct / 100, 2)
+            ELSE 0 END AS DECIMAL(10,2)) AS fee
+FROM pc
+"""
+
 def refund_quotes(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     return pr.refund_quotes(s.reservation_room, s.reservation_slot, s.cancel_policy, ts_lit(QUOTE_AS_OF))

@@ -12,6 +12,46 @@ from innkeep.sources.tables import Snapshot
 AS_OF = "2026-10-01 00:00:00"
 
 
+
+# Due outbox rows at the standard instant (DuckDB).
+DUE_OUTBOX_SQL = """
+SELECT id, target, event_type, attempts, next_retry FROM outbox_event
+WHERE status = 'pending' AND next_retry <= TIMESTAMPTZ '2026-10-01 00:00:00+00'
+"""
+
+# Handler of each due row (DuckDB).
+ROUTE_OUTBOX_SQL = """
+WITH d AS (SELECT id, target, event_type, json_extract_string(payload, '$.bookingId') AS booking_id
+           FROM outbox_event
+           WHERE status = 'pending' AND next_retry <= TIMESTAMPTZ '2026-10-01 00:00:00+00')
+SELECT id, target, event_type, booking_id,
+  CASE WHEN target = 'erp' THEN
+         CASE WHEN event_type = 'booking.confirmed' THEN
+                CASE WHEN EXISTS (SELECT 1 FROM reservation b WHERE b.booking_id = d.booking_id)
+                     THEN 'erp_invoice' ELSE 'skip_missing_booking' END
+              WHEN event_type = 'booking.cancelled' THEN 'erp_cancellation'
+              ELSE 'skip_unknown_type' END
+       WHEN target = 'email' THEN
+         CASE WHEN event_type IN ('booking.confirmed', 'booking.cancelled') THEN
+                CASE WHEN EXISTS (SELECT 1 FROM reservation b WHERE b.booking_id = d.booking_id)
+                     THEN CASE WHEN event_type = 'booking.confirmed' THEN 'mail_confirmation'
+                               ELSE 'mail_cancellation' END
+                     ELSE 'skip_missing_booking' END
+              ELSE 'skip_unknown_type' END
+       ELSE 'skip_unhandled_target' END AS handler
+FROM d
+"""
+
+# ERP cancellation notices (DuckDB).
+CANCELLATION_NOTICES_SQL = """
+SELECT id AS outbox_id, json_extract_string(payload, '$.bookingId') AS booking_id,
+       CAST(COALESCE(round(TRY_CAST(json_extract(payload, '$.refund') AS DECIMAL(38,10)), 2), 0) AS DECIMAL(10,2))
+         AS refund,
+       CAST(COALESCE(round(TRY_CAST(json_extract(payload, '$.fee') AS DECIMAL(38,10)), 2), 0) AS DECIMAL(10,2))
+         AS fee
+FROM outbox_event WHERE target = 'erp' AND event_type = 'booking.cancelled'
+"""
+
 def due_outbox(spark: SparkSession, base: str) -> DataFrame:
     d = ob.due_outbox(Snapshot(spark, base).outbox_event, AS_OF)
     return d.select("id", "target", "event_type", "attempts", "next_retry")

@@ -9,6 +9,37 @@ from innkeep.operators import quality as q
 from innkeep.sources.tables import Snapshot
 
 
+
+# Default hours for missing Monday-Saturday weekdays (DuckDB).
+FILL_DEFAULT_HOURS_SQL = """
+SELECT r.resource_id, CAST(d.weekday AS INTEGER) AS weekday, 540 AS open_min, 1080 AS close_min
+FROM bookable_resource r, (SELECT unnest([1, 2, 3, 4, 5, 6]) AS weekday) d
+WHERE NOT list_contains(list_transform(coalesce(r.hours, []), lambda h: h.weekday), d.weekday)
+"""
+
+# Pairs breaking the no-overlap rules (DuckDB).
+OVERLAP_VIOLATIONS_SQL = """
+SELECT 'stay' AS kind, a.room_id AS key_id, a.item_id AS id_a, b.item_id AS id_b
+FROM reservation_room a JOIN reservation_room b ON a.room_id = b.room_id AND a.item_id < b.item_id
+WHERE a.status IN ('hold', 'confirmed') AND b.status IN ('hold', 'confirmed')
+  AND a.check_in < a.check_out AND b.check_in < b.check_out
+  AND a.check_in < b.check_out AND b.check_in < a.check_out
+UNION ALL
+SELECT 'slot', a.resource_id, a.item_id, b.item_id
+FROM reservation_slot a JOIN reservation_slot b ON a.resource_id = b.resource_id AND a.item_id < b.item_id
+WHERE a.status IN ('hold', 'confirmed') AND b.status IN ('hold', 'confirmed')
+  AND a.starts_at < a.ends_at AND b.starts_at < b.ends_at
+  AND a.starts_at < b.ends_at AND b.starts_at < a.ends_at
+UNION ALL
+SELECT 'season', a.room_id, a.rule_id, b.rule_id
+FROM (SELECT room_id, u.r.rule_id AS rule_id, u.r.season_from AS f, u.r.season_to AS t
+      FROM room_listing, (SELECT unnest(price_rules) AS r) u) a
+JOIN (SELECT room_id, u.r.rule_id AS rule_id, u.r.season_from AS f, u.r.season_to AS t
+      FROM room_listing, (SELECT unnest(price_rules) AS r) u) b
+  ON a.room_id = b.room_id AND a.rule_id < b.rule_id
+WHERE a.f < a.t AND b.f < b.t AND a.f < b.t AND b.f < a.t
+"""
+
 def overlap_violations(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     return q.overlap_violations(s.reservation_room, s.reservation_slot, s.room_listing)
