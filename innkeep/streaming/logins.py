@@ -61,7 +61,8 @@ def _fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     keep_after = newest - WINDOW_US - LATENESS_US
     fails = sorted(f for f in fails if f > keep_after)
     state.update((fails, newest))
-    state.setTimeoutTimestamp(newest // 1000 + (WINDOW_US + LATENESS_US) // 1000)
+    expire_ms = newest // 1000 + (WINDOW_US + LATENESS_US) // 1000
+    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame({"id": batch["id"].astype("int64"), "email_key": email_key, "label": labels})
 
 
