@@ -131,36 +131,36 @@ def _cells(cand: DataFrame, ri: DataFrame, si: DataFrame) -> DataFrame:
 
 
 def greedy_independent_set(cells: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Seqs accepted by deciding requests in seq order, where sharing a cell means conflict."""
+    """Seqs accepted by deciding requests in seq order, where sharing a cell means conflict.
+
+    State is one row per request (undecided, accepted or rejected), rewritten
+    and checkpointed once per round. Requests whose cells nobody else holds
+    are accepted in the first round like any other.
+    """
     spark = cells.sparkSession
     if checkpoint:
         from innkeep.session import checkpoint_dir
         checkpoint_dir(spark)
-    cells = cells.persist()
-    undecided = cells.select("seq").distinct()
-    accepted = None
+        cells = cells.checkpoint(eager=True)
+    else:
+        cells = cells.persist()
+    state = cells.select("seq").distinct().withColumn("st", F.lit("U"))
     while True:
-        if checkpoint:
-            undecided = undecided.checkpoint(eager=True)
-        else:
-            undecided = undecided.persist()
+        state = state.checkpoint(eager=True) if checkpoint else state.persist()
+        undecided = state.where(F.col("st") == "U").select("seq")
         if undecided.isEmpty():
             break
         cu = cells.join(undecided, "seq", "left_semi")
         cmin = cu.groupBy("cell").agg(F.min("seq").alias("_m"))
         blocked = cu.join(cmin, "cell").where(F.col("_m") < F.col("seq")).select("seq").distinct()
-        won = undecided.join(blocked, "seq", "left_anti")
-        if checkpoint:
-            won = won.checkpoint(eager=True)
+        won = undecided.join(blocked, "seq", "left_anti").withColumn("_won", F.lit(True))
         won_cells = cu.join(won, "seq", "left_semi").select("cell").distinct()
-        lost = cu.join(won_cells, "cell", "left_semi").select("seq").distinct().join(won, "seq", "left_anti")
-        undecided = undecided.join(won, "seq", "left_anti").join(lost, "seq", "left_anti")
-        accepted = won if accepted is None else accepted.unionByName(won)
-        if checkpoint:
-            accepted = accepted.checkpoint(eager=True)
-    if accepted is None:
-        return spark.createDataFrame([], "seq long")
-    return accepted
+        lost = (cu.join(won_cells, "cell", "left_semi").select("seq").distinct()
+                .join(won, "seq", "left_anti").withColumn("_lost", F.lit(True)))
+        state = (state.join(won, "seq", "left").join(lost, "seq", "left")
+                 .select("seq", F.when(F.col("_won"), "A").when(F.col("_lost"), "R").otherwise(F.col("st"))
+                         .alias("st")))
+    return state.where(F.col("st") == "A").select("seq")
 
 
 def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: DataFrame,

@@ -151,3 +151,62 @@ def link_invoices(reservation: DataFrame, receipts: DataFrame) -> DataFrame:
     r = receipts.groupBy("booking_id").agg(F.max_by("invoice_id", "outbox_id").alias("_inv"))
     return (reservation.join(r, "booking_id", "left")
             .withColumn("erp_invoice_id", F.coalesce("_inv", "erp_invoice_id")).drop("_inv"))
+
+
+def notice_document(notices: DataFrame) -> DataFrame:
+    """The ERP cancellation request body of each notice."""
+    body = F.to_json(F.struct(F.col("booking_id").alias("bookingId"), F.col("refund").cast("double").alias("refund"),
+                              F.col("fee").cast("double").alias("fee")))
+    return notices.select("outbox_id", F.lit("erp").alias("target"), F.lit("cancellation").alias("kind"),
+                          body.alias("document"))
+
+
+def mail_document(rendered: DataFrame) -> DataFrame:
+    """The mailer request body of each rendered mail."""
+    body = F.to_json(F.struct(F.col("recipient").alias("to"), "subject", "text", "html"))
+    return rendered.select(F.col("id").alias("outbox_id"), F.lit("email").alias("target"),
+                           F.col("template").alias("kind"), body.alias("document"))
+
+
+def outbox_documents(snap, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Route due rows and build every document to deliver; returns (routed, documents).
+
+    Documents: ERP invoice bases, ERP cancellation notices and the mails that
+    really send (one per booking and template, none already sent).
+    """
+    from innkeep.operators.emails import render_emails
+    routed = route_outbox(due, snap.reservation).persist()
+    inv_rows = due.join(routed.where(F.col("handler") == "erp_invoice").select("id"), "id", "left_semi")
+    invoices = invoice_document(invoice_basis(inv_rows, snap.reservation, snap.guest, snap.reservation_room,
+                                              snap.reservation_slot, snap.room_listing, snap.service_offer))
+    canc_rows = due.join(routed.where(F.col("handler") == "erp_cancellation").select("id"), "id", "left_semi")
+    notices = notice_document(cancellation_notices(canc_rows))
+    sends = dedupe_emails(routed, snap.outbox_event).where(F.col("send"))
+    mails = (sends.join(due.select("id", "payload"), "id")
+             .select("id", "booking_id", "template", payload_amount(F.col("payload"), "refund").alias("refund"),
+                     payload_amount(F.col("payload"), "fee").alias("fee")))
+    rendered = render_emails(mails, snap.reservation, snap.guest, snap.reservation_room, snap.reservation_slot,
+                             snap.room_listing, snap.service_offer)
+    docs = invoices.unionByName(notices).unionByName(mail_document(rendered))
+    return routed, docs
+
+
+def export_documents(docs: DataFrame, path: str) -> None:
+    """Append documents as JSON lines under ``path/target=<target>/``."""
+    docs.select("target", "document").write.mode("append").partitionBy("target").text(path)
+
+
+def deliver_outbox_batch(snap, as_of, out_path: str, limit: int | None = None) -> DataFrame:
+    """Drain due rows: write their documents for delivery and record the results.
+
+    Writing a document is its delivery here, so every due row succeeds: rows
+    with documents and rows no handler delivers (skipped, counted as sent)
+    both become sent. Returns the due rows' new outbox state with handler.
+    """
+    due = due_outbox(snap.outbox_event, as_of, limit).persist()
+    routed, docs = outbox_documents(snap, due)
+    export_documents(docs, out_path)
+    results = routed.select(F.col("id").alias("outbox_id"), F.lit(True).alias("ok"))
+    updated = apply_delivery_results(due, results, as_of)
+    return updated.join(routed.select("id", "handler"), "id").select(
+        "id", "target", "event_type", "handler", "status", "attempts", "next_retry")

@@ -91,3 +91,19 @@ def render_emails(spark: SparkSession, base: str) -> DataFrame:
                      ob.payload_amount(F.col("payload"), "fee").alias("fee")))
     return em.render_emails(mails, s.reservation, s.guest, s.reservation_room, s.reservation_slot,
                             s.room_listing, s.service_offer)
+
+
+def export_delivery_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents of the due rows written as JSON lines partitioned by target; returns what was written."""
+    from innkeep.session import scratch_path
+    s = Snapshot(spark, base)
+    due = ob.due_outbox(s.outbox_event, AS_OF)
+    _, docs = ob.outbox_documents(s, due)
+    path = scratch_path(spark, "documents")
+    ob.export_documents(docs, path)
+    return spark.read.text(path).select("target", F.col("value").alias("document"))
+
+
+def deliver_outbox_batch(spark: SparkSession, base: str) -> DataFrame:
+    from innkeep.session import scratch_path
+    return ob.deliver_outbox_batch(Snapshot(spark, base), AS_OF, scratch_path(spark, "delivery"))
