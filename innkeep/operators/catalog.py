@@ -122,7 +122,7 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, key: str, patcha
     inserts = (changes.where(F.col("op") == "insert").groupBy(key)
                .agg(F.min_by("values", "seq").alias("_ins")))
     base = table.join(inserts.select(key), key, "left_anti").unionByName(
-        inserts.select(key, "_ins.*").select(*table.columns), allowMissingColumns=False)
+        inserts.select("_ins.*").select(*table.columns))
     j = base.join(edits, key, "left").join(ops, key, "left")
     for f in patchable:
         j = j.withColumn(f, F.when(F.col(f"_h_{f}") == 1, F.col(f"_v_{f}")).otherwise(F.col(f)))

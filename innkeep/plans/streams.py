@@ -32,3 +32,9 @@ def stream_timeoff_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_login_lockouts(spark: SparkSession, base: str) -> DataFrame:
     return logins.stream_login_lockouts(spark, base, scratch_path(spark, "logins"))
+
+
+def stream_outbox(spark: SparkSession, base: str) -> DataFrame:
+    from innkeep.plans.outbox import AS_OF
+    from innkeep.streaming import outbox
+    return outbox.stream_outbox(spark, base, base, scratch_path(spark, "outbox"), AS_OF)
