@@ -167,6 +167,7 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
                 reservation_slot: DataFrame, room_listing: DataFrame, service_offer: DataFrame,
                 bookable_resource: DataFrame, ttl_min: int = HOLD_TTL_MIN, checkpoint: bool = True) -> Admission:
     """Decide every hold request of ``parsed`` (from :func:`parse_hold_requests`)."""
+    parsed = parsed.persist()
     ri, si = price_items(parsed, room_listing, service_offer, bookable_resource)
     ri, si = ri.persist(), si.persist()
     stays = reservation_room.where(F.col("status").isin(*ACTIVE_STATUSES))

@@ -101,7 +101,10 @@ def export_delivery_documents(spark: SparkSession, base: str) -> DataFrame:
     _, docs = ob.outbox_documents(s, due)
     path = scratch_path(spark, "documents")
     ob.export_documents(docs, path)
-    return spark.read.text(path).select("target", F.col("value").alias("document"))
+    written = spark.read.text(path)
+    if "target" not in written.columns:
+        written = written.withColumn("target", F.lit(None).cast("string"))
+    return written.select("target", F.col("value").alias("document"))
 
 
 def deliver_outbox_batch(spark: SparkSession, base: str) -> DataFrame:

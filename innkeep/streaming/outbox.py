@@ -38,5 +38,9 @@ def stream_outbox(spark: SparkSession, snapshot: str, outbox_folder: str, work:
          .option("checkpointLocation", f"{work}/checkpoint"))
     w = w.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else w.trigger(availableNow=True)
     run_to_end(w.start())
+    from innkeep.sources.archive import _exists
+    if not _exists(spark, f"{work}/results"):
+        return spark.createDataFrame([], "id long, target string, event_type string, handler string, status string, "
+                                         "attempts int, next_retry timestamp")
     return spark.read.parquet(f"{work}/results").select("id", "target", "event_type", "handler", "status",
                                                         "attempts", "next_retry")

@@ -1,0 +1,46 @@
+"""Published ledger versions: holds never double book, statuses reach the items, replays are skipped."""
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from innkeep.operators.quality import overlap_violations
+from innkeep.plans.ledger import SWEEP_AT, publish_admission, publish_lifecycle
+from innkeep.sources.archive import read_version
+from innkeep.sources.tables import Snapshot
+
+
+def test_admission_version_adds_no_overlap(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    root = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+    assert publish_admission(spark, base, root, 1)
+    assert not publish_admission(spark, base, root, 1)
+    s = Snapshot(spark, base)
+    stays = s.reservation_room.unionByName(read_version(spark, root, "new_reservation_room"))
+    slots = s.reservation_slot.unionByName(read_version(spark, root, "new_reservation_slot"))
+    before = {(r.kind, r.id_a, r.id_b) for r in overlap_violations(s.reservation_room, s.reservation_slot,
+                                                                       s.room_listing).collect()}
+    after = {(r.kind, r.id_a, r.id_b) for r in overlap_violations(stays, slots, s.room_listing).collect()}
+    assert after == before
+    new = read_version(spark, root, "new_reservation")
+    acc = read_version(spark, root, "outcomes").where(F.col("outcome") == "accepted")
+    assert new.count() == acc.count() == read_version(spark, root, "audit").count()
+    guests = read_version(spark, root, "guest")
+    assert new.join(guests, "guest_id", "left_anti").count() == 0
+
+
+def test_lifecycle_version_propagates_status(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    root = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+    assert publish_lifecycle(spark, base, root, 7)
+    res = read_version(spark, root, "reservation")
+    rooms = read_version(spark, root, "reservation_room")
+    drift = rooms.join(res.select("booking_id", F.col("status").alias("hs")), "booking_id").where(
+        F.col("status") != F.col("hs"))
+    assert drift.count() == 0
+    assert res.where((F.col("status") == "hold") & (F.col("hold_expires_at") <= F.lit(SWEEP_AT).cast("timestamp"))
+                     ).count() == 0
+    out = read_version(spark, root, "outbox")
+    applied = read_version(spark, root, "outcomes").where(F.col("reason").isNull()).count()
+    assert out.count() == 2 * applied
