@@ -62,10 +62,6 @@ def booking_id_for(seq_col) -> F.Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def _flag(df: DataFrame, name: str) -> DataFrame:
-    return df.select("seq").distinct().withColumn(name, F.lit(True))
-
-
 def _self_overlaps(items: DataFrame, key: str, s: str, e: str) -> DataFrame:
     """Requests with two of their own items overlapping on the same key (pairs bounded by request size)."""
     a = items.select("seq", F.col("pos").alias("pa"), F.col(key).alias("k"), F.col(s).alias("sa"),
@@ -137,16 +133,11 @@ def greedy_independent_set(cells: DataFrame, checkpoint: bool = True) -> DataFra
     and checkpointed once per round. Requests whose cells nobody else holds
     are accepted in the first round like any other.
     """
-    spark = cells.sparkSession
-    if checkpoint:
-        from innkeep.session import checkpoint_dir
-        checkpoint_dir(spark)
-        cells = cells.checkpoint(eager=True)
-    else:
-        cells = cells.persist()
+    from innkeep.session import cut_lineage
+    cells = cut_lineage(cells) if checkpoint else cells.persist()
     state = cells.select("seq").distinct().withColumn("st", F.lit("U"))
     while True:
-        state = state.checkpoint(eager=True) if checkpoint else state.persist()
+        state = cut_lineage(state) if checkpoint else state.persist()
         undecided = state.where(F.col("st") == "U").select("seq")
         if undecided.isEmpty():
             break
@@ -173,24 +164,24 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
     stays = reservation_room.where(F.col("status").isin(*ACTIVE_STATUSES))
     slots = reservation_slot.where(F.col("status").isin(*ACTIVE_STATUSES))
     keys = (reservation.where(F.col("idempotency_key").isNotNull())
-            .select(F.col("idempotency_key")).distinct().withColumn("key_in_ledger", F.lit(True)))
-    unknown_room = _flag(ri.where(~F.col("room_found")), "unknown_room")
-    min_n = _flag(ri.where(F.col("room_found") & F.col("too_short")), "min_nights")
-    room_static = _flag(
-        _ledger_hits(ri.where(F.col("room_found")), stays, "room_id", "check_in", "check_out", "date", 7)
-        .unionByName(_self_overlaps(ri, "room_id", "check_in", "check_out").select("seq"), allowMissingColumns=True),
-        "room_static")
-    unknown_svc = _flag(si.where(~F.col("service_ok")), "unknown_service")
+            .select(F.col("idempotency_key").alias("_lk")).distinct())
     ok_si = si.where(F.col("service_ok"))
-    slot_static = _flag(
-        _ledger_hits(ok_si, slots, "resource_id", "starts_at", "ends_at", "timestamp", 1.0)
-        .unionByName(_self_overlaps(ok_si, "resource_id", "starts_at", "ends_at").select("seq"),
-                     allowMissingColumns=True),
-        "slot_static")
-    req = (parsed.join(keys, "idempotency_key", "left").join(unknown_room, "seq", "left")
-           .join(min_n, "seq", "left").join(room_static, "seq", "left").join(unknown_svc, "seq", "left")
-           .join(slot_static, "seq", "left"))
+    tag = lambda df_, name: df_.select("seq", F.lit(name).alias("flag"))
+    # Every failed static check as a (seq, flag) row; one grouped pass turns them into columns.
+    static_rows = (
+        tag(parsed.join(keys, F.col("idempotency_key") == F.col("_lk"), "left_semi"), "key_in_ledger")
+        .unionByName(tag(ri.where(~F.col("room_found")), "unknown_room"))
+        .unionByName(tag(ri.where(F.col("room_found") & F.col("too_short")), "min_nights"))
+        .unionByName(tag(_ledger_hits(ri.where(F.col("room_found")), stays, "room_id", "check_in", "check_out",
+                                      "date", 7), "room_static"))
+        .unionByName(tag(_self_overlaps(ri, "room_id", "check_in", "check_out"), "room_static"))
+        .unionByName(tag(si.where(~F.col("service_ok")), "unknown_service"))
+        .unionByName(tag(_ledger_hits(ok_si, slots, "resource_id", "starts_at", "ends_at", "timestamp", 1.0),
+                         "slot_static"))
+        .unionByName(tag(_self_overlaps(ok_si, "resource_id", "starts_at", "ends_at"), "slot_static")))
     flags = ["key_in_ledger", "unknown_room", "min_nights", "room_static", "unknown_service", "slot_static"]
+    per_req = static_rows.groupBy("seq").agg(*[F.max(F.col("flag") == f).alias(f) for f in flags])
+    req = parsed.join(per_req, "seq", "left")
     for f in flags:
         req = req.withColumn(f, F.coalesce(F.col(f), F.lit(False)))
     req = req.persist()
@@ -207,12 +198,11 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
                 .where(F.col("a_seq") < F.col("seq")))
     acc_nights = (ri.join(accepted, "seq", "left_semi")
                   .select(F.col("seq").alias("a_seq"), F.col("room_id").alias("a_room"),
-                          F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night")))
+                          F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("a_night")))
     my_nights = (ri.where(F.col("check_in") < F.col("check_out"))
                  .select("seq", "room_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1)))
                          .alias("night")))
-    room_dyn = (my_nights.join(acc_nights, (F.col("room_id") == F.col("a_room"))
-                               & (my_nights["night"] == acc_nights["night"]))
+    room_dyn = (my_nights.join(acc_nights, (F.col("room_id") == F.col("a_room")) & (F.col("night") == F.col("a_night")))
                 .where(F.col("a_seq") < F.col("seq")))
     acc_slots = (ok_si.join(accepted, "seq", "left_semi")
                  .select(F.col("seq").alias("a_seq"), F.col("resource_id").alias("a_res"),
@@ -221,8 +211,9 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
                         F.col("ends_at").alias("m_e"))
     slot_dyn = overlap_pairs(mine, acc_slots, [("m_res", "a_res")], ("m_s", "m_e"), ("a_s", "a_e"),
                              unit="timestamp", bucket_days=1.0, extra=F.col("a_seq") < F.col("seq"))
-    out = (req.join(accepted, "seq", "left").join(_flag(key_used, "key_dyn"), "seq", "left")
-           .join(_flag(room_dyn, "room_dyn"), "seq", "left").join(_flag(slot_dyn, "slot_dyn"), "seq", "left"))
+    dyn_rows = tag(key_used, "key_dyn").unionByName(tag(room_dyn, "room_dyn")).unionByName(tag(slot_dyn, "slot_dyn"))
+    dyn = dyn_rows.groupBy("seq").agg(*[F.max(F.col("flag") == f).alias(f) for f in ("key_dyn", "room_dyn", "slot_dyn")])
+    out = req.join(accepted, "seq", "left").join(dyn, "seq", "left")
     c = lambda n: F.coalesce(F.col(n), F.lit(False))
     reason = (F.when(c("accepted"), F.lit(None))
               .when(~F.col("valid"), "invalid")

@@ -70,3 +70,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     local = base[5:] if base.startswith("file:") else base
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the checkpointed frame.
+
+    A reliable checkpoint writes the data in a second job; persisting first
+    keeps that job from recomputing the whole lineage. The cached copy is
+    released once the checkpoint files exist.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
