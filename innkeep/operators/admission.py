@@ -53,6 +53,12 @@ class Admission:
     requests: DataFrame      # parsed requests with their outcome
     room_items: DataFrame    # priced room items of every valid request
     slot_items: DataFrame    # priced slot items of every valid request
+    cached: tuple = ()       # intermediates kept in memory while the results are consumed
+
+    def release(self) -> None:
+        """Drop the cached intermediates once the results have been written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def booking_id_for(seq_col) -> F.Column:
@@ -234,7 +240,8 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
         F.when(acc, add_minutes(F.col("received_at"), F.lit(ttl_min))).alias("hold_expires_at"))
     requests = out.select("seq", "received_at", "actor", "idempotency_key", "email", "name", "phone",
                           "erp_customer_id", "note", acc.alias("accepted"), "reason")
-    return Admission(outcomes=outcomes, requests=requests, room_items=ri, slot_items=si)
+    return Admission(outcomes=outcomes, requests=requests, room_items=ri, slot_items=si,
+                     cached=(parsed, ri, si, req))
 
 
 def admitted_ledger_rows(adm: Admission) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

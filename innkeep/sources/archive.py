@@ -13,6 +13,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_PUBLISHED"
 
@@ -83,3 +84,28 @@ def read_version(spark: SparkSession, root: str, name: str, version: int | None
         return None
     v = version if version is not None else vs[-1]
     return spark.read.parquet(f"{root.rstrip('/')}/v={v}/{name}")
+
+
+SEQ_BUCKET = 1_000_000
+
+
+def record_decided(seqs: DataFrame, root: str, version: int) -> None:
+    """Remember the seqs a version decided, partitioned by seq bucket so later batches read only
+    the buckets they touch. Rows of a version that never got published are ignored by readers,
+    and repeated seqs are harmless. ``seqs`` must not be derived from the decided table itself."""
+    (seqs.select("seq").distinct()
+     .withColumn("seq_bucket", F.floor(F.col("seq") / F.lit(SEQ_BUCKET)))
+     .withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("seq_bucket").parquet(f"{root.rstrip('/')}/decided"))
+
+
+def decided_seqs(spark: SparkSession, root: str, lo_seq: int, hi_seq: int) -> DataFrame | None:
+    """Seqs in ``[lo_seq, hi_seq]`` decided by published versions (partition-pruned by bucket)."""
+    path = f"{root.rstrip('/')}/decided"
+    vs = published_versions(spark, root)
+    if not vs or not _exists(spark, path):
+        return None
+    d = spark.read.parquet(path)
+    return (d.where((F.col("seq_bucket") >= lo_seq // SEQ_BUCKET) & (F.col("seq_bucket") <= hi_seq // SEQ_BUCKET)
+                    & F.col("version").isin(vs) & F.col("seq").between(lo_seq, hi_seq))
+            .select("seq").distinct())

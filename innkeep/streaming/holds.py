@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators.admission import admit_holds, admitted_ledger_rows
-from innkeep.sources.archive import publish_version, published_versions
+from innkeep.sources.archive import decided_seqs, publish_version, published_versions, record_decided
 from innkeep.sources.requests import parse_hold_requests
 from innkeep.sources.tables import Snapshot
+from innkeep.session import cut_lineage
 from innkeep.streaming.common import run_to_end, table_stream
 
 
@@ -45,19 +46,25 @@ def admit_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int
     spark = snap.spark
     if batch_id in published_versions(spark, root):
         return
-    decided = _union_versions(spark, root, "outcomes")
-    reqs = batch.where(F.col("action") == "hold")
-    if decided is not None:
-        reqs = reqs.join(decided.select("seq"), "seq", "left_anti")
-    reqs = reqs.persist()
+    raw = batch.where(F.col("action") == "hold").persist()
+    reqs = raw
+    batch_seqs = raw.select("seq")
+    bounds = reqs.agg(F.min("seq"), F.max("seq")).first()
+    if bounds[0] is not None:
+        decided = decided_seqs(spark, root, bounds[0], bounds[1])
+        if decided is not None:
+            # Materialised, so later writes to the decided store do not invalidate what is derived from it.
+            reqs = cut_lineage(reqs.join(decided, "seq", "left_anti"))
     res, rr, rs = ledger_overlay(snap, root)
     adm = admit_holds(parse_hold_requests(reqs), res, rr, rs, snap.room_listing, snap.service_offer,
                       snap.bookable_resource)
     bookings, stays, slots, audit = admitted_ledger_rows(adm)
+    record_decided(batch_seqs, root, batch_id)
     publish_version(spark, root, batch_id, {
         "outcomes": adm.outcomes, "bookings": bookings.drop("seq", "email"), "stays": stays, "slots": slots,
         "audit": audit})
-    reqs.unpersist()
+    adm.release()
+    raw.unpersist()
 
 
 def stream_hold_admission(spark: SparkSession, snapshot: str, requests_folder: str, work: str,

@@ -15,31 +15,24 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.timeutil import MICROS_PER_HOUR, ts_lit
 from innkeep.operators import ledger as lg
-from innkeep.sources.archive import publish_version, published_versions
+from innkeep.sources.archive import decided_seqs, publish_version, published_versions, record_decided
 from innkeep.sources.requests import commands
 from innkeep.sources.tables import Snapshot
+from innkeep.session import cut_lineage
 from innkeep.streaming.common import run_to_end, table_stream
 
 LATENESS_HOURS = 1
 
 
-def _versions(spark, root, name):
+def current_states(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest state of every booking changed so far: the newest version's compacted table."""
     vs = published_versions(spark, root)
-    return None if not vs else spark.read.parquet(*[f"{root}/v={v}/{name}" for v in vs])
+    return None if not vs else spark.read.parquet(f"{root}/v={vs[-1]}/states_all")
 
 
-def current_states(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest state of every booking changed so far (the last published change wins)."""
+def _horizon(spark: SparkSession, root: str):
     vs = published_versions(spark, root)
-    if not vs:
-        return None
-    parts = [spark.read.parquet(f"{root}/v={v}/states").withColumn("_v", F.lit(v)) for v in vs]
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    return (allv.groupBy("booking_id").agg(F.max_by(F.struct("status", "hold_expires_at", "updated_at", "refund",
-                                                             "fee", "cause"), "_v").alias("s"))
-            .select("booking_id", "s.*"))
+    return None if not vs else spark.read.parquet(f"{root}/v={vs[-1]}/horizon")
 
 
 def overlay(reservation: DataFrame, states: DataFrame | None) -> DataFrame:
@@ -47,30 +40,44 @@ def overlay(reservation: DataFrame, states: DataFrame | None) -> DataFrame:
 
 
 def lifecycle_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch and publish it as version ``batch_id`` (skipped when already published)."""
     spark = snap.spark
     if batch_id in published_versions(spark, root):
         return
-    cmds = commands(batch).persist()
-    seen = _versions(spark, root, "outcomes")
-    if seen is not None:
-        cmds = cmds.join(seen.select("seq"), "seq", "left_anti")
-    horizon = _versions(spark, root, "horizon")
-    if horizon is not None:
-        hmax = horizon.agg(F.max("max_ts").alias("m"))
-        cmds = cmds.withColumn("_k", F.lit(0)).join(hmax.withColumn("_k", F.lit(0)), "_k").drop("_k")
-        late = F.col("m").isNotNull() & (F.unix_micros("ts") < F.unix_micros("m") - F.lit(LATENESS_HOURS * MICROS_PER_HOUR))
-        rejects = cmds.where(late).drop("m")
-        cmds = cmds.where(~late).drop("m")
+    raw = commands(batch).persist()
+    cmds = raw
+    batch_seqs = raw.select("seq")
+    bounds = cmds.agg(F.min("seq"), F.max("seq")).first()
+    if bounds[0] is not None:
+        seen = decided_seqs(spark, root, bounds[0], bounds[1])
+        if seen is not None:
+            # Materialised, so later writes to the decided store do not invalidate what is derived from it.
+            cmds = cut_lineage(cmds.join(seen, "seq", "left_anti"))
+    prev_horizon = _horizon(spark, root)
+    if prev_horizon is not None:
+        hmax = prev_horizon.withColumn("_k", F.lit(0))
+        cmds = cmds.withColumn("_k", F.lit(0)).join(hmax, "_k").drop("_k")
+        late = F.col("max_ts").isNotNull() & (F.unix_micros("ts") < F.unix_micros("max_ts")
+                                              - F.lit(LATENESS_HOURS * MICROS_PER_HOUR))
+        rejects = cmds.where(late).drop("max_ts")
+        cmds = cmds.where(~late).drop("max_ts")
+        horizon = cmds.select("ts").unionByName(prev_horizon.select(F.col("max_ts").alias("ts")))
     else:
         rejects = cmds.limit(0)
-    res = overlay(snap.reservation, current_states(spark, root))
+        horizon = cmds.select("ts")
+    prev = current_states(spark, root)
+    res = overlay(snap.reservation, prev)
     ch = lg.apply_commands(res, cmds, snap.reservation_room, snap.reservation_slot, snap.cancel_policy)
-    states = lg.final_states(res, ch, None)
+    states = lg.final_states(res, ch, None).persist()
+    merged = states if prev is None else states.unionByName(prev.join(states.select("booking_id"), "booking_id",
+                                                                        "left_anti"))
+    record_decided(batch_seqs, root, batch_id)
     publish_version(spark, root, batch_id, {
-        "outcomes": ch.outcomes, "states": states, "rejects": rejects,
+        "outcomes": ch.outcomes, "states": states, "states_all": merged, "rejects": rejects,
         "events": lg.lifecycle_events(ch.outcomes), "audit": lg.lifecycle_audit(ch.outcomes, states),
-        "horizon": cmds.agg(F.max("ts").alias("max_ts"))})
-    cmds.unpersist()
+        "horizon": horizon.agg(F.max("ts").alias("max_ts"))})
+    states.unpersist()
+    raw.unpersist()
 
 
 def stream_booking_lifecycle(spark: SparkSession, snapshot: str, requests_folder: str, work: str,
