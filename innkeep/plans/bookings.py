@@ -73,6 +73,25 @@ SELECT CAST(position AS INTEGER) AS position, booking_id, created_at, total,
 FROM n, t WHERE position BETWEEN 26 AND 50
 """
 
+
+# The staff detail document of every booking (DuckDB).
+BOOKING_DETAILS_SQL = """
+SELECT b.booking_id, b.status, b.payment_status, b.total_price, b.note, b.created_at,
+       g.name AS guest_name, g.email AS guest_email, g.phone AS guest_phone,
+       COALESCE((SELECT list({'item_id': s.item_id, 'room_name': rl.name, 'check_in': s.check_in,
+                              'check_out': s.check_out, 'price': s.price, 'status': s.status}
+                             ORDER BY s.check_in, s.item_id)
+                 FROM reservation_room s LEFT JOIN room_listing rl ON rl.room_id = s.room_id
+                 WHERE s.booking_id = b.booking_id), []) AS rooms,
+       COALESCE((SELECT list({'item_id': s.item_id, 'service_name': so.name, 'resource_name': br.name,
+                              'starts_at': s.starts_at, 'ends_at': s.ends_at, 'price': s.price, 'status': s.status}
+                             ORDER BY s.starts_at, s.item_id)
+                 FROM reservation_slot s LEFT JOIN service_offer so ON so.service_id = s.service_id
+                 LEFT JOIN bookable_resource br ON br.resource_id = s.resource_id
+                 WHERE s.booking_id = b.booking_id), []) AS services
+FROM reservation b LEFT JOIN guest g ON g.guest_id = b.guest_id
+"""
+
 def booking_items(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     return pr.booking_items(s.reservation_room, s.reservation_slot)

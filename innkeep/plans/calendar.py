@@ -11,6 +11,24 @@ from innkeep.sources.tables import Snapshot
 RANGE_FROM, RANGE_TO, NIGHTS = "2026-10-01", "2026-10-15", 14
 
 
+
+# Active rooms with their active bookings overlapping the calendar range (DuckDB).
+ROOM_CALENDAR_SQL = """
+WITH b AS (
+  SELECT s.room_id, s.booking_id, s.item_id, s.check_in, s.check_out, s.status, g.name AS guest_name
+  FROM reservation_room s
+  LEFT JOIN reservation r ON r.booking_id = s.booking_id
+  LEFT JOIN guest g ON g.guest_id = r.guest_id
+  WHERE s.status IN ('hold', 'confirmed') AND s.check_in < DATE '2026-10-15' AND s.check_out > DATE '2026-10-01'
+    AND s.check_in < s.check_out)
+SELECT r.room_id, r.name AS room_name,
+       COALESCE((SELECT list({'booking_id': b.booking_id, 'check_in': b.check_in, 'check_out': b.check_out,
+                              'status': b.status, 'guest_name': b.guest_name}
+                             ORDER BY b.check_in, b.booking_id, b.item_id)
+                 FROM b WHERE b.room_id = r.room_id), []) AS bookings
+FROM room_listing r WHERE r.active
+"""
+
 def _bookings(s: Snapshot) -> DataFrame:
     return cal.room_bookings_in_range(s.room_listing, s.reservation_room, s.reservation, s.guest,
                                       RANGE_FROM, RANGE_TO)

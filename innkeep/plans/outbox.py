@@ -52,6 +52,48 @@ SELECT id AS outbox_id, json_extract_string(payload, '$.bookingId') AS booking_i
 FROM outbox_event WHERE target = 'erp' AND event_type = 'booking.cancelled'
 """
 
+
+# ERP invoice bases of the confirmation events (DuckDB).
+INVOICE_BASIS_SQL = """
+WITH ev AS (SELECT id AS outbox_id, json_extract_string(payload, '$.bookingId') AS booking_id
+            FROM outbox_event WHERE target = 'erp' AND event_type = 'booking.confirmed')
+SELECT ev.outbox_id, b.booking_id, g.erp_customer_id, g.name AS customer_name, g.email AS customer_email,
+  list_concat(
+    COALESCE((SELECT list({'type': 'room', 'description': 'Ubytovanie: ' || rl.name,
+                           'from': strftime(CAST(s.check_in AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S.000Z'),
+                           'to': strftime(CAST(s.check_out AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S.000Z'),
+                           'price': s.price} ORDER BY s.check_in, s.item_id)
+              FROM reservation_room s LEFT JOIN room_listing rl ON rl.room_id = s.room_id
+              WHERE s.booking_id = b.booking_id), []),
+    COALESCE((SELECT list({'type': 'service', 'description': 'Služba: ' || so.name,
+                           'from': strftime(s.starts_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'),
+                           'to': strftime(s.ends_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'),
+                           'price': s.price} ORDER BY s.starts_at, s.item_id)
+              FROM reservation_slot s LEFT JOIN service_offer so ON so.service_id = s.service_id
+              WHERE s.booking_id = b.booking_id), [])) AS lines,
+  b.total_price, 'EUR' AS currency
+FROM ev JOIN reservation b ON b.booking_id = ev.booking_id LEFT JOIN guest g ON g.guest_id = b.guest_id
+"""
+
+# Which due mail rows really send (DuckDB).
+DEDUPE_EMAILS_SQL = """
+WITH d AS (SELECT id, json_extract_string(payload, '$.bookingId') AS booking_id,
+                  CASE WHEN event_type = 'booking.confirmed' THEN 'confirmation' ELSE 'cancellation' END AS template
+           FROM outbox_event
+           WHERE status = 'pending' AND next_retry <= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND target = 'email'
+             AND event_type IN ('booking.confirmed', 'booking.cancelled')
+             AND json_extract_string(payload, '$.bookingId') IN (SELECT booking_id FROM reservation)),
+sent AS (SELECT DISTINCT json_extract_string(payload, '$.bookingId') AS booking_id,
+                CASE WHEN event_type = 'booking.confirmed' THEN 'confirmation' ELSE 'cancellation' END AS template
+         FROM outbox_event WHERE target = 'email' AND status = 'sent'
+           AND event_type IN ('booking.confirmed', 'booking.cancelled'))
+SELECT d.id, d.booking_id, d.template,
+       d.id = min(d.id) OVER (PARTITION BY d.booking_id, d.template)
+         AND NOT EXISTS (SELECT 1 FROM sent WHERE sent.booking_id = d.booking_id AND sent.template = d.template)
+         AS send
+FROM d
+"""
+
 def due_outbox(spark: SparkSession, base: str) -> DataFrame:
     d = ob.due_outbox(Snapshot(spark, base).outbox_event, AS_OF)
     return d.select("id", "target", "event_type", "attempts", "next_retry")

@@ -40,6 +40,49 @@ JOIN (SELECT room_id, u.r.rule_id AS rule_id, u.r.season_from AS f, u.r.season_t
 WHERE a.f < a.t AND b.f < b.t AND a.f < b.t AND b.f < a.t
 """
 
+
+# Integrity audit of the snapshot (DuckDB).
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'orphan_room' AS violation, 'reservation_room' AS table_name, item_id AS row_id FROM reservation_room
+   WHERE room_id NOT IN (SELECT room_id FROM room_listing)
+  UNION ALL SELECT 'orphan_service', 'reservation_slot', item_id FROM reservation_slot
+   WHERE service_id NOT IN (SELECT service_id FROM service_offer)
+  UNION ALL SELECT 'orphan_resource', 'reservation_slot', item_id FROM reservation_slot
+   WHERE resource_id NOT IN (SELECT resource_id FROM bookable_resource)
+  UNION ALL SELECT 'orphan_booking', 'reservation_room', item_id FROM reservation_room
+   WHERE booking_id NOT IN (SELECT booking_id FROM reservation)
+  UNION ALL SELECT 'orphan_booking', 'reservation_slot', item_id FROM reservation_slot
+   WHERE booking_id NOT IN (SELECT booking_id FROM reservation)
+  UNION ALL SELECT 'orphan_guest', 'reservation', booking_id FROM reservation
+   WHERE guest_id NOT IN (SELECT guest_id FROM guest)
+  UNION ALL SELECT 'orphan_policy', 'room_listing', room_id FROM room_listing
+   WHERE cancellation_policy_id IS NOT NULL AND cancellation_policy_id NOT IN (SELECT policy_id FROM cancel_policy)
+  UNION ALL SELECT 'orphan_policy', 'service_offer', service_id FROM service_offer
+   WHERE cancellation_policy_id IS NOT NULL AND cancellation_policy_id NOT IN (SELECT policy_id FROM cancel_policy)
+  UNION ALL SELECT 'orphan_policy', 'reservation_room', item_id FROM reservation_room
+   WHERE cancellation_policy_id IS NOT NULL AND cancellation_policy_id NOT IN (SELECT policy_id FROM cancel_policy)
+  UNION ALL SELECT 'orphan_policy', 'reservation_slot', item_id FROM reservation_slot
+   WHERE cancellation_policy_id IS NOT NULL AND cancellation_policy_id NOT IN (SELECT policy_id FROM cancel_policy)
+  UNION ALL SELECT 'dup_email', 'guest', guest_id FROM guest
+   WHERE lower(email) IN (SELECT lower(email) FROM guest GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dup_erp_customer', 'guest', guest_id FROM guest
+   WHERE erp_customer_id IN (SELECT erp_customer_id FROM guest WHERE erp_customer_id IS NOT NULL
+                             GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dup_idempotency_key', 'reservation', booking_id FROM reservation
+   WHERE idempotency_key IN (SELECT idempotency_key FROM reservation WHERE idempotency_key IS NOT NULL
+                             GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dup_invoice', 'reservation', booking_id FROM reservation
+   WHERE erp_invoice_id IN (SELECT erp_invoice_id FROM reservation WHERE erp_invoice_id IS NOT NULL
+                            GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'bad_status', 'reservation', booking_id FROM reservation
+   WHERE status NOT IN ('hold', 'confirmed', 'cancelled') OR payment_status NOT IN ('unpaid', 'paid', 'refunded')
+  UNION ALL SELECT 'status_drift', 'reservation_room', r.item_id FROM reservation_room r
+   JOIN reservation b ON b.booking_id = r.booking_id WHERE r.status <> b.status
+  UNION ALL SELECT 'status_drift', 'reservation_slot', s.item_id FROM reservation_slot s
+   JOIN reservation b ON b.booking_id = s.booking_id WHERE s.status <> b.status)
+"""
+
 def overlap_violations(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     return q.overlap_violations(s.reservation_room, s.reservation_slot, s.room_listing)
