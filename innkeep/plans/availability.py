@@ -35,8 +35,8 @@ caps AS (SELECT DISTINCT service_id, unnest(resource_ids) AS resource_id FROM se
 hrs AS (SELECT DISTINCT resource_id, h.weekday AS weekday, h.open_min AS open_min, h.close_min AS close_min
         FROM (SELECT resource_id, unnest(hours) AS h FROM bookable_resource WHERE active))
 SELECT DISTINCT c.service_id, c.resource_id, d.day,
-       CAST(d.day AS TIMESTAMPTZ) + to_minutes(h.open_min) AS window_start,
-       CAST(d.day AS TIMESTAMPTZ) + to_minutes(h.close_min) AS window_end
+       (CAST(d.day AS TIMESTAMP) AT TIME ZONE 'UTC') + to_minutes(h.open_min) AS window_start,
+       (CAST(d.day AS TIMESTAMP) AT TIME ZONE 'UTC') + to_minutes(h.close_min) AS window_end
 FROM caps c JOIN hrs h ON h.resource_id = c.resource_id JOIN days d ON dayofweek(d.day) = h.weekday
 """
 

@@ -16,7 +16,7 @@ SEARCH_Q, SEARCH_STATUS, PAGE = "ová", "confirmed", 2
 
 # All booked items as settlement reads them (DuckDB).
 BOOKING_ITEMS_SQL = """
-SELECT item_id, booking_id, 'room' AS kind, CAST(check_in AS TIMESTAMPTZ) AS starts_at, price,
+SELECT item_id, booking_id, 'room' AS kind, (CAST(check_in AS TIMESTAMP) AT TIME ZONE 'UTC') AS starts_at, price,
        cancellation_policy_id, status FROM reservation_room
 UNION ALL
 SELECT item_id, booking_id, 'service', starts_at, price, cancellation_policy_id, status FROM reservation_slot

@@ -17,7 +17,7 @@ QUOTE_AS_OF = "2026-10-01 00:00:00"
 # Refund and fee per active item if cancelled at the quote instant (DuckDB).
 REFUND_QUOTES_SQL = """
 WITH items AS (
-  SELECT item_id, booking_id, CAST(check_in AS TIMESTAMPTZ) AS starts_at, price, cancellation_policy_id, status
+  SELECT item_id, booking_id, (CAST(check_in AS TIMESTAMP) AT TIME ZONE 'UTC') AS starts_at, price, cancellation_policy_id, status
   FROM reservation_room WHERE status IN ('hold', 'confirmed')
   UNION ALL
   SELECT item_id, booking_id, starts_at, price, cancellation_policy_id, status
@@ -42,7 +42,7 @@ FROM pc
 # Per-booking refund and fee totals at the quote instant (DuckDB).
 CANCELLATION_TOTALS_SQL = """
 WITH items AS (
-  SELECT booking_id, CAST(check_in AS TIMESTAMPTZ) AS starts_at, price, cancellation_policy_id, status
+  SELECT booking_id, (CAST(check_in AS TIMESTAMP) AT TIME ZONE 'UTC') AS starts_at, price, cancellation_policy_id, status
   FROM reservation_room WHERE status IN ('hold', 'confirmed')
   UNION ALL
   SELECT booking_id, starts_at, price, cancellation_policy_id, status
