@@ -57,8 +57,12 @@ def route_outbox(due: DataFrame, reservation: DataFrame) -> DataFrame:
     return d.withColumn("handler", handler).drop("_exists")
 
 
-def dedupe_emails(routed: DataFrame, outbox_event: DataFrame) -> DataFrame:
-    """Which mail rows really send: the smallest id per (booking, template) unless already sent."""
+def dedupe_emails(routed: DataFrame, outbox_event: DataFrame, email_log: DataFrame | None = None) -> DataFrame:
+    """Which mail rows really send: the smallest id per (booking, template) unless already sent.
+
+    Already sent means a sent email row of the outbox for that booking and
+    event, or an entry (booking_id, template) of ``email_log``.
+    """
     mails = routed.where(F.col("handler").isin("mail_confirmation", "mail_cancellation")).withColumn(
         "template", F.when(F.col("handler") == "mail_confirmation", "confirmation").otherwise("cancellation"))
     sent = (outbox_event.where((F.col("target") == "email") & (F.col("status") == "sent")
@@ -66,7 +70,10 @@ def dedupe_emails(routed: DataFrame, outbox_event: DataFrame) -> DataFrame:
             .select(payload_booking_id(F.col("payload")).alias("booking_id"),
                     F.when(F.col("event_type") == "booking.confirmed", "confirmation")
                     .otherwise("cancellation").alias("template"))
-            .distinct().withColumn("_sent", F.lit(True)))
+            .distinct())
+    if email_log is not None:
+        sent = sent.unionByName(email_log.select("booking_id", "template")).distinct()
+    sent = sent.withColumn("_sent", F.lit(True))
     first = mails.groupBy("booking_id", "template").agg(F.min("id").alias("_first"))
     j = mails.join(first, ["booking_id", "template"]).join(sent, ["booking_id", "template"], "left")
     send = (F.col("id") == F.col("_first")) & F.col("_sent").isNull()
@@ -163,12 +170,13 @@ def notice_document(notices: DataFrame) -> DataFrame:
 
 def mail_document(rendered: DataFrame) -> DataFrame:
     """The mailer request body of each rendered mail."""
-    body = F.to_json(F.struct(F.col("recipient").alias("to"), "subject", "text", "html"))
+    body = F.to_json(F.struct(F.col("booking_id").alias("bookingId"), F.col("recipient").alias("to"),
+                              "subject", "text", "html"))
     return rendered.select(F.col("id").alias("outbox_id"), F.lit("email").alias("target"),
                            F.col("template").alias("kind"), body.alias("document"))
 
 
-def outbox_documents(snap, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+def outbox_documents(snap, due: DataFrame, email_log: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Route due rows and build every document to deliver; returns (routed, documents).
 
     Documents: ERP invoice bases, ERP cancellation notices and the mails that
@@ -181,7 +189,7 @@ def outbox_documents(snap, due: DataFrame) -> tuple[DataFrame, DataFrame]:
                                               snap.reservation_slot, snap.room_listing, snap.service_offer))
     canc_rows = due.join(routed.where(F.col("handler") == "erp_cancellation").select("id"), "id", "left_semi")
     notices = notice_document(cancellation_notices(canc_rows))
-    sends = dedupe_emails(routed, snap.outbox_event).where(F.col("send"))
+    sends = dedupe_emails(routed, snap.outbox_event, email_log).where(F.col("send"))
     mails = (sends.join(due.select("id", "payload"), "id")
              .select("id", "booking_id", "template", payload_amount(F.col("payload"), "refund").alias("refund"),
                      payload_amount(F.col("payload"), "fee").alias("fee")))

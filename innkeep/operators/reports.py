@@ -105,11 +105,25 @@ def config_warnings(service_offer: DataFrame, bookable_resource: DataFrame, room
 
 
 def recent_bookings(reservation: DataFrame, guest: DataFrame, k: int = 6) -> DataFrame:
-    """The ``k`` most recently created bookings with the guest's name (distributed top-k)."""
-    j = reservation.join(guest.select("guest_id", F.col("name").alias("guest_name")), "guest_id")
-    top = (j.orderBy(F.col("created_at").desc(), F.col("booking_id").desc()).limit(k)
-           .select("booking_id", "status", "total_price", "created_at", "guest_name"))
-    w = Window.orderBy(F.col("created_at").desc(), F.col("booking_id").desc())
+    """The ``k`` most recently created bookings whose guest exists, with the guest's name.
+
+    The top of the ledger is taken first (a distributed top-n), and only those
+    candidates are joined with the guests, so the dashboard never joins the
+    whole ledger. Should fewer than ``k`` candidates have a guest row, the
+    candidate set doubles until it does or the ledger is exhausted.
+    """
+    order = [F.col("created_at").desc(), F.col("booking_id").desc()]
+    names = guest.select("guest_id", F.col("name").alias("guest_name"))
+    n = max(4 * k, 16)
+    while True:
+        cand = reservation.orderBy(*order).limit(n).persist()
+        joined = cand.join(names, "guest_id")
+        if joined.count() >= k or cand.count() < n:
+            break
+        cand.unpersist()
+        n *= 2
+    top = joined.orderBy(*order).limit(k).select("booking_id", "status", "total_price", "created_at", "guest_name")
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "*")
 
 

@@ -3,8 +3,9 @@
 Each trigger takes the outbox rows that arrived, keeps those pending and due
 at the run's ``as_of``, builds and writes their documents (invoice bases,
 cancellation notices, mails not yet sent) and records the results with
-backoff. Document files are appended per micro-batch under the batch id, so a
-replayed batch overwrites its own output instead of sending twice. In
+backoff. Document files are written per micro-batch under the batch id, so a
+replayed batch overwrites its own output instead of sending twice, and every
+mail written is appended to a sent-mail log that later batches consult. In
 production the trigger runs every minute (``processingTime='60 seconds'``) so
 retries fire even when no new row arrives; tests use ``availableNow``.
 """
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import outbox as ob
 from innkeep.sources.tables import Snapshot
+from innkeep.session import cut_lineage
+from innkeep.sources.archive import _exists
 from innkeep.streaming.common import run_to_end, table_stream
 
 
@@ -24,11 +27,19 @@ def stream_outbox(spark: SparkSession, snapshot: str, outbox_folder: str, work:
     """Run the worker over the outbox files; returns the recorded state of every delivered row."""
     snap = Snapshot(spark, snapshot)
 
+    log_path = f"{work}/email_log"
+
     def batch(df: DataFrame, batch_id: int) -> None:
         due = ob.due_outbox(df, as_of).persist()
-        routed, docs = ob.outbox_documents(snap, due)
+        log = spark.read.parquet(log_path).where(F.col("batch") != batch_id) if _exists(spark, log_path) else None
+        routed, docs = ob.outbox_documents(snap, due, log)
+        docs = cut_lineage(docs)
         docs.select("target", "document").write.mode("overwrite").partitionBy("target").text(
             f"{work}/documents/batch={batch_id}")
+        sent_mail = (docs.where(F.col("target") == "email")
+                     .select(F.get_json_object("document", "$.bookingId").alias("booking_id"),
+                             F.col("kind").alias("template"), F.lit(batch_id).alias("batch")))
+        sent_mail.write.mode("append").parquet(log_path)
         results = routed.select(F.col("id").alias("outbox_id"), F.lit(True).alias("ok"))
         ob.apply_delivery_results(due, results, as_of).join(routed.select("id", "handler"), "id") \
             .write.mode("overwrite").parquet(f"{work}/results/batch={batch_id}")
@@ -38,7 +49,6 @@ def stream_outbox(spark: SparkSession, snapshot: str, outbox_folder: str, work:
          .option("checkpointLocation", f"{work}/checkpoint"))
     w = w.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else w.trigger(availableNow=True)
     run_to_end(w.start())
-    from innkeep.sources.archive import _exists
     if not _exists(spark, f"{work}/results"):
         return spark.createDataFrame([], "id long, target string, event_type string, handler string, status string, "
                                          "attempts int, next_retry timestamp")

@@ -249,3 +249,18 @@ def test_contact_upsert_rules(spark):
     assert (j.guest_id, j.email, j.name, j.phone, j.erp_customer_id) == ("g0", "jan@x.sk", "Ján B", "222", "ERP-9")
     n = got["new@x.sk"]
     assert (n.email, n.name, n.phone, n.erp_customer_id) == ("new@x.sk", "Nový 2", "333", "ERP-3")
+
+
+def test_recent_bookings_skip_missing_guests(spark):
+    from innkeep.operators.reports import recent_bookings
+    guests = df(spark, "guest", [("g1", None, "Ján", "jan@x.sk", None, None, None, T(2026, 1, 1))])
+    rows = []
+    for i in range(40):
+        gid = "g1" if i % 10 == 0 else "missing"
+        rows.append((f"b{i:02d}", gid, "confirmed", None, None, Decimal("1"), None, "unpaid", None,
+                     T(2026, 1, 1) + dt.timedelta(hours=i), T(2026, 1, 1)))
+    res = df(spark, "reservation", rows)
+    got = [(r.rank, r.booking_id) for r in recent_bookings(res, guests, 3).collect()]
+    assert got == [(1, "b30"), (2, "b20"), (3, "b10")]
+    got = [r.booking_id for r in recent_bookings(res, guests, 6).collect()]
+    assert got == ["b30", "b20", "b10", "b00"]

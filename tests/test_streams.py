@@ -24,16 +24,25 @@ def split_table(src_base, name, parts, order, start=0, stop=None):
     folder = tempfile.mkdtemp(prefix="split-", dir="/tmp")
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     for i in range(parts)[start:stop]:
-        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        _write_part(t, bounds, i, folder, name)
     return folder, bounds
 
 
+def _write_part(t, bounds, i, folder, name):
+    """Write part ``i``; the file stream reads files in modification-time order, so give each part
+    its own strictly increasing time."""
+    path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+    pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
+    stamp = 1_700_000_000 + i * 10
+    os.utime(path, (stamp, stamp))
+
+
 def add_parts(folder, src_base, name, parts, order, start):
     t = pq.read_table(os.path.join(src_base, f"{name}.parquet")).sort_by(order)
     n = t.num_rows
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     for i in range(start, parts):
-        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        _write_part(t, bounds, i, folder, name)
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +110,14 @@ def test_timeoff_stream_equals_batch(spark, base):
     folder, _ = split_table(base, "partner_webhook", 3, "seq")
     got = feeds.stream_timeoff_conflicts(spark, base, folder, tempfile.mkdtemp(dir="/tmp"), max_files=1)
     assert rows(got, ["seq", "item_id"]) == want
+
+
+def test_outbox_stream_equals_batch_drain(spark, base):
+    from innkeep.operators import outbox as ob
+    from innkeep.streaming.outbox import stream_outbox
+    snap = Snapshot(spark, base)
+    want = rows(ob.deliver_outbox_batch(snap, "2026-10-01 00:00:00", tempfile.mkdtemp(dir="/tmp")),
+                ["id", "handler", "status", "attempts"])
+    folder, _ = split_table(base, "outbox_event", 3, "id")
+    got = stream_outbox(spark, base, folder, tempfile.mkdtemp(dir="/tmp"), "2026-10-01 00:00:00", max_files=1)
+    assert rows(got, ["id", "handler", "status", "attempts"]) == want
