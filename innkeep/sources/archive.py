@@ -37,20 +37,24 @@ def insert_missing(spark: SparkSession, archive: str, rows: DataFrame, keys: Seq
         new = new.join(present, list(keys), "left_anti")
     tag = f"batch_{os.getpid()}_{spark.sparkContext.startTime}_{id(rows)}"
     staged = f"{archive.rstrip('/')}_staging/{tag}"
-    new.write.mode("overwrite").parquet(staged)
+    new.write.mode("errorifexists").parquet(staged)
     appended = spark.read.parquet(staged)
     appended.write.mode("append").parquet(archive)
     return spark.read.parquet(staged)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def published_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` that carry a publish marker, ascending."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
+    p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
+    jvm = spark.sparkContext._jvm
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
@@ -59,21 +63,37 @@ def published_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Folder of the attempt that published ``version`` (named inside its marker)."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/v={version}/{MARKER}")
+    stream = fs.open(p)
+    try:
+        attempt = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+    return f"{root.rstrip('/')}/v={version}/{attempt}"
+
+
 def publish_version(spark: SparkSession, root: str, version: int, tables: Mapping[str, DataFrame]) -> bool:
-    """Write ``tables`` under ``root/v=<version>`` and mark it published.
+    """Write ``tables`` under a fresh attempt folder of ``root/v=<version>`` and mark it published.
 
-    Returns False without writing when that version is already published
-    (a replayed micro-batch).
+    Returns False without writing when that version is already published (a
+    replayed micro-batch). A crashed attempt leaves its folder unpublished and
+    unread; nothing is overwritten or removed.
     """
     if version in published_versions(spark, root):
         return False
-    base = f"{root.rstrip('/')}/v={version}"
+    import uuid
+    attempt = f"attempt={uuid.uuid4().hex}"
+    base = f"{root.rstrip('/')}/v={version}/{attempt}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    mp = jvm.org.apache.hadoop.fs.Path(f"{base}/{MARKER}")
-    mp.getFileSystem(conf).create(mp, True).close()
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    mp, fs = _fs(spark, f"{root.rstrip('/')}/v={version}/{MARKER}")
+    out = fs.create(mp, False)
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
     return True
 
 
@@ -83,7 +103,7 @@ def read_version(spark: SparkSession, root: str, name: str, version: int | None
     if not vs:
         return None
     v = version if version is not None else vs[-1]
-    return spark.read.parquet(f"{root.rstrip('/')}/v={v}/{name}")
+    return spark.read.parquet(f"{version_path(spark, root, v)}/{name}")
 
 
 SEQ_BUCKET = 1_000_000

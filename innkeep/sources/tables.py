@@ -125,7 +125,7 @@ def load_snapshot(spark: SparkSession, base: str, out: str | None = None) -> Dat
     children = child_tables(snap)
     if out is not None:
         for n, df in children.items():
-            df.write.mode("overwrite").parquet(table_path(out, n))
+            df.write.mode("errorifexists").parquet(table_path(out, n))
         children = {n: spark.read.parquet(table_path(out, n)) for n in children}
     counted.update(children)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.sources.archive import publish_version, published_versions, read_version
 from innkeep.operators.partner_feed import SNAPSHOT_SECRETS, absence_conflicts
 from innkeep.sources.tables import Snapshot
 from innkeep.functions.signatures import hmac_sha256_hex, signature_matches
@@ -46,12 +47,14 @@ def stream_payment_status(spark: SparkSession, snapshot: str, feed_folder: str,
     result = f"{work}/latest"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        path = f"{result}/v={batch_id}"
-        prev = _latest_version(spark, result, before=batch_id)
+        if batch_id in published_versions(spark, result):
+            return
+        earlier = [v for v in published_versions(spark, result) if v < batch_id]
         cur = batch.select("invoice_id", "payment_status", "last_seq")
-        if prev is not None:
+        if earlier:
+            prev = read_version(spark, result, "latest", earlier[-1])
             cur = cur.unionByName(prev.join(cur.select("invoice_id"), "invoice_id", "left_anti"))
-        cur.write.mode("overwrite").parquet(path)
+        publish_version(spark, result, batch_id, {"latest": cur})
 
     q1 = (latest.writeStream.outputMode("update").foreachBatch(merge)
           .option("checkpointLocation", f"{work}/checkpoint-latest").trigger(availableNow=True).start())
@@ -61,7 +64,7 @@ def stream_payment_status(spark: SparkSession, snapshot: str, feed_folder: str,
           .option("checkpointLocation", f"{work}/checkpoint-quarantine").trigger(availableNow=True).start())
     run_to_end(q1)
     run_to_end(q2)
-    final = _latest_version(spark, result)
+    final = read_version(spark, result, "latest")
     if final is None:
         final = spark.createDataFrame([], "invoice_id string, payment_status string, last_seq long")
     book = (snap.reservation.where(F.col("erp_invoice_id").isNotNull())
@@ -69,30 +72,15 @@ def stream_payment_status(spark: SparkSession, snapshot: str, feed_folder: str,
     return final.join(book, "invoice_id", "left").select("invoice_id", "payment_status", "last_seq", "booking_id")
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    vs = []
-    for st in fs.listStatus(p):
-        n = st.getPath().getName()
-        if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            vs.append(int(n[2:]))
-    vs = [v for v in vs if before is None or v < before]
-    return spark.read.parquet(f"{root}/v={max(vs)}") if vs else None
-
-
 def stream_timeoff_conflicts(spark: SparkSession, snapshot: str, feed_folder: str, work: str,
                              max_files: int | None = None, secrets=None) -> DataFrame:
     """Conflict alerts (seq, item) for each verified, valid absence against the slot snapshot."""
     secrets = secrets or SNAPSHOT_SECRETS
     snap = Snapshot(spark, snapshot)
-    ver = (_verified_stream(spark, feed_folder, max_files, secrets).where(F.col("endpoint") == "timeoff")
-           .withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["seq"]))
-    parsed = parse_partner_events(ver.where(F.col("verified"))).where(F.col("reject_reason").isNull())
+    ver = _verified_stream(spark, feed_folder, max_files, secrets).where(F.col("endpoint") == "timeoff")
+    parsed = (parse_partner_events(ver.where(F.col("verified")))
+              .withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["seq"])
+              .where(F.col("reject_reason").isNull()))
     known = snap.bookable_resource.select("resource_id").distinct()
     absences = parsed.join(known, "resource_id", "left_semi").select("seq", "resource_id", "starts_at", "ends_at")
     alerts = absence_conflicts(absences, snap.reservation_slot).select(

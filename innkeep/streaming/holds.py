@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators.admission import admit_holds, admitted_ledger_rows
-from innkeep.sources.archive import decided_seqs, publish_version, published_versions, record_decided
+from innkeep.sources.archive import (decided_seqs, publish_version, published_versions, record_decided,
+                                     version_path)
 from innkeep.sources.requests import parse_hold_requests
 from innkeep.sources.tables import Snapshot
 from innkeep.session import cut_lineage
@@ -26,7 +27,7 @@ def _union_versions(spark: SparkSession, root: str, name: str) -> DataFrame | No
     vs = published_versions(spark, root)
     if not vs:
         return None
-    return spark.read.parquet(*[f"{root}/v={v}/{name}" for v in vs])
+    return spark.read.parquet(*[f"{version_path(spark, root, v)}/{name}" for v in vs])
 
 
 def ledger_overlay(snap: Snapshot, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

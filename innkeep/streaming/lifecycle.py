@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.timeutil import MICROS_PER_HOUR, ts_lit
 from innkeep.operators import ledger as lg
-from innkeep.sources.archive import decided_seqs, publish_version, published_versions, record_decided
+from innkeep.sources.archive import (decided_seqs, publish_version, published_versions, record_decided,
+                                     version_path)
 from innkeep.sources.requests import commands
 from innkeep.sources.tables import Snapshot
 from innkeep.session import cut_lineage
@@ -27,12 +28,12 @@ LATENESS_HOURS = 1
 def current_states(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest state of every booking changed so far: the newest version's compacted table."""
     vs = published_versions(spark, root)
-    return None if not vs else spark.read.parquet(f"{root}/v={vs[-1]}/states_all")
+    return None if not vs else spark.read.parquet(f"{version_path(spark, root, vs[-1])}/states_all")
 
 
 def _horizon(spark: SparkSession, root: str):
     vs = published_versions(spark, root)
-    return None if not vs else spark.read.parquet(f"{root}/v={vs[-1]}/horizon")
+    return None if not vs else spark.read.parquet(f"{version_path(spark, root, vs[-1])}/horizon")
 
 
 def overlay(reservation: DataFrame, states: DataFrame | None) -> DataFrame:

@@ -3,8 +3,8 @@
 Each trigger takes the outbox rows that arrived, keeps those pending and due
 at the run's ``as_of``, builds and writes their documents (invoice bases,
 cancellation notices, mails not yet sent) and records the results with
-backoff. Document files are written per micro-batch under the batch id, so a
-replayed batch overwrites its own output instead of sending twice, and every
+backoff. Documents are written per micro-batch under the batch id (one folder
+per attempt; a delivery agent takes the newest attempt of a batch), and every
 mail written is appended to a sent-mail log that later batches consult. In
 production the trigger runs every minute (``processingTime='60 seconds'``) so
 retries fire even when no new row arrives; tests use ``availableNow``.
@@ -12,6 +12,9 @@ retries fire even when no new row arrives; tests use ``availableNow``.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +37,16 @@ def stream_outbox(spark: SparkSession, snapshot: str, outbox_folder: str, work:
         log = spark.read.parquet(log_path).where(F.col("batch") != batch_id) if _exists(spark, log_path) else None
         routed, docs = ob.outbox_documents(snap, due, log)
         docs = cut_lineage(docs)
-        docs.select("target", "document").write.mode("overwrite").partitionBy("target").text(
-            f"{work}/documents/batch={batch_id}")
+        attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        docs.select("target", "document").write.mode("errorifexists").partitionBy("target").text(
+            f"{work}/documents/batch={batch_id}/attempt={attempt}")
         sent_mail = (docs.where(F.col("target") == "email")
                      .select(F.get_json_object("document", "$.bookingId").alias("booking_id"),
                              F.col("kind").alias("template"), F.lit(batch_id).alias("batch")))
         sent_mail.write.mode("append").parquet(log_path)
         results = routed.select(F.col("id").alias("outbox_id"), F.lit(True).alias("ok"))
         ob.apply_delivery_results(due, results, as_of).join(routed.select("id", "handler"), "id") \
-            .write.mode("overwrite").parquet(f"{work}/results/batch={batch_id}")
+            .write.mode("errorifexists").parquet(f"{work}/results/batch={batch_id}/attempt={attempt}")
         due.unpersist()
 
     w = (table_stream(spark, outbox_folder, "outbox_event", max_files).writeStream.foreachBatch(batch)
@@ -52,5 +56,7 @@ def stream_outbox(spark: SparkSession, snapshot: str, outbox_folder: str, work:
     if not _exists(spark, f"{work}/results"):
         return spark.createDataFrame([], "id long, target string, event_type string, handler string, status string, "
                                          "attempts int, next_retry timestamp")
-    return spark.read.parquet(f"{work}/results").select("id", "target", "event_type", "handler", "status",
+    results = spark.read.parquet(f"{work}/results")
+    newest = results.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return results.join(newest, ["batch", "attempt"]).select("id", "target", "event_type", "handler", "status",
                                                         "attempts", "next_retry")
