@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from innkeep.operators import ledger as lg
-from innkeep.operators.access import failed_login_windows  # noqa: F401 (kept for symmetry of imports)
 from innkeep.operators.admission import admit_holds
 from innkeep.operators.partner_feed import SNAPSHOT_SECRETS, absence_conflicts, applied_absences, classify_deliveries
 from innkeep.sources.requests import commands, parse_hold_requests
