@@ -169,6 +169,15 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
     ri, si = ri.persist(), si.persist()
     stays = reservation_room.where(F.col("status").isin(*ACTIVE_STATUSES))
     slots = reservation_slot.where(F.col("status").isin(*ACTIVE_STATUSES))
+    # Only ledger items inside the batch's own span can conflict; two scalars per kind bound the
+    # ledger scan, so Parquet statistics skip the history instead of exploding all of it.
+    r_lo, r_hi = ri.agg(F.min("check_in"), F.max("check_out")).first()
+    if r_lo is not None:
+        stays = stays.where((F.col("check_out") > F.lit(r_lo)) & (F.col("check_in") < F.lit(r_hi)))
+    s_lo, s_hi = si.agg(F.min(F.unix_micros("starts_at")), F.max(F.unix_micros("ends_at"))).first()
+    if s_lo is not None:
+        slots = slots.where((F.col("ends_at") > F.timestamp_micros(F.lit(s_lo)))
+                            & (F.col("starts_at") < F.timestamp_micros(F.lit(s_hi))))
     keys = (reservation.where(F.col("idempotency_key").isNotNull())
             .select(F.col("idempotency_key").alias("_lk")).distinct())
     ok_si = si.where(F.col("service_ok"))
