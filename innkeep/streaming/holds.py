@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators.admission import admit_holds, admitted_ledger_rows
-from innkeep.sources.archive import (decided_seqs, publish_version, published_versions, record_decided,
+from innkeep.sources.archive import (_exists, decided_seqs, publish_version, published_versions, record_decided,
                                      version_path)
 from innkeep.sources.requests import parse_hold_requests
 from innkeep.sources.tables import Snapshot
@@ -23,6 +23,10 @@ from innkeep.session import cut_lineage
 from innkeep.streaming.common import run_to_end, table_stream
 
 
+COMPACT_EVERY = 20
+DELTAS = ("bookings", "stays", "slots")
+
+
 def _union_versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     vs = published_versions(spark, root)
     if not vs:
@@ -30,20 +34,45 @@ def _union_versions(spark: SparkSession, root: str, name: str) -> DataFrame | No
     return spark.read.parquet(*[f"{version_path(spark, root, v)}/{name}" for v in vs])
 
 
+def _delta_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths holding every published delta of ``name``: the newest compacted copy plus later deltas."""
+    vs = published_versions(spark, root)
+    base = None
+    for v in reversed(vs):
+        if _exists(spark, f"{version_path(spark, root, v)}/compacted_{name}"):
+            base = v
+            break
+    if base is None:
+        return [f"{version_path(spark, root, v)}/{name}" for v in vs]
+    return ([f"{version_path(spark, root, base)}/compacted_{name}"]
+            + [f"{version_path(spark, root, v)}/{name}" for v in vs if v > base])
+
+
+def _deltas(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    paths = _delta_paths(spark, root, name)
+    return spark.read.parquet(*paths) if paths else None
+
+
 def ledger_overlay(snap: Snapshot, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Snapshot reservation, stays and slots plus every published admission delta."""
+    """Snapshot reservation, stays and slots plus every published admission delta.
+
+    Every ``COMPACT_EVERY`` versions the deltas so far are published once more
+    as one compacted copy, so a micro-batch reads at most that many small
+    deltas plus one table, however long the stream has run.
+    """
     spark = snap.spark
     res, rr, rs = snap.reservation, snap.reservation_room, snap.reservation_slot
-    b = _union_versions(spark, root, "bookings")
+    b = _deltas(spark, root, "bookings")
     if b is not None:
         res = res.unionByName(b.select(*[F.col(c) if c in b.columns else F.lit(None).cast(res.schema[c].dataType)
                                          .alias(c) for c in res.columns]))
-        rr = rr.unionByName(_union_versions(spark, root, "stays").select(*rr.columns))
-        rs = rs.unionByName(_union_versions(spark, root, "slots").select(*rs.columns))
+        rr = rr.unionByName(_deltas(spark, root, "stays").select(*rr.columns))
+        rs = rs.unionByName(_deltas(spark, root, "slots").select(*rs.columns))
     return res, rr, rs
 
 
-def admit_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int) -> None:
+def admit_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int,
+                      compact_every: int = COMPACT_EVERY) -> None:
     spark = snap.spark
     if batch_id in published_versions(spark, root):
         return
@@ -61,20 +90,25 @@ def admit_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int
                       snap.bookable_resource)
     bookings, stays, slots, audit = admitted_ledger_rows(adm)
     record_decided(batch_seqs, root, batch_id)
-    publish_version(spark, root, batch_id, {
-        "outcomes": adm.outcomes, "bookings": bookings.drop("seq", "email"), "stays": stays, "slots": slots,
-        "audit": audit})
+    tables = {"outcomes": adm.outcomes, "bookings": bookings.drop("seq", "email"), "stays": stays, "slots": slots,
+              "audit": audit}
+    if (len(published_versions(spark, root)) + 1) % compact_every == 0:
+        for name in DELTAS:
+            earlier = _deltas(spark, root, name)
+            tables[f"compacted_{name}"] = (tables[name] if earlier is None
+                                           else earlier.unionByName(tables[name].select(*earlier.columns)))
+    publish_version(spark, root, batch_id, tables)
     adm.release()
     raw.unpersist()
 
 
 def stream_hold_admission(spark: SparkSession, snapshot: str, requests_folder: str, work: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the admission stream over the request files until none is left; return all outcomes."""
     snap = Snapshot(spark, snapshot)
     root = f"{work}/ledger"
     q = (table_stream(spark, requests_folder, "booking_request", max_files).writeStream
-         .foreachBatch(lambda df, bid: admit_micro_batch(snap, root, df, bid))
+         .foreachBatch(lambda df, bid: admit_micro_batch(snap, root, df, bid, compact_every))
          .option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)

@@ -61,9 +61,9 @@ def test_hold_admission_stream_equals_batch_with_restart(spark, base):
     want = rows(batch.outcomes, cols)
     folder, _ = split_table(base, "booking_request", 4, "seq", 0, 2)
     work = tempfile.mkdtemp(prefix="holds-", dir="/tmp")
-    holds.stream_hold_admission(spark, base, folder, work, max_files=1)
+    holds.stream_hold_admission(spark, base, folder, work, max_files=1, compact_every=2)
     add_parts(folder, base, "booking_request", 4, "seq", 2)
-    got = holds.stream_hold_admission(spark, base, folder, work, max_files=1)
+    got = holds.stream_hold_admission(spark, base, folder, work, max_files=1, compact_every=2)
     assert rows(got, cols) == want
     acc = got.where(F.col("outcome") == "accepted")
     assert acc.select("booking_id").distinct().count() == acc.count()
