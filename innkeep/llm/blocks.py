@@ -133,3 +133,10 @@ def shingle_sets(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])
     return hashes[new], of[new]
+
+
+def joined(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of the neighbouring items [first, last) for each pair of bounds."""
+    up, down = _powers(1 << max(16, int(len(hashes)).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * up[: len(hashes)])])
+    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
