@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,9 +59,8 @@ def escape_html(c: Column) -> Column:
 def like_contains_pattern(q: str) -> str:
     """A LIKE pattern for "contains q" where ``%`` and ``_`` in q stay wildcards.
 
-    Backslashes before ordinary characters are dropped, since Spark rejects
-    them as escapes.
+    A backslash escapes the character after it. Spark accepts that only before wildcards
+    and backslashes, so it is dropped before others and at the end.
     """
-    import re
-    q = re.sub(r"\\(?![%_\\])", "", q)
-    return f"%{q}%"
+    escapes = {"%", "_", "\\"}
+    return f"%{re.sub(r'\\(.?)', lambda m: m[0] if m[1] in escapes else m[1], q, flags=re.DOTALL)}%"

@@ -97,7 +97,7 @@ def price_items(parsed: DataFrame, room_listing: DataFrame, service_offer: DataF
     ri = ri.select("seq", "pos", "room_id", "check_in", "check_out",
                    F.coalesce("room_found", F.lit(False)).alias("room_found"),
                    (nights < F.col("min_nights")).alias("too_short"),
-                   (nightly * nights).cast(MONEY).alias("price"), "policy_id")
+                   (nightly * nights).try_cast(MONEY).alias("price"), "policy_id")
     svc = service_offer.where(F.col("active")).select(
         "service_id", F.lit(True).alias("svc_found"), "duration_min", "buffer_min",
         F.col("price").alias("price"), F.col("cancellation_policy_id").alias("policy_id"))
@@ -187,6 +187,7 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
         tag(parsed.join(keys, F.col("idempotency_key") == F.col("_lk"), "left_semi"), "key_in_ledger")
         .unionByName(tag(ri.where(~F.col("room_found")), "unknown_room"))
         .unionByName(tag(ri.where(F.col("room_found") & F.col("too_short")), "min_nights"))
+        .unionByName(tag(ri.where(F.col("room_found") & F.col("price").isNull()), "price_range"))
         .unionByName(tag(_ledger_hits(ri.where(F.col("room_found")), stays, "room_id", "check_in", "check_out",
                                       "date", 7), "room_static"))
         .unionByName(tag(_self_overlaps(ri, "room_id", "check_in", "check_out"), "room_static"))

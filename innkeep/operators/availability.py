@@ -81,7 +81,7 @@ def free_service_slots(windows: DataFrame, service_offer: DataFrame, busy: DataF
 
     A start ``s`` is free when ``s + duration + buffer`` fits in the window and
     ``[s, s + len)`` overlaps no busy interval ``(resource_id, starts_at, ends_at)``
-    of the resource. Candidates are generated per window (bounded by its length)
+    of the resource; a service without duration and buffer overlaps nothing. Candidates are generated per window (bounded by its length)
     and anti-joined against busy intervals with a day-bucketed overlap join.
     """
     lens = service_offer.select("service_id",
@@ -90,7 +90,7 @@ def free_service_slots(windows: DataFrame, service_offer: DataFrame, busy: DataF
     span_min = ((F.unix_micros("window_end") - F.unix_micros("window_start"))
                 / F.lit(MICROS_PER_MINUTE)).cast("long")
     last_k = F.floor((span_min - F.col("len_min")) / F.lit(step_min))
-    cand = (win.where((F.col("len_min") > 0) & (span_min >= F.col("len_min")))
+    cand = (win.where((F.col("len_min") >= 0) & (span_min >= F.col("len_min")))
             .select("service_id", "resource_id", "window_start", "len_min",
                     F.explode(F.sequence(F.lit(0).cast("long"), last_k)).alias("k"))
             .select("service_id", "resource_id",

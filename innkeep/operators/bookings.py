@@ -72,7 +72,7 @@ def page_bookings(matches: DataFrame, page: int, per_page: int = 25) -> DataFram
     The page is a distributed top-(offset + limit); only the page's rows are
     numbered. A page past the end is empty.
     """
-    page = min(max(page, 1), 1000)
+    page = max(page, 1)
     off = (page - 1) * per_page
     order = [F.col("created_at").desc(), F.col("booking_id").desc()]
     rows = matches.orderBy(*order).offset(off).limit(per_page).select("booking_id", "created_at")

@@ -111,14 +111,17 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, key: str, patcha
     ``op`` is ``insert``, ``patch``, ``deactivate`` or ``delete``. A patch sets
     only the fields named in ``set_fields`` (an explicit null clears a field,
     an absent one keeps it); per field the latest change that sets it wins.
-    Deactivation is a soft delete (``active`` false); ``delete`` removes the row.
+    Deactivation is a soft delete (``active`` false) until a later patch sets ``active``;
+    ``delete`` removes the row, and only a later insert brings it back.
     """
     per_field = [F.max_by(F.col("values")[f], F.when(F.array_contains("set_fields", f), F.col("seq"))).alias(f"_v_{f}")
                  for f in patchable]
     has_field = [F.max(F.array_contains("set_fields", f).cast("int")).alias(f"_h_{f}") for f in patchable]
     edits = changes.where(F.col("op").isin("patch", "insert")).groupBy(key).agg(*per_field, *has_field)
-    ops = changes.groupBy(key).agg(F.max_by("op", "seq").alias("_last_op"),
-                                   F.max(F.when(F.col("op") == "deactivate", F.col("seq"))).alias("_deact"))
+    latest = lambda op: F.max(F.when(op, F.col("seq")))
+    ops = changes.groupBy(key).agg(latest(F.col("op") == "insert").alias("_inserted"), latest(F.col("op") == "delete").alias("_deleted"),
+                                   latest(F.col("op") == "deactivate").alias("_ended"),
+                                   latest(F.array_contains("set_fields", "active")).alias("_set"))
     inserts = (changes.where(F.col("op") == "insert").groupBy(key)
                .agg(F.min_by("values", "seq").alias("_ins")))
     base = table.join(inserts.select(key), key, "left_anti").unionByName(
@@ -127,6 +130,7 @@ def apply_catalog_changes(table: DataFrame, changes: DataFrame, key: str, patcha
     for f in patchable:
         j = j.withColumn(f, F.when(F.col(f"_h_{f}") == 1, F.col(f"_v_{f}")).otherwise(F.col(f)))
     if "active" in table.columns:
-        j = j.withColumn("active", F.when(F.col("_last_op") == "deactivate", F.lit(False)).otherwise(F.col("active")))
-    j = j.where(F.coalesce(F.col("_last_op"), F.lit("")) != "delete")
+        j = j.withColumn("active", F.when(F.col("_ended") > F.coalesce("_set", "_inserted", F.lit(-1)), F.lit(False))
+                         .otherwise(F.col("active")))
+    j = j.where(F.col("_deleted").isNull() | F.coalesce(F.col("_inserted") > F.col("_deleted"), F.lit(False)))
     return j.select(*table.columns)

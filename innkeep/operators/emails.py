@@ -1,9 +1,8 @@
-"""Bulk rendering of guest mails: confirmation and cancellation, in Slovak.
+"""Guest mails about confirmed and cancelled bookings, in Slovak.
 
-Subject, plain text and HTML are built with column expressions (no UDF):
-item lines list rooms by check-in then services by start, dates read
-``11. 8. 2026`` and times ``o 14:30`` in UTC, money ``1190,50 €`` with no
-thousands separator, and every user-supplied value is HTML-escaped.
+A mail is first put together as a list of blocks (a kind and its words). Both the plain text
+and the HTML are made from that list, so they cannot say different things. All of it is
+column expressions. Money reads ``1190,50 €``, dates ``11. 8. 2026``, times are UTC.
 """
 
 from __future__ import annotations
@@ -14,30 +13,20 @@ from pyspark.sql import functions as F
 from innkeep.functions.text import escape_html
 from innkeep.functions.timeutil import utc_date, utc_midnight
 
-# Fixed wording of the two templates (Slovak, as sent to guests).
-CONFIRM_SUBJECT = "Potvrdenie rezervácie"
-CANCEL_SUBJECT = "Zrušenie rezervácie"
-GREETING = "Dobrý deň, "
-CONFIRM_INTRO = "vašu rezerváciu sme potvrdili. Zhrnutie:"
-CANCEL_INTRO = "vašu rezerváciu sme zrušili. Zrušené položky:"
-TOTAL = "Spolu: "
-DETAIL = "Detail rezervácie: "
-CLOSING = "Tešíme sa na vás."
-REFUND = "Vrátime vám "
-REFUND_FEE = " (storno poplatok "
-NO_REFUND = "Podľa storno podmienok sa suma nevracia (storno poplatok "
-FREE_CANCEL = "Rezervácia bola zrušená bez poplatku."
-CONFIRM_TITLE = "Rezervácia potvrdená"
-CANCEL_TITLE = "Rezervácia zrušená"
-CONFIRM_HTML_INTRO = ", vašu rezerváciu sme potvrdili."
-CANCEL_HTML_INTRO = ", vašu rezerváciu sme zrušili."
-SHOW_BOOKING = "Zobraziť rezerváciu"
-HTML_HEAD = ('<!DOCTYPE html>\n<html lang="sk"><head><meta charset="utf-8"><title>{title}</title></head>\n'
-             '<body style="margin:0;padding:24px;background:#f6f7f9;font-family:system-ui,-apple-system,'
-             "'Segoe UI',Roboto,sans-serif;color:#1c2430;line-height:1.5\">\n"
-             '<div style="max-width:560px;margin:0 auto;background:#fff;border:1px solid #e3e7ec;'
-             'border-radius:12px;padding:24px">\n')
-HTML_TAIL = "\n</div>\n</body></html>"
+#: Per template: subject, what stands above the items, what ends the mail.
+WORDING = {
+    "confirmation": ("Vaša rezervácia platí", "ďakujeme za rezerváciu. Čaká na vás:", "Do skorého videnia!"),
+    "cancellation": ("Storno rezervácie je vybavené", "storno sme zapísali. Už neplatí:", "Radi vás privítame inokedy."),
+}
+
+#: How a block of each kind looks in HTML, around its escaped words.
+MARKUP = {
+    "hello": ("<h3>", "</h3>"),
+    "item": ("<blockquote>", "</blockquote>"),
+    "sum": ("<p><strong>", "</strong></p>"),
+    "link": ("<p><em>", "</em></p>"),
+    "say": ("<p>", "</p>"),
+}
 
 
 def eur(c: Column) -> Column:
@@ -60,20 +49,29 @@ def sk_date_time(ts: Column) -> Column:
 
 def mail_items(reservation_room: DataFrame, reservation_slot: DataFrame, room_listing: DataFrame,
                service_offer: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per booking: its item lines in order (rooms by check-in, then services by start)."""
-    rooms = (reservation_room.join(bookings, "booking_id", "left_semi")
-             .join(room_listing.select("room_id", F.col("name").alias("_n")), "room_id")
-             .select("booking_id", F.lit(0).alias("_k"), utc_midnight(F.col("check_in")).alias("_o"), "item_id",
-                     F.concat(F.col("_n"), F.lit(": "), sk_date(F.col("check_in")), F.lit(" – "),
-                              sk_date(F.col("check_out")), F.lit(" · "), eur(F.col("price"))).alias("line")))
-    slots = (reservation_slot.join(bookings, "booking_id", "left_semi")
-             .join(service_offer.select("service_id", F.col("name").alias("_n")), "service_id")
-             .select("booking_id", F.lit(1).alias("_k"), F.col("starts_at").alias("_o"), "item_id",
-                     F.concat(F.col("_n"), F.lit(": "), sk_date_time(F.col("starts_at")), F.lit(" · "),
-                              eur(F.col("price"))).alias("line")))
-    return (rooms.unionByName(slots).groupBy("booking_id")
-            .agg(F.sort_array(F.collect_list(F.struct("_k", "_o", "item_id", "line"))).alias("_l"))
-            .select("booking_id", F.transform("_l", lambda x: x["line"]).alias("lines")))
+    """What each booking holds, one line per item in order of time, as (booking_id, lines)."""
+    rooms = reservation_room.join(room_listing.select("room_id", "name"), "room_id").select(
+        "booking_id", "item_id", utc_midnight(F.col("check_in")).alias("at"), "name", "price",
+        F.concat(sk_date(F.col("check_in")), F.lit(" až "), sk_date(F.col("check_out"))).alias("when"))
+    services = reservation_slot.join(service_offer.select("service_id", "name"), "service_id").select(
+        "booking_id", "item_id", F.col("starts_at").alias("at"), "name", "price", sk_date_time(F.col("starts_at")).alias("when"))
+    line = F.concat("when", F.lit(", "), "name", F.lit(" ("), eur(F.col("price")), F.lit(")"))
+    items = rooms.unionByName(services).join(bookings, "booking_id", "left_semi")
+    return items.groupBy("booking_id").agg(
+        F.array_sort(F.collect_list(F.struct("at", "item_id", line.alias("line"))))["line"].alias("lines"))
+
+
+def _settlement(refund: Column, fee: Column) -> Column:
+    """What a cancelled guest gets back; missing amounts count as none."""
+    back, cost = F.coalesce(refund, F.lit(0)), F.coalesce(fee, F.lit(0))
+    return (F.when((back > 0) & (cost > 0), F.concat(F.lit("Na účet pošleme "), eur(back), F.lit(", za storno účtujeme "), eur(cost)))
+            .when(back > 0, F.concat(F.lit("Na účet pošleme celú sumu "), eur(back)))
+            .when(cost > 0, F.concat(F.lit("Storno prišlo neskoro, celú sumu "), eur(cost), F.lit(" si ponechávame")))
+            .otherwise(F.lit("Storno vás nič nestojí")))
+
+
+def _block(kind: str, words: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), words.alias("words"))
 
 
 def render_emails(mails: DataFrame, reservation: DataFrame, guest: DataFrame, reservation_room: DataFrame,
@@ -81,50 +79,30 @@ def render_emails(mails: DataFrame, reservation: DataFrame, guest: DataFrame, re
                   web_origin: str | None = None) -> DataFrame:
     """Render mails (id, booking_id, template, refund, fee) for existing bookings.
 
-    Returns id, booking_id, template, recipient, subject, text, html.
+    Returns id, booking_id, template, recipient, subject, text, html. With ``web_origin``,
+    confirmations name the booking's page there.
     """
-    b = (reservation.select("booking_id", "guest_id", "total_price")
-         .join(guest.select("guest_id", F.col("name").alias("customer_name"), F.col("email").alias("recipient")),
-               "guest_id"))
-    m = mails.join(b, "booking_id")
-    items = mail_items(reservation_room, reservation_slot, room_listing, service_offer,
-                       m.select("booking_id").distinct())
-    m = m.join(items, "booking_id", "left").withColumn("lines", F.coalesce("lines", F.array().cast("array<string>")))
-    conf = F.col("template") == "confirmation"
-    link_url = None
-    if web_origin:
-        link_url = F.concat(F.lit(web_origin.rstrip("/")), F.lit("/bookings/"), F.col("booking_id"))
-    link_text = F.concat(F.lit("\n" + DETAIL), link_url, F.lit("\n")) if link_url is not None else F.lit("")
-    link_html = (F.concat(F.lit('<p style="margin:18px 0 0"><a href="'), escape_html(link_url),
-                          F.lit(f'" style="color:#175cd3">{SHOW_BOOKING}</a></p>'))
-                 if link_url is not None else F.lit(""))
-    refund, fee = F.col("refund"), F.col("fee")
-    refund_line = (F.when(refund > 0, F.concat(F.lit(REFUND), eur(refund),
-                                               F.when(fee > 0, F.concat(F.lit(REFUND_FEE), eur(fee), F.lit(")")))
-                                               .otherwise(F.lit("")), F.lit(".")))
-                   .when(fee > 0, F.concat(F.lit(NO_REFUND), eur(fee), F.lit(").")))
-                   .otherwise(F.lit(FREE_CANCEL)))
-    bullets = F.transform("lines", lambda x: F.concat(F.lit("- "), x))
-    greet = F.concat(F.lit(GREETING), F.col("customer_name"), F.lit(","))
-    text_conf = F.array_join(F.concat(F.array(greet, F.lit(""), F.lit(CONFIRM_INTRO), F.lit("")), bullets,
-                                      F.array(F.lit(""), F.concat(F.lit(TOTAL), eur(F.col("total_price"))),
-                                              link_text, F.lit(CLOSING))), "\n")
-    text_canc = F.array_join(F.concat(F.array(greet, F.lit(""), F.lit(CANCEL_INTRO), F.lit("")), bullets,
-                                      F.array(F.lit(""), refund_line)), "\n")
-    li = F.array_join(F.transform("lines", lambda x: F.concat(F.lit('<li style="margin-bottom:6px">'),
-                                                              escape_html(x), F.lit("</li>"))), "\n")
-    name_h = escape_html(F.col("customer_name"))
-    body_conf = F.concat(
-        F.lit(f'\n<h1 style="font-size:20px;margin:0 0 12px">{CONFIRM_TITLE}</h1>\n<p style="margin:0 0 14px">'
-              f'{GREETING}'), name_h, F.lit(f'{CONFIRM_HTML_INTRO}</p>\n<ul style="padding-left:18px;margin:0 0 14px">\n'),
-        li, F.lit('\n</ul>\n<p style="margin:0;font-weight:600">' + TOTAL), eur(F.col("total_price")),
-        F.lit("</p>\n"), link_html)
-    body_canc = F.concat(
-        F.lit(f'\n<h1 style="font-size:20px;margin:0 0 12px">{CANCEL_TITLE}</h1>\n<p style="margin:0 0 14px">'
-              f'{GREETING}'), name_h, F.lit(f'{CANCEL_HTML_INTRO}</p>\n<ul style="padding-left:18px;margin:0 0 14px">\n'),
-        li, F.lit('\n</ul>\n<p style="margin:0">'), escape_html(refund_line), F.lit("</p>"))
-    subject = F.when(conf, F.lit(CONFIRM_SUBJECT)).otherwise(F.lit(CANCEL_SUBJECT))
-    html = F.concat(F.replace(F.lit(HTML_HEAD), F.lit("{title}"), subject),
-                    F.when(conf, body_conf).otherwise(body_canc), F.lit(HTML_TAIL))
-    return m.select("id", "booking_id", "template", "recipient", subject.alias("subject"),
-                    F.when(conf, text_conf).otherwise(text_canc).alias("text"), html.alias("html"))
+    people = guest.select("guest_id", "name", F.col("email").alias("recipient"))
+    known = mails.join(reservation.select("booking_id", "guest_id", "total_price"), "booking_id").join(people, "guest_id")
+    items = mail_items(reservation_room, reservation_slot, room_listing, service_offer, known.select("booking_id"))
+    confirmed = F.col("template") == "confirmation"
+    subject, opening, closing = (F.when(confirmed, a).otherwise(b) for a, b in zip(*WORDING.values()))
+    result = F.when(confirmed, F.concat(F.lit("Cena: "), eur(F.col("total_price")))).otherwise(
+        _settlement(F.col("refund"), F.col("fee")))
+    page = F.concat(F.lit(f"{(web_origin or '').rstrip('/')}/bookings/"), "booking_id")
+    links = F.when(confirmed & F.lit(bool(web_origin)), F.array(_block("link", page))).otherwise(F.array())
+    lines = F.coalesce("lines", F.array().cast("array<string>"))
+    blocks = F.concat(
+        F.array(_block("hello", F.concat(F.lit("Milý hosť "), "name")), _block("say", opening)),
+        F.transform(lines, lambda line: _block("item", line)), F.array(_block("sum", result)), links,
+        F.array(_block("say", closing)))
+
+    def marked(block: Column) -> Column:
+        around = F.create_map(*(F.lit(x) for kind, (a, b) in MARKUP.items() for x in (kind, f"{a}|{b}")))[block["kind"]]
+        return F.replace(around, F.lit("|"), escape_html(block["words"]))
+
+    html = F.concat(F.lit('<html lang="sk"><meta charset="utf-8"><title>'), subject, F.lit("</title>"),
+                    F.array_join(F.transform("blocks", marked), ""), F.lit("</html>"))
+    return (known.join(items, "booking_id", "left").withColumn("blocks", blocks)
+            .select("id", "booking_id", "template", "recipient", subject.alias("subject"),
+                    F.array_join("blocks.words", "\n").alias("text"), html.alias("html")))

@@ -31,6 +31,7 @@ def quote_stays(stays: DataFrame, room_listing: DataFrame) -> DataFrame:
     """Price stay requests ``(…, room_id, check_in, check_out)`` against the rooms.
 
     Adds nights, nightly_price, price, policy_id, min_nights and too_short.
+    A stay so long that its price is beyond all amounts has a null price.
     Stays on unknown rooms drop out (inner join); room activity is not checked.
     """
     rooms = room_listing.select(F.col("room_id").alias("_rid"), "price_night", "price_rules",
@@ -40,7 +41,7 @@ def quote_stays(stays: DataFrame, room_listing: DataFrame) -> DataFrame:
     nightly = season_price(F.col("price_rules"), F.col("check_in"), F.col("price_night"))
     return (j.withColumn("nights", nights)
              .withColumn("nightly_price", nightly.cast(MONEY))
-             .withColumn("price", (F.col("nightly_price") * F.col("nights")).cast(MONEY))
+             .withColumn("price", (F.col("nightly_price") * F.col("nights")).try_cast(MONEY))
              .withColumn("too_short", F.col("nights") < F.col("min_nights"))
              .drop("price_night", "price_rules"))
 

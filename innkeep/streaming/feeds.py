@@ -20,8 +20,6 @@ from innkeep.functions.signatures import hmac_sha256_hex, signature_matches
 from innkeep.sources.webhooks import parse_partner_events
 from innkeep.streaming.common import run_to_end, table_stream
 
-DEDUP_WATERMARK = "1 day"
-
 
 def _verified_stream(spark: SparkSession, folder: str, max_files, secrets) -> DataFrame:
     raw = table_stream(spark, folder, "partner_webhook", max_files)
@@ -74,13 +72,15 @@ def stream_payment_status(spark: SparkSession, snapshot: str, feed_folder: str,
 
 def stream_timeoff_conflicts(spark: SparkSession, snapshot: str, feed_folder: str, work: str,
                              max_files: int | None = None, secrets=None) -> DataFrame:
-    """Conflict alerts (seq, item) for each verified, valid absence against the slot snapshot."""
+    """Conflict alerts (seq, item) for each verified, valid absence against the slot snapshot.
+
+    The stream keeps no state, so an absence counts however late it arrives; deliveries logged
+    twice are told apart when the alerts are read.
+    """
     secrets = secrets or SNAPSHOT_SECRETS
     snap = Snapshot(spark, snapshot)
     ver = _verified_stream(spark, feed_folder, max_files, secrets).where(F.col("endpoint") == "timeoff")
-    parsed = (parse_partner_events(ver.where(F.col("verified")))
-              .withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["seq"])
-              .where(F.col("reject_reason").isNull()))
+    parsed = parse_partner_events(ver.where(F.col("verified"))).where(F.col("reject_reason").isNull())
     known = snap.bookable_resource.select("resource_id").distinct()
     absences = parsed.join(known, "resource_id", "left_semi").select("seq", "resource_id", "starts_at", "ends_at")
     alerts = absence_conflicts(absences, snap.reservation_slot).select(
@@ -88,4 +88,4 @@ def stream_timeoff_conflicts(spark: SparkSession, snapshot: str, feed_folder: st
     q = (alerts.writeStream.format("parquet").option("path", f"{work}/alerts")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema(alerts.schema).parquet(f"{work}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{work}/alerts").dropDuplicates(["seq", "item_id"])

@@ -10,12 +10,14 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from innkeep.functions.intervals import overlap_pairs
+from innkeep.functions.text import like_contains_pattern
 from innkeep.functions.timeutil import ts_lit
 from innkeep.operators import availability as av
 from innkeep.operators import calendar as cal
 from innkeep.operators import catalog as ct
 from innkeep.operators import pricing as pr
-from innkeep.operators.bookings import search_bookings
+from innkeep.operators.bookings import page_bookings, search_bookings
+from innkeep.operators.emails import render_emails
 from innkeep.operators.customers import register_guest_accounts
 from innkeep.sources.requests import parse_hold_requests
 from innkeep.sources.schemas import SCHEMAS
@@ -30,62 +32,100 @@ def df(spark, name, rows):
 
 
 def test_half_open_overlap_and_buckets(spark):
-    a = spark.createDataFrame([("r", 1, T(2026, 8, 1, 10), T(2026, 8, 1, 11))], "ka string, ia int, sa timestamp, ea timestamp")
-    b = spark.createDataFrame([("r", 1, T(2026, 8, 1, 10, 30), T(2026, 8, 1, 11, 30)),
-                               ("r", 2, T(2026, 8, 1, 11), T(2026, 8, 1, 12)),
-                               ("r", 3, T(2026, 8, 1, 10, 30), T(2026, 8, 1, 10, 30)),
-                               ("r", 4, T(2026, 7, 25), T(2026, 8, 3))],
+    a = spark.createDataFrame([("sauna", 7, T(2027, 2, 3, 23), T(2027, 2, 4, 1))], "ka string, ia int, sa timestamp, ea timestamp")
+    b = spark.createDataFrame([("sauna", 1, T(2027, 2, 3, 22), T(2027, 2, 3, 23)),      # ends as the other starts
+                               ("sauna", 2, T(2027, 2, 3, 23, 59), T(2027, 2, 4, 0, 1)),  # across midnight, inside
+                               ("sauna", 3, T(2027, 2, 4, 0, 30), T(2027, 2, 4, 0, 30)),  # empty
+                               ("sauna", 4, T(2027, 1, 1), T(2027, 12, 31)),            # around it, over many buckets
+                               ("pool", 5, T(2027, 2, 3), T(2027, 2, 5))],              # another key
                               "kb string, ib int, sb timestamp, eb timestamp")
-    for bucket in (None, 1.0, 0.01):
+    for bucket in (None, 1.0, 0.02):
         got = {r.ib for r in overlap_pairs(a, b, [("ka", "kb")], ("sa", "ea"), ("sb", "eb"), bucket_days=bucket).collect()}
-        assert got == {1, 4}, bucket
+        assert got == {2, 4}, bucket
 
 
-def _catalog(spark):
-    hours = [(6, 480, 600)]
-    res = df(spark, "bookable_resource", [("res-1", "p", "Anna", "staff", True, [(w, o, c) for w, o, c in hours])])
-    svc = df(spark, "service_offer", [("svc-1", "p", "Massage", 45, 15, Decimal("45.00"), None, True, ["res-1"])])
-    return res, svc
+def _free_starts(spark, minutes, buffer, opening, taken):
+    """Free starts on Wednesday 2027-03-10 of one service at one therapist."""
+    resource = df(spark, "bookable_resource", [("t", "p", "Eva", "staff", True, [(3, *opening)])])
+    service = df(spark, "service_offer", [("s", "p", "Kúpeľ", minutes, buffer, Decimal("31.00"), None, True, ["t"])])
+    busy = spark.createDataFrame([("t", *x) for x in taken], "resource_id string, starts_at timestamp, ends_at timestamp")
+    windows = av.resource_work_windows(service, resource, "2027-03-10", "2027-03-11")
+    return sorted((r.slot_start.hour, r.slot_start.minute) for r in av.free_service_slots(windows, service, busy).collect())
 
 
 def test_slot_grid_buffer_and_busy(spark):
-    res, svc = _catalog(spark)
-    # Saturday 2026-08-01, window 08:00-10:00, slot 45 + 15 minutes.
-    windows = av.resource_work_windows(svc, res, "2026-08-01", "2026-08-02")
-    assert windows.count() == 1
-    none_busy = spark.createDataFrame([], "resource_id string, starts_at timestamp, ends_at timestamp")
-    free = sorted(r.slot_start for r in av.free_service_slots(windows, svc, none_busy).collect())
-    assert free == [T(2026, 8, 1, 8, m // 60 * 0 + 0) + dt.timedelta(minutes=m) for m in (0, 15, 30, 45, 60)]
-    busy = spark.createDataFrame([("res-1", T(2026, 8, 1, 8, 30), T(2026, 8, 1, 9, 0))],
-                                 "resource_id string, starts_at timestamp, ends_at timestamp")
-    free = sorted(r.slot_start for r in av.free_service_slots(windows, svc, busy).collect())
-    assert free == [T(2026, 8, 1, 9, 0)]
+    assert _free_starts(spark, 20, 5, (780, 840), []) == [(13, 0), (13, 15), (13, 30)]
+    taken = [(T(2027, 3, 10, 13, 25), T(2027, 3, 10, 13, 30))]
+    assert _free_starts(spark, 20, 5, (780, 840), taken) == [(13, 0), (13, 30)]
+    # A service that takes no time meets nothing and fits up to the end of the window.
+    assert _free_starts(spark, 0, 0, (780, 795), taken) == [(13, 0), (13, 15)]
 
 
 def test_refund_tiers_rounding_and_null_policy(spark):
-    pol = df(spark, "cancel_policy", [("p1", "Flex", None, [(168, 100), (48, 50), (24, 20)]), ("p0", "None", None, [])])
-    at = T(2026, 8, 10, 0, 0)
-    items = spark.createDataFrame([
-        ("a", at + dt.timedelta(hours=240), Decimal("200.00"), "p1"),
-        ("b", at + dt.timedelta(hours=72), Decimal("200.00"), "p1"),
-        ("c", at + dt.timedelta(hours=30), Decimal("99.99"), "p1"),
-        ("d", at + dt.timedelta(hours=5), Decimal("50.00"), "p1"),
-        ("e", at + dt.timedelta(hours=48), Decimal("0.29"), "p1"),
-        ("f", at + dt.timedelta(hours=48, seconds=-1), Decimal("10.00"), "p1"),
-        ("g", at, Decimal("10.00"), None),
-        ("h", at - dt.timedelta(seconds=1), Decimal("10.00"), None),
-        ("i", at + dt.timedelta(hours=500), Decimal("10.00"), "p0"),
-    ], "item_id string, starts_at timestamp, price decimal(10,2), cancellation_policy_id string")
-    got = {r.item_id: (r.refund_pct, r.refund, r.fee)
-           for r in pr.settle_lines(items, pol, ts_lit(at), F.lit(True)).collect()}
-    assert got["a"] == (100, Decimal("200.00"), Decimal("0.00"))
-    assert got["b"] == (50, Decimal("100.00"), Decimal("100.00"))
-    assert got["c"] == (20, Decimal("20.00"), Decimal("79.99"))
-    assert got["d"][0] == 0
-    assert got["e"] == (50, Decimal("0.15"), Decimal("0.14"))
-    assert got["f"][0] == 20
-    assert got["g"][0] == 100 and got["h"][0] == 0
-    assert got["i"][0] == 0
+    policies = df(spark, "cancel_policy", [("steps", "Steps", None, [(10, 35), (100, 90)]), ("never", "Never", None, [])])
+    now = T(2027, 5, 1, 6)
+    cases = {  # hours ahead, price, policy -> percentage and refund
+        "long before": (1000, "80.10", "steps", 90, "72.09"), "on a tier": (100, "10.00", "steps", 90, "9.00"),
+        "just under": (99.9, "10.00", "steps", 35, "3.50"), "half a cent": (11, "0.30", "steps", 35, "0.11"),
+        "too late": (9, "10.00", "steps", 0, "0.00"), "no tiers": (5000, "10.00", "never", 0, "0.00"),
+        "no policy": (1, "12.34", None, 100, "12.34"), "no policy, begun": (-1, "12.34", None, 0, "0.00")}
+    items = spark.createDataFrame([(k, now + dt.timedelta(hours=h), Decimal(p), policy) for k, (h, p, policy, _, _) in cases.items()],
+                                  "item_id string, starts_at timestamp, price decimal(10,2), cancellation_policy_id string")
+    for r in pr.settle_lines(items, policies, ts_lit(now), F.lit(True)).collect():
+        _, price, _, percent, refund = cases[r.item_id]
+        assert (r.refund_pct, r.refund, r.fee) == (percent, Decimal(refund), Decimal(price) - Decimal(refund)), r.item_id
+
+
+def test_overlong_stay_has_no_price_and_leaves_others_alone(spark):
+    rooms = df(spark, "room_listing", [("r", "p", "Izba", "double", 2, Decimal("99.00"), 1, None, True, [])])
+    stays = spark.createDataFrame([(1, "r", D(2027, 1, 1), D(9999, 12, 31)), (2, "r", D(2027, 1, 1), D(2027, 1, 3))],
+                                  "seq long, room_id string, check_in date, check_out date")
+    assert {r.seq: r.price for r in pr.quote_stays(stays, rooms).collect()} == {1: None, 2: Decimal("198.00")}
+
+
+def test_pages_past_a_thousand(spark):
+    matches = spark.range(1005).select(F.format_string("b%05d", "id").alias("booking_id"),
+                                       F.timestamp_seconds("id").alias("created_at"))
+    (row,) = page_bookings(matches, page=1003, per_page=1).collect()
+    assert (row.position, row.booking_id, row.total_pages) == (1003, "b00002", 1005)
+
+
+def test_backslashes_in_searches(spark):
+    values = spark.createDataFrame([("a\\b",), ("ab",), ("a%b",), ("end\\",)], "v string")
+    found = lambda q: {r.v for r in values.where(F.col("v").like(like_contains_pattern(q))).collect()}
+    assert found("a\\\\b") == {"a\\b"} and found("a\\b") == {"ab"} and found("a\\%b") == {"a%b"}
+    assert found("d\\\\") == {"end\\"} and found("ab\\") == {"ab"}
+
+
+def test_catalog_edits_after_deactivation_and_delete(spark):
+    kind = "id string, name string, active boolean"
+    table = spark.createDataFrame([(k, "old", True) for k in "abc"], kind)
+    edits = [("a", 1, "deactivate", [], ("a", None, None)), ("a", 2, "patch", ["name"], ("a", "new", None)),
+             ("b", 1, "delete", [], ("b", None, None)), ("b", 2, "patch", ["name"], ("b", "new", None)),
+             ("c", 1, "deactivate", [], ("c", None, None)), ("c", 2, "patch", ["active"], ("c", None, True))]
+    changes = spark.createDataFrame(edits, f"id string, seq long, op string, set_fields array<string>, values struct<{kind.replace(' ', ':').replace(',:', ',')}>")
+    got = {tuple(r) for r in ct.apply_catalog_changes(table, changes, "id", ["name", "active"]).collect()}
+    assert got == {("a", "new", False), ("c", "old", True)}
+
+
+def test_mail_wording_amounts_and_escaping(spark):
+    # Guests and bookings are made up for the test.
+    guests = df(spark, "guest", [("g", None, "<Iva & Co>", "iva@example.com", None, None, None, T(2027, 1, 1))])
+    empty = lambda name: df(spark, name, [])
+    rows = [("b", "g", "confirmed", None, None, Decimal("1190.50"), None, "unpaid", None, T(2027, 1, 1), T(2027, 1, 1))]
+    rooms = df(spark, "reservation_room", [("i", "b", "r", D(2027, 8, 1), D(2027, 8, 3), Decimal("1190.50"), None, "confirmed")])
+    listing = df(spark, "room_listing", [("r", "p", "Izba \"A\"", "double", 2, Decimal("9.00"), 1, None, True, [])])
+    mails = spark.createDataFrame([(1, "b", "confirmation", None, None), (2, "b", "cancellation", Decimal(5), Decimal(0)),
+                                   (3, "b", "cancellation", Decimal(5), Decimal(2)), (4, "b", "cancellation", Decimal(0), Decimal(7))],
+                                  "id long, booking_id string, template string, refund decimal(10,2), fee decimal(10,2)")
+    got = {r.id: r for r in render_emails(mails, df(spark, "reservation", rows), guests, rooms, empty("reservation_slot"),
+                                          listing, empty("service_offer"), "https://example.com/").collect()}
+    assert "1. 8. 2027 až 3. 8. 2027" in got[1].text and "1190,50 €" in got[1].text
+    assert "https://example.com/bookings/b" in got[1].text and "https://" not in got[2].text
+    assert "&lt;Iva &amp; Co&gt;" in got[1].html and "Izba &quot;A&quot;" in got[1].html and "<Iva" not in got[1].html
+    assert "5,00 €" in got[2].text and "0,00" not in got[2].text
+    assert "5,00 €" in got[3].text and "2,00 €" in got[3].text
+    assert "7,00 €" in got[4].text and "0,00" not in got[4].text
 
 
 def test_check_in_night_price_applies_to_whole_stay(spark):
