@@ -68,7 +68,7 @@ def _places(docs: DataFrame, run: int, min_words: int) -> DataFrame:
                 at, to = _runs(first, last, text, run, min_words)
                 opens = np.searchsorted(text, text[at])
                 parts.append((joined(words, first[at], last[to]).view(np.int64), text[at] + b.first, at - opens))
-            if not parts:
+            if not any(len(spans) for spans, *_ in parts):
                 continue
             span, row, at = (np.concatenate(x) for x in zip(*parts))
             ids = batch.column("doc_id")
