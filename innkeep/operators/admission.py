@@ -86,6 +86,12 @@ def _ledger_hits(items: DataFrame, ledger: DataFrame, key: str, s: str, e: str,
                          bucket_days=bucket)
 
 
+def _beyond_prices(room_items: DataFrame) -> DataFrame:
+    """Requests whose rooms cost more than an amount can say, such as a stay of thousands of years."""
+    price = F.sum(F.coalesce("price", F.lit(10**8).cast("decimal(20,2)")))
+    return room_items.where("room_found").groupBy("seq").agg(price.alias("price")).where(F.col("price") >= 10**8)
+
+
 def price_items(parsed: DataFrame, room_listing: DataFrame, service_offer: DataFrame,
                 bookable_resource: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Room and slot items of valid requests with lookup results and prices."""
@@ -187,7 +193,7 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
         tag(parsed.join(keys, F.col("idempotency_key") == F.col("_lk"), "left_semi"), "key_in_ledger")
         .unionByName(tag(ri.where(~F.col("room_found")), "unknown_room"))
         .unionByName(tag(ri.where(F.col("room_found") & F.col("too_short")), "min_nights"))
-        .unionByName(tag(ri.where(F.col("room_found") & F.col("price").isNull()), "price_range"))
+        .unionByName(tag(_beyond_prices(ri), "price_range"))
         .unionByName(tag(_ledger_hits(ri.where(F.col("room_found")), stays, "room_id", "check_in", "check_out",
                                       "date", 7), "room_static"))
         .unionByName(tag(_self_overlaps(ri, "room_id", "check_in", "check_out"), "room_static"))
@@ -195,7 +201,7 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
         .unionByName(tag(_ledger_hits(ok_si, slots, "resource_id", "starts_at", "ends_at", "timestamp", 1.0),
                          "slot_static"))
         .unionByName(tag(_self_overlaps(ok_si, "resource_id", "starts_at", "ends_at"), "slot_static")))
-    flags = ["key_in_ledger", "unknown_room", "min_nights", "room_static", "unknown_service", "slot_static"]
+    flags = ["key_in_ledger", "unknown_room", "min_nights", "price_range", "room_static", "unknown_service", "slot_static"]
     per_req = static_rows.groupBy("seq").agg(*[F.max(F.col("flag") == f).alias(f) for f in flags])
     req = parsed.join(per_req, "seq", "left")
     for f in flags:
@@ -236,11 +242,12 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
               .when(c("key_in_ledger") | c("key_dyn"), "key_used")
               .when(c("unknown_room"), "unknown_room")
               .when(c("min_nights"), "min_nights")
+              .when(c("price_range"), "price_range")
               .when(c("room_static") | c("room_dyn"), "room_conflict")
               .when(c("unknown_service"), "unknown_service")
               .otherwise("slot_conflict"))
     totals = (ri.select("seq", "price").unionByName(si.select("seq", "price"))
-              .groupBy("seq").agg(F.sum("price").cast(MONEY).alias("_total")))
+              .groupBy("seq").agg(F.sum("price").try_cast(MONEY).alias("_total")))
     out = out.join(totals, "seq", "left").withColumn("reason", reason)
     acc = c("accepted")
     outcomes = out.select(
