@@ -2,7 +2,8 @@
 
 The join is exact. Set sizes fall into bands, and within a band every shingle belongs by
 its hash to one of m segments. Two linked sets differ in at most d shingles, so among
-d + 1 segments at least one is equal in both: it is enough to look up equal segments.
+d + 1 + e segments more than e are equal in both: it is enough to look up equal segments, and
+a set with up to e empty ones need not look those up, which would meet by chance.
 A band may instead get half as many segments, twice as large, each looked up together with
 every variant that lacks one shingle: then one segment differs by at most one shingle.
 That takes more keys per document but far fewer chance meetings, so a cost model picks it
@@ -31,7 +32,7 @@ from innkeep.llm.components import connected_components
 from innkeep.llm.scratch import materialise
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
-_WORDS = 16  # 64-bit words of a parity sketch
+_WORDS = 8  # 64-bit words of a parity sketch
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -48,6 +49,11 @@ def _difference(band: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray
     return (100 - percent) * (bands[band + 1] - 1) // percent
 
 
+def _spare(differ: np.ndarray) -> np.ndarray:
+    """How many segments of a set may be empty without being looked up."""
+    return differ // 6 + 2
+
+
 def _segments(hashes: np.ndarray, of: np.ndarray, band: np.ndarray, differ: np.ndarray, near: bool
               ) -> tuple[np.ndarray, np.ndarray]:
     """Lookup keys of the sets of one block and the set of each key.
@@ -55,7 +61,7 @@ def _segments(hashes: np.ndarray, of: np.ndarray, band: np.ndarray, differ: np.n
     band: per set, -1 for no keys. differ: in how many shingles linked sets of the band can differ.
     near: larger segments, looked up also without each of their shingles.
     """
-    count = differ // 2 + 1 if near else differ + 1
+    count = differ // 2 + 1 if near else differ + 1 + _spare(differ)
     use = band[of] >= 0
     hashes, of = hashes[use], of[use]
     base = np.concatenate([[0], np.cumsum(np.where(band >= 0, count, 0))])
@@ -68,24 +74,29 @@ def _segments(hashes: np.ndarray, of: np.ndarray, band: np.ndarray, differ: np.n
     place = (np.arange(base[-1]) - base[owner]).astype(np.uint64)
     place = mix(place * np.uint64(4096) + band[owner].astype(np.uint64) + np.uint64(1))
     keys = mix(sums + place)
+    held = np.bincount(segment, minlength=base[-1]) > 0
+    look_up = held | near | (np.bincount(owner[~held], minlength=len(band)) > _spare(differ))[owner]
     if near:
-        keys = np.concatenate([keys, mix(sums[segment] - parts + place[segment])])
-        owner = np.concatenate([owner, of])
-    return keys, owner
+        return np.concatenate([keys, mix(sums[segment] - parts + place[segment])]), np.concatenate([owner, of])
+    return keys[look_up], owner[look_up]
 
 
 def _closer_bands(held: dict[int, int], bands: np.ndarray, percent: int) -> list[int]:
     """The bands for which larger segments with one-deletion variants cost fewer rows.
 
     held: different sets per band. Segments are filled like Poisson draws, and two of them
-    meet by chance mainly when both are (nearly) empty.
+    meet by chance mainly when both are (nearly) empty; smaller segments do so only in sets with
+    more empty ones than are spared.
     """
     closer = []
     for band, n in held.items():
         size = float(bands[band] + bands[band + 1]) / 2
         differ = int(_difference(np.array(band), bands, percent))
-        few, many = differ // 2 + 1, differ + 1
-        plain = n * many + n * n / 2 * many * np.exp(-2 * size / many)
+        spare = int(_spare(np.array(differ)))
+        few, many = differ // 2 + 1, differ + 1 + spare
+        empty = many * np.exp(-size / many)
+        term = np.exp(-empty) * np.cumprod(np.append(1.0, empty / np.arange(1, spare + 1)))
+        plain = n * many + n * n / 2 * many * np.exp(-2 * size / many) * max(0.0, 1 - term.sum()) ** 2
         near = n * (size + few) + n * n / 2 * few * (np.exp(-size / few) * (1 + size / few)) ** 2
         if near < plain:
             closer.append(band)
