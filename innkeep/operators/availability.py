@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.intervals import overlap_pairs
 from innkeep.functions.money import MONEY
-from innkeep.functions.timeutil import (MICROS_PER_DAY, MICROS_PER_MINUTE, add_minutes, date_lit,
-                                        minutes_after_midnight, utc_date, utc_midnight, weekday_sun0)
+from innkeep.functions.timeutil import (MICROS_PER_MINUTE, add_minutes, date_lit,
+                                        minutes_after_midnight, ts_lit, utc_date, utc_midnight, weekday_sun0)
 from innkeep.operators.pricing import season_price
 from innkeep.sources.schemas import ACTIVE_STATUSES
 
@@ -119,6 +119,12 @@ def busy_intervals(reservation_slot: DataFrame, absences: DataFrame | None) -> D
     return slots.unionByName(offs)
 
 
+def within_days(intervals: DataFrame, first, last) -> DataFrame:
+    """The intervals that reach into the days ``[first, last]``, by plain bounds that a scan can use."""
+    return intervals.where((F.col("ends_at") > ts_lit(f"{first} 00:00:00"))
+                           & (F.col("starts_at") < ts_lit(f"{last} 00:00:00") + F.expr("INTERVAL 24 HOURS")))
+
+
 def resource_busy_intervals(busy: DataFrame, bookable_resource: DataFrame, first, last) -> DataFrame:
     """Per known resource and day of ``[first, last]``: the intervals touching the day, unclipped."""
     lo, hi = date_lit(first), date_lit(last)
@@ -126,7 +132,7 @@ def resource_busy_intervals(busy: DataFrame, bookable_resource: DataFrame, first
     end_day = utc_date(F.timestamp_micros(F.unix_micros("ends_at") - F.lit(1)))
     d1 = F.least(end_day, hi)
     known = bookable_resource.select("resource_id")
-    return (busy.where(F.col("starts_at") < F.col("ends_at"))
+    return (within_days(busy, first, last).where(F.col("starts_at") < F.col("ends_at"))
             .join(known, "resource_id", "left_semi")
             .where(d0 <= d1)
             .select("resource_id", F.explode(F.sequence(d0, d1)).alias("day"), "kind", "source_id",
@@ -189,7 +195,7 @@ def resource_utilization_by_day(bookable_resource: DataFrame, reservation_slot:
     res = res.select("resource_id", "day", open_min.cast("int").alias("open_minutes"))
     d0 = F.greatest(utc_date(F.col("starts_at")), lo)
     d1 = F.least(utc_date(F.timestamp_micros(F.unix_micros("ends_at") - F.lit(1))), hi)
-    pieces = (active_slots(reservation_slot)
+    pieces = (within_days(active_slots(reservation_slot), first, last)
               .where(F.col("starts_at") < F.col("ends_at"))
               .select("resource_id", "starts_at", "ends_at")
               .where(d0 <= d1)

@@ -20,18 +20,21 @@ RES_SLOT = "array<struct<item_id:string,service_name:string,starts_at:timestamp,
 RES_OFF = "array<struct<starts_at:timestamp,ends_at:timestamp,reason:string>>"
 
 
-def room_bookings_in_range(room_listing: DataFrame, reservation_room: DataFrame, reservation: DataFrame,
-                           guest: DataFrame, start, end) -> DataFrame:
-    """Active stays of active rooms overlapping ``[start, end)``, one row each, with guest name."""
+def room_stays_in_range(room_listing: DataFrame, reservation_room: DataFrame, start, end) -> DataFrame:
+    """Active stays of active rooms overlapping ``[start, end)``, one row each."""
     s, e = date_lit(start), date_lit(end)
     stays = reservation_room.where(F.col("status").isin(*ACTIVE_STATUSES) & (F.col("check_in") < e)
                                    & (F.col("check_out") > s) & (F.col("check_in") < F.col("check_out")))
+    return (stays.join(room_listing.where(F.col("active")).select("room_id"), "room_id", "left_semi")
+            .select("room_id", "item_id", "booking_id", "check_in", "check_out", "status"))
+
+
+def with_guest_name(stays: DataFrame, reservation: DataFrame, guest: DataFrame) -> DataFrame:
+    """Add ``guest_name``, null where the booking or its guest is unknown."""
     names = (reservation.select("booking_id", "guest_id")
              .join(guest.select("guest_id", F.col("name").alias("guest_name")), "guest_id", "left")
              .drop("guest_id"))
-    return (stays.join(room_listing.where(F.col("active")).select("room_id"), "room_id", "left_semi")
-            .join(names, "booking_id", "left")
-            .select("room_id", "item_id", "booking_id", "check_in", "check_out", "status", "guest_name"))
+    return stays.join(names, "booking_id", "left")
 
 
 def room_calendar(room_listing: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def apply_guest_merge(guest: DataFrame, reservation: DataFrame, mapping: DataFra
     """The guest table without dropped rows and reservations repointed to the kept guest."""
     kept_ids = mapping.where(F.col("guest_id") == F.col("kept_guest_id")).select("guest_id")
     new_guest = guest.join(kept_ids, "guest_id", "left_semi")
-    m = mapping.select(F.col("guest_id").alias("_gid"), "kept_guest_id")
+    m = mapping.select(F.col("guest_id").alias("_gid"), "kept_guest_id").distinct()
     new_res = (reservation.join(m, reservation["guest_id"] == m["_gid"], "left")
                .withColumn("guest_id", F.coalesce("kept_guest_id", "guest_id"))
                .drop("_gid", "kept_guest_id"))
@@ -70,12 +70,16 @@ def upsert_guest_contacts(contacts: DataFrame, guest: DataFrame) -> DataFrame:
                     F.coalesce("erp_customer_id", "c_erp").alias("erp_customer_id"))
 
 
-def write_guest_upsert(guest: DataFrame, upserted: DataFrame, created_at) -> DataFrame:
-    """The next guest table version with upserted rows changed in place or appended."""
-    u = upserted.select("guest_id", F.col("email").alias("_em"), F.col("name").alias("_nm"),
+def write_guest_upsert(guest: DataFrame, upserted: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The next guest table version with upserted rows changed in place or appended.
+
+    A new guest is created at the time (``received_at``) of its first contact.
+    """
+    first = contacts.groupBy(F.lower("email").alias("email_key")).agg(F.min("received_at").alias("created_at"))
+    u = upserted.join(first, "email_key").select("created_at", "guest_id", F.col("email").alias("_em"), F.col("name").alias("_nm"),
                         F.col("phone").alias("_ph"), F.col("erp_customer_id").alias("_erp"),
                         F.lit(True).alias("_u"))
-    existing = (guest.join(u, "guest_id", "left")
+    existing = (guest.join(u.drop("created_at"), "guest_id", "left")
                 .withColumn("name", F.when(F.col("_u"), F.col("_nm")).otherwise(F.col("name")))
                 .withColumn("phone", F.when(F.col("_u"), F.col("_ph")).otherwise(F.col("phone")))
                 .withColumn("erp_customer_id", F.when(F.col("_u"), F.col("_erp")).otherwise(F.col("erp_customer_id")))
@@ -84,7 +88,7 @@ def write_guest_upsert(guest: DataFrame, upserted: DataFrame, created_at) -> Dat
            .select("guest_id", F.col("_erp").alias("erp_customer_id"), F.col("_nm").alias("name"),
                    F.col("_em").alias("email"), F.col("_ph").alias("phone"),
                    F.lit(None).cast("string").alias("password_hash"),
-                   F.lit(None).cast("timestamp").alias("last_login_at"), F.lit(created_at).alias("created_at")))
+                   F.lit(None).cast("timestamp").alias("last_login_at"), "created_at"))
     return existing.unionByName(new.select(*guest.columns))
 
 

@@ -9,7 +9,7 @@ from innkeep.operators.partner_feed import applied_absences
 from innkeep.sources.tables import Snapshot
 
 STAY_FROM, STAY_TO = "2026-10-15", "2026-10-18"
-FIRST_DAY, LAST_DAY = "2026-10-01", "2026-10-14"
+FIRST_DAY, LAST_DAY, DAY_AFTER = "2026-10-01", "2026-10-14", "2026-10-15"
 MONTH_FIRST, MONTH_LAST = "2026-10-01", "2026-10-31"
 
 
@@ -68,7 +68,8 @@ def resource_work_windows(spark: SparkSession, base: str) -> DataFrame:
 def free_service_slots(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     windows = av.resource_work_windows(s.service_offer, s.bookable_resource, FIRST_DAY, LAST_DAY)
-    busy = av.busy_intervals(s.reservation_slot, applied_absences(s))
+    # Opening windows may run past midnight of the last day, but not past the day after it.
+    busy = av.within_days(av.busy_intervals(s.reservation_slot, applied_absences(s)), FIRST_DAY, DAY_AFTER)
     return av.free_service_slots(windows, s.service_offer, busy)
 
 

@@ -29,14 +29,13 @@ SELECT r.room_id, r.name AS room_name,
 FROM room_listing r WHERE r.active
 """
 
-def _bookings(s: Snapshot) -> DataFrame:
-    return cal.room_bookings_in_range(s.room_listing, s.reservation_room, s.reservation, s.guest,
-                                      RANGE_FROM, RANGE_TO)
+def _stays(s: Snapshot) -> DataFrame:
+    return cal.room_stays_in_range(s.room_listing, s.reservation_room, RANGE_FROM, RANGE_TO)
 
 
 def room_calendar(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
-    return cal.room_calendar(s.room_listing, _bookings(s))
+    return cal.room_calendar(s.room_listing, cal.with_guest_name(_stays(s), s.reservation, s.guest))
 
 
 def resource_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -47,10 +46,10 @@ def resource_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 def calendar_cells(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
-    return cal.calendar_cells(s.room_listing, _bookings(s), RANGE_FROM, RANGE_TO)
+    return cal.calendar_cells(s.room_listing, _stays(s), RANGE_FROM, RANGE_TO)
 
 
 def period_occupancy(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
-    cells = cal.calendar_cells(s.room_listing, _bookings(s), RANGE_FROM, RANGE_TO)
+    cells = cal.calendar_cells(s.room_listing, _stays(s), RANGE_FROM, RANGE_TO)
     return cal.period_occupancy(s.room_listing, cells, NIGHTS)

@@ -15,6 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.session import scratch_path
+from innkeep.sources.schemas import SCHEMAS
+from innkeep.sources.tables import Snapshot
+
 MARKER = "_PUBLISHED"
 
 
@@ -106,6 +110,44 @@ def read_version(spark: SparkSession, root: str, name: str, version: int | None
     return spark.read.parquet(f"{version_path(spark, root, v)}/{name}")
 
 
+class Ledger(Snapshot):
+    """A snapshot with the versions published under ``root`` applied.
+
+    A version rewrites a table by holding it whole under its name, or adds rows to it under
+    ``new_<name>``. Reading takes the newest whole copy and the rows added after it, so each
+    job continues from the one before.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, root: str):
+        super().__init__(spark, base)
+        self.root = root
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self._cache or name not in SCHEMAS:
+            return super().__getitem__(name)
+        whole, added = None, []
+        for version in reversed(published_versions(self.spark, self.root)):
+            folder = version_path(self.spark, self.root, version)
+            if _exists(self.spark, f"{folder}/{name}"):
+                whole = self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}")
+                break
+            if _exists(self.spark, f"{folder}/new_{name}"):
+                added.append(self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/new_{name}"))
+        table = super().__getitem__(name) if whole is None else whole
+        for rows in added:
+            table = table.unionByName(rows)
+        self._cache[name] = table
+        return table
+
+
+def publish_first(spark: SparkSession, folder: str, publish, table: str = "outcomes") -> DataFrame:
+    """Run ``publish(spark, folder, root, version)`` as version 1 of a new ledger in the session's
+    scratch folder and read one of the tables that it wrote."""
+    root = scratch_path(spark, "ledger")
+    publish(spark, folder, root, 1)
+    return read_version(spark, root, table)
+
+
 SEQ_BUCKET = 1_000_000
 
 

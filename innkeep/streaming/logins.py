@@ -6,12 +6,14 @@ trailing 15 minutes (old edge exclusive), else ``ok`` or ``invalid`` from the
 credential result. Locked attempts are never logged, so they never count as
 failures later, and a success does not reset the count. That fold depends on
 earlier labels, so it runs per account in ``applyInPandasWithState``; the
-state holds only the failure times that can still fall in a window, and an
-account idle for longer than the watermark is dropped.
+state holds only the recent failure times: those of the last window and of one more
+hour, for attempts that arrive late. Every attempt gets a label however late it is; one that
+arrives after newer ones is labelled by the failures still remembered.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,56 +25,46 @@ from innkeep.streaming.common import run_to_end, table_stream
 
 WINDOW_US = 15 * 60 * 1_000_000
 LIMIT = 5
-LATENESS = "1 hour"
-LATENESS_US = 3_600 * 1_000_000
+KEEP_US = WINDOW_US + 3_600 * 1_000_000
 
 OUT_SCHEMA = "id long, email_key string, label string"
 STATE_SCHEMA = "fails array<long>, last_us long"
 
 
 def label_attempts(times_us, successes, ids, fails: list[int]) -> tuple[list[str], list[int]]:
-    """Label attempts (already in (time, id) order) given earlier failure times; returns labels and new failures."""
+    """Label attempts (already in (time, id) order) given earlier failure times; returns labels and all failures, sorted."""
     labels = []
-    fails = list(fails)
+    fails = sorted(fails)
     for t, ok in zip(times_us, successes):
-        recent = sum(1 for f in fails if t - WINDOW_US < f <= t)
+        recent = bisect_right(fails, t) - bisect_right(fails, t - WINDOW_US)
         if recent >= LIMIT:
             labels.append("locked")
         elif ok:
             labels.append("ok")
         else:
             labels.append("invalid")
-            fails.append(t)
+            insort(fails, t)
     return labels, fails
 
 
 def _fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    email_key = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    fails, last = [], None
-    if state.exists:
-        fails, last = list(state.get[0] or []), state.get[1]
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["t_us", "id"], kind="mergesort")
+    fails, newest = (list(state.get[0]), state.get[1]) if state.exists else ([], 0)
+    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["t_us", "id"], kind="mergesort")
     labels, fails = label_attempts(batch["t_us"].tolist(), batch["success"].tolist(), batch["id"].tolist(), fails)
-    newest = int(batch["t_us"].max()) if last is None else max(int(batch["t_us"].max()), last)
-    keep_after = newest - WINDOW_US - LATENESS_US
-    fails = sorted(f for f in fails if f > keep_after)
-    state.update((fails, newest))
-    expire_ms = newest // 1000 + (WINDOW_US + LATENESS_US) // 1000
-    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"id": batch["id"].astype("int64"), "email_key": email_key, "label": labels})
+    newest = max(int(batch["t_us"].max()), newest)
+    fails = [f for f in fails if f > newest - KEEP_US]
+    if fails:
+        state.update((fails, newest))
+    elif state.exists:
+        state.remove()
+    yield pd.DataFrame({"id": batch["id"].astype("int64"), "email_key": key[0], "label": labels})
 
 
 def lockout_labels(attempts: DataFrame) -> DataFrame:
-    """Label a (streaming or static) table of attempts; works per account with bounded state."""
-    df = (attempts.withColumn("email_key", F.lower("email")).withColumn("t_us", F.unix_micros("created_at"))
-          .withWatermark("created_at", LATENESS)
-          .select("email_key", "id", "t_us", "success", "created_at"))
+    """Label a stream of attempts; works per account with bounded state."""
+    df = attempts.select(F.lower("email").alias("email_key"), "id", F.unix_micros("created_at").alias("t_us"), "success")
     return df.groupBy("email_key").applyInPandasWithState(
-        _fold, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _fold, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_login_lockouts(spark: SparkSession, folder: str, work: str, max_files: int | None = None) -> DataFrame:

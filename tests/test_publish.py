@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from innkeep.operators.quality import overlap_violations
-from innkeep.plans.ledger import SWEEP_AT, publish_admission, publish_lifecycle
-from innkeep.sources.archive import read_version
+from innkeep.plans.feed import publish_feed
+from innkeep.plans.ledger import SWEEP_AT, publish_admission, publish_guest_merge, publish_lifecycle
+from innkeep.sources.archive import Ledger, read_version
 from innkeep.sources.tables import Snapshot
 
 
@@ -44,3 +45,44 @@ def test_lifecycle_version_propagates_status(spark, data_root):
     out = read_version(spark, root, "outbox")
     applied = read_version(spark, root, "outcomes").where(F.col("reason").isNull()).count()
     assert out.count() == 2 * applied
+
+
+def test_each_version_continues_from_the_one_before(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+    assert publish_admission(spark, base, root, 1)
+    held = read_version(spark, root, "new_reservation").where("hold_expires_at IS NOT NULL")
+    asked = held.select(F.lit(1).cast("long").alias("seq"), F.col("created_at").alias("ts"), F.lit("confirm").alias("action"),
+                        "booking_id", F.lit("staff").alias("actor")).orderBy("booking_id").limit(1)
+    booking = asked.first().booking_id
+    assert publish_lifecycle(spark, base, root, 2, asked=asked, sweep_at=None)
+    assert [r.outcome for r in read_version(spark, root, "outcomes").collect()] == ["applied"]
+    now = Ledger(spark, base, root)
+    assert now.reservation.count() == Snapshot(spark, base).reservation.count() + read_version(
+        spark, root, "new_reservation", 1).count()
+    header = now.reservation.where(F.col("booking_id") == booking).first()
+    assert (header.status, header.hold_expires_at) == ("confirmed", None)
+    items = now.reservation_room.select("booking_id", "status").unionByName(now.reservation_slot.select("booking_id", "status"))
+    assert {r.status for r in items.where(F.col("booking_id") == booking).collect()} <= {"confirmed"}
+
+    assert publish_guest_merge(spark, base, root, 3)
+    merged = Ledger(spark, base, root)
+    assert merged.reservation.count() == now.reservation.count()
+    assert merged.reservation.join(merged.guest, "guest_id", "left_anti").count() == 0
+    assert merged.guest.groupBy(F.lower("email")).count().where("count > 1").count() == 0
+
+
+def test_feed_version_holds_payments_absences_and_events(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    root = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+    assert publish_feed(spark, base, root, 1)
+    outcomes, paid = read_version(spark, root, "outcomes"), read_version(spark, root, "payment")
+    assert read_version(spark, root, "rejects").count() == outcomes.where("outcome = 'rejected'").count() > 0
+    stored = Ledger(spark, base, root).reservation.select("booking_id", F.col("payment_status").alias("stored"), "updated_at")
+    assert paid.join(stored, "booking_id").where("payment_status <=> stored").count() == paid.count() > 0
+    assert stored.join(Snapshot(spark, base).reservation.select("booking_id", "updated_at"), ["booking_id", "updated_at"],
+                       "left_anti").where("updated_at IS NOT NULL").count() == 0
+    clashing = read_version(spark, root, "new_absence").where("conflict_count > 0")
+    assert read_version(spark, root, "outbox").count() == clashing.count()
+    found = read_version(spark, root, "audit").where("action = 'timeoff_conflict'").count()
+    assert found == (clashing.agg(F.sum("conflict_count")).first()[0] or 0)

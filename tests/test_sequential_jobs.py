@@ -90,3 +90,12 @@ def test_failure_windows_and_lockouts_match_loops(snap):
         n = sum(1 for j, e2, ok2, t2 in att if e2.lower() == email.lower() and not ok2
                 and t - dt.timedelta(minutes=15) < t2 <= t)
         assert w[id_] == n
+
+
+def test_late_and_many_failures_are_labelled():
+    """Made-up attempts: a long guessing wave, then one that arrives after newer ones."""
+    minute = 60_000_000
+    labels, fails = label_attempts([k * 1_000_000 for k in range(40_000)], [False] * 40_000, range(40_000), [])
+    assert labels[:6] == ["invalid"] * 5 + ["locked"] and labels.count("invalid") == len(fails) == 5 * 45
+    assert label_attempts([10 * minute], [True], [1], [k * minute for k in (6, 7, 8, 9, 10, 11)])[0] == ["locked"]
+    assert label_attempts([10 * minute], [True], [1], [k * minute for k in (7, 8, 9, 10, 11)])[0] == ["ok"]
