@@ -1,19 +1,25 @@
 """Find license notices in texts, also reworded or broken ones, by patience alignment.
 
-A stretch of text that holds enough of a notice's words is aligned with it: words that occur
-once in both are anchors, the longest run of anchors in the same order is kept, and the gaps
-between them are aligned in the same way. The coverage is the share of the notice's words
-that found their place.
+Every window of a text that holds enough of a notice's words is aligned with it: words that
+occur once in both are anchors, the longest run of anchors in the same order is kept, and the
+gaps between them are aligned in the same way; a gap without anchors gets its longest common
+subsequence. The coverage is the share of the notice's words that found their place.
+
+Words in braces name the license and its version. They must be found, and each such word of a
+text counts for one notice only: the one with the most words found less words missing.
 
 Words are runs of letters and digits without regard to case. Odd input: null and empty texts hold
-no notice; a text that holds a notice several times gives its best place, the first of equals;
-repeated rows each give their own findings; a null doc_id stays null.
+no notice; a text that holds a notice several times gives every place that does not overlap an
+earlier one; repeated rows each give their own findings; a null doc_id stays null.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +28,15 @@ from pyspark.sql import DataFrame
 from innkeep.llm.blocks import Block, blocks
 
 #: Common short notices, as their licenses' own pages word them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+NOTICES = [
+    ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
+    ("MIT", "Released under the {MIT} License"),
+    ("GPL-3.0", "This work is licensed under the GNU {General Public} License, version {3}"),
+    ("CC-BY-NC-4.0", "Licensed under CC {BY-NC 4.0}"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons {Attribution 4.0} International License"),
+    ("BSD-3-Clause", "Use of this source code is governed by a {BSD}-style license that can be found in the LICENSE file"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}"),
+]
 
 _PLAIN = np.full(256, 32, np.uint8)
 for _low, _high in ((48, 58), (97, 123), (128, 256)):
@@ -51,7 +57,7 @@ def _longest_rising(values: list[int]) -> list[int]:
     top_values: list[int] = []
     below = [-1] * len(values)
     for i, v in enumerate(values):
-        pile = int(np.searchsorted(top_values, v))
+        pile = bisect_left(top_values, v)
         below[i] = tops[pile - 1] if pile else -1
         tops[pile: pile + 1], top_values[pile: pile + 1] = [i], [v]
     out, i = [], tops[-1] if tops else -1
@@ -82,52 +88,127 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
             if i < len(a) and j < len(b):
                 pairs.append((i + head, j + head))
             low = (i + 1, j + 1)
+    else:
+        places: dict[int, list[int]] = {}
+        for j in reversed(range(len(b))):
+            places.setdefault(b[j], []).append(j)
+        same = [(i, j) for i, w in enumerate(a) for j in places.get(w, ())]
+        pairs += [(same[k][0] + head, same[k][1] + head) for k in _longest_rising([j for _, j in same])]
     return pairs + [(len(text) - k, len(notice) - k) for k in range(tail, 0, -1)]
 
 
-def _stretches(at: np.ndarray, text: np.ndarray, size: int, needed: int) -> Iterator[tuple[int, int]]:
-    """Bounds of the stretches of up to 1.5 times ``size`` words with ``needed`` hits, joined where they overlap.
-
-    at: word numbers of the hits, text: the text of each."""
-    reach = size + size // 2
-    last = at[needed - 1:]
-    first = at[: len(last)]
-    full = (last - first < reach) & (text[needed - 1:] == text[: len(last)])
-    first, last = first[full], last[full]
-    if len(first):
-        new = np.append(True, first[1:] > last[:-1])
-        yield from zip(first[new], last[np.append(new[1:], True)] + 1)
-
-
-def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, min_coverage: float = 0.8) -> DataFrame:
-    """(doc_id, license, coverage, start, length): each text's notices; start and length count bytes of UTF-8."""
+class _Notice(NamedTuple):
+    """A notice by the numbers of its words: all in order, how often each occurs, and how often in braces."""
+
+    name: str
+    words: list[int]
+    room: np.ndarray
+    naming: np.ndarray
+    is_naming: list[bool]
+    needed: int
+
+
+def _numbered(notices: list[tuple[str, str]], min_coverage: float) -> tuple[np.ndarray, list[_Notice]]:
+    """The hashes of all words of the notices in order, and the notices by their places in it."""
+    found = []
+    for name, notice in notices:
+        parts = re.split(r"[{}]", notice)
+        (b,) = blocks(pa.array([" ".join(parts)]))
+        sizes = [len(_words(next(blocks(pa.array([part]))))[0]) for part in parts]
+        found.append((name, _words(b)[0], np.repeat(np.arange(len(parts)) % 2 == 1, sizes)))
+    known = np.unique(np.concatenate([words for _, words, _ in found]))
+    out = []
+    for name, words, marked in found:
+        at = np.searchsorted(known, words)
+        room, naming = (np.bincount(x, minlength=len(known) + 1) for x in (at, at[marked]))
+        # Without braces every word names the license, and none of them alone must be found.
+        out.append(_Notice(name, at.tolist(), room, naming, (marked | ~marked.any()).tolist(),
+                           max(1, int(np.ceil(min_coverage * len(at) - 1e-9)))))
+    return known, out
+
+
+def _held(text: np.ndarray, room: np.ndarray, reach: int) -> np.ndarray:
+    """For the window of ``reach`` words from each word on: how many it holds, each word up to its ``room``."""
+    at = np.flatnonzero(room[text])
+    at = at[np.argsort(text[at], kind="stable")]
+    word, k = text[at], np.arange(len(at))
+    earlier = k - room[word]
+    # A word counts in the windows that reach it and do not already hold enough of the same word before it.
+    full = np.where(earlier >= np.searchsorted(word, word), at[np.maximum(earlier, 0)], -1)
+    change = np.bincount(np.maximum(np.maximum(full, at - reach) + 1, 0), minlength=len(text) + 1)
+    return np.cumsum(change - np.bincount(at + 1, minlength=len(text) + 1))[:-1]
+
+
+def _places(text: np.ndarray, notice: _Notice) -> Iterator[list[tuple[int, int]]]:
+    """The alignments of every place of a notice in one text, from left to right without overlap."""
+    reach = len(notice.words) + len(notice.words) // 2
+
+    def pairs_from(low: int) -> list[tuple[int, int]]:
+        return [(low + i, j) for i, j in align(text[low: low + reach].tolist(), notice.words)]
+
+    enough = (_held(text, notice.room, reach) >= notice.needed) & (notice.room[text] > 0)
+    if notice.naming.any():
+        enough &= _held(text, notice.naming, reach) >= notice.naming.sum()
+    starts, k = np.flatnonzero(enough), 0
+    while k < len(starts):
+        pairs = pairs_from(int(starts[k]))
+        # The window may end within the notice; from the first word found it reaches further.
+        while pairs and len(more := pairs_from(pairs[0][0])) > len(pairs):
+            pairs = more
+        named = sum(notice.is_naming[j] for _, j in pairs) >= notice.naming.sum()
+        if len(pairs) >= notice.needed and named:
+            yield pairs
+            after = pairs[-1][0] + 1
+        else:
+            # Each word further on adds at most one word to what is found.
+            after = int(starts[k]) + max(1, notice.needed - len(pairs))
+        k = int(np.searchsorted(starts, after))
+
+
+def _findings(text: np.ndarray, notices: list[_Notice]) -> Iterator[tuple[str, float, int, int]]:
+    """License, coverage, first and last word of every notice in one text."""
+    found = [(len(n.words) - 2 * len(pairs), pairs[0][0], n.name, k, pairs)
+             for k, n in enumerate(notices) for pairs in _places(text, n)]
+    taken: set[int] = set()
+    for _, first, name, k, pairs in sorted(found):
+        naming = {i for i, j in pairs if notices[k].is_naming[j]}
+        if taken.isdisjoint(naming):
+            taken |= naming
+            yield name, len(pairs) / len(notices[k].words), first, pairs[-1][0]
+
+
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, min_coverage: float = 0.8) -> DataFrame:
+    """(doc_id, license, coverage, start, length): every place of a notice; start and length count bytes of UTF-8.
+
+    ``notices`` are pairs of a license and a wording of its notice; a license may have several."""
     notices = notices or NOTICES
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = {}
-        for name, notice in notices.items():
-            (b,) = blocks(pa.array([notice]))
-            wanted[name] = _words(b)[0]
-        known = np.unique(np.concatenate([*wanted.values()]))
+        known, wanted = _numbered(notices, min_coverage)
         for batch in batches:
-            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            rows = []
             for b in blocks(batch.column("text")):
                 words, text, start, end = _words(b)
-                hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words)
-                for name, notice in wanted.items():
-                    at = hits[np.isin(words[hits], notice)]
-                    needed = max(1, int(np.ceil(min_coverage * len(notice))))
-                    for low, high in _stretches(at, text[at], len(notice), needed):
-                        pairs = align(words[low:high].tolist(), notice.tolist())
-                        share = len(pairs) / len(notice)
-                        key = (b.first + int(text[low]), name)
-                        if share >= min_coverage and share > best.get(key, (0,))[0]:
-                            first, last = low + pairs[0][0], low + pairs[-1][0]
-                            best[key] = (share, int(start[first] - b.offsets[text[low]]), int(end[last] - start[first]))
-            rows = sorted(best)
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                number = np.where(known[at] == words, at, len(known))
+                hits = np.flatnonzero(number < len(known))
+                pair, times = np.unique(text[hits] * len(known) + number[hits], return_counts=True)
+                of, word = np.divmod(pair, len(known))
+                likely: dict[int, list[_Notice]] = {}
+                for notice in wanted:
+                    enough = np.bincount(of, np.minimum(notice.room[word], times), b.size) >= notice.needed
+                    enough &= np.bincount(of, np.minimum(notice.naming[word], times), b.size) >= notice.naming.sum()
+                    for t in np.flatnonzero(enough).tolist():
+                        likely.setdefault(t, []).append(notice)
+                for t, some in likely.items():
+                    low, high = np.searchsorted(text, [t, t + 1])
+                    for name, share, first, last in _findings(number[low:high], some):
+                        begin = int(start[low + first])
+                        rows.append((b.first + t, begin - int(b.offsets[t]), name, share, int(end[low + last]) - begin))
+            row, begin, name, share, length = zip(*sorted(rows)) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array([r for r, _ in rows], pa.int64())), pa.array([n for _, n in rows], pa.string()),
-                 *(pa.array([best[r][k] for r in rows], kind) for k, kind in enumerate((pa.float64(), pa.int64(), pa.int64())))],
+                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(name, pa.string()), pa.array(share, pa.float64()),
+                 pa.array(begin, pa.int64()), pa.array(length, pa.int64())],
                 ["doc_id", "license", "coverage", "start", "length"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

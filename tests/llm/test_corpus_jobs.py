@@ -157,6 +157,16 @@ def test_license_notices(spark, docs, none):
     assert license_scan.find_notices(none).count() == license_scan.find_notices(docs).count() == 0
 
 
+def test_every_place_of_a_notice(spark):
+    texts = ["The foo library is released under the MIT License. The bar library is released under the MIT License. The end",
+             "Released under the MIT License. " * 5, "Licensed under the Apache License, Version 2.0, or released under the MIT license",
+             "Released under the Foo License"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.find_notices(table).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.license) for r in found] == [(0, "MIT")] * 2 + [(1, "MIT")] * 5 + [(2, "Apache-2.0"), (2, "MIT")]
+    assert all(texts[r.doc_id][r.start: r.start + r.length].lower() == "released under the mit license" for r in found if r.license == "MIT")
+
+
 def test_snapshots_of_chats_collapse(spark):
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "end")]
     logged = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 3), (4, 4)) for t in range(n)]
