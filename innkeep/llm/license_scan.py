@@ -1,4 +1,4 @@
-"""Find license notices in texts, also reworded or broken ones, by patience alignment.
+"""Find license notices and whole license texts, also reworded or broken ones, by patience alignment.
 
 Every window of a text that holds enough of a notice's words is aligned with it: words that
 occur once in both are anchors, the longest run of anchors in the same order is kept, and the
@@ -19,6 +19,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -27,16 +28,14 @@ from pyspark.sql import DataFrame
 
 from innkeep.llm.blocks import Block, blocks
 
-#: Common short notices, as their licenses' own pages word them.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
-    ("MIT", "Released under the {MIT} License"),
-    ("GPL-3.0", "This work is licensed under the GNU {General Public} License, version {3}"),
-    ("CC-BY-NC-4.0", "Licensed under CC {BY-NC 4.0}"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons {Attribution 4.0} International License"),
-    ("BSD-3-Clause", "Use of this source code is governed by a {BSD}-style license that can be found in the LICENSE file"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}"),
-]
+_FOLDER = Path(__file__).parent / "licenses"
+
+
+def license_notices() -> list[tuple[str, str]]:
+    """The short notices and file headers in common use, and the whole texts of the licenses, each with its license."""
+    short = [tuple(line.split(": ", 1)) for line in (_FOLDER / "notices.txt").read_text("utf-8").splitlines()]
+    return short + [(f.stem, f.read_text("utf-8")) for f in sorted(_FOLDER.glob("*.txt")) if f.stem != "notices"]
+
 
 _PLAIN = np.full(256, 32, np.uint8)
 for _low, _high in ((48, 58), (97, 123), (128, 256)):
@@ -120,7 +119,7 @@ def _numbered(notices: list[tuple[str, str]], min_coverage: float) -> tuple[np.n
     out = []
     for name, words, marked in found:
         at = np.searchsorted(known, words)
-        room, naming = (np.bincount(x, minlength=len(known) + 1) for x in (at, at[marked]))
+        room, naming = (np.bincount(x, minlength=len(known) + 1).astype(np.int16) for x in (at, at[marked]))
         # Without braces every word names the license, and none of them alone must be found.
         out.append(_Notice(name, at.tolist(), room, naming, (marked | ~marked.any()).tolist(),
                            max(1, int(np.ceil(min_coverage * len(at) - 1e-9)))))
@@ -180,11 +179,11 @@ def _findings(text: np.ndarray, notices: list[_Notice]) -> Iterator[tuple[str, f
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, min_coverage: float = 0.8) -> DataFrame:
     """(doc_id, license, coverage, start, length): every place of a notice; start and length count bytes of UTF-8.
 
-    ``notices`` are pairs of a license and a wording of its notice; a license may have several."""
-    notices = notices or NOTICES
+    ``notices`` are pairs of a license and a wording of its notice; a license may have several.
+    Without them the texts in the folder ``licenses`` are sought."""
+    known, wanted = _numbered(notices or license_notices(), min_coverage)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, wanted = _numbered(notices, min_coverage)
         for batch in batches:
             rows = []
             for b in blocks(batch.column("text")):

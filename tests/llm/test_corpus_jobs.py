@@ -167,6 +167,18 @@ def test_every_place_of_a_notice(spark):
     assert all(texts[r.doc_id][r.start: r.start + r.length].lower() == "released under the mit license" for r in found if r.license == "MIT")
 
 
+def test_license_texts_and_headers(spark):
+    known = dict(license_scan.license_notices())
+    gpl = ("This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by"
+           "\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+    texts = {f"Copyright 2020 A. Body\n\n{known[name]}\nmore": name for name in (
+        "MIT", "MIT-0", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0")}
+    texts |= {gpl.format("", 2): "GPL-2.0", gpl.format("", 3): "GPL-3.0", gpl.format("Lesser ", "2.1"): "LGPL-2.1", gpl.format("Affero ", 3): "AGPL-3.0",
+              "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0", "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0"}
+    found = license_scan.find_notices(spark.createDataFrame([(name, text) for text, name in texts.items()], "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in texts.values())
+
+
 def test_snapshots_of_chats_collapse(spark):
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "end")]
     logged = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 3), (4, 4)) for t in range(n)]
