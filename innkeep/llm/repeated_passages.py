@@ -4,10 +4,11 @@ Every run of a few consecutive sentences, longer where sentences are short, gets
 first one (smallest doc_id, then position) keeps it; a sentence covered by any other place
 is removed. Runs overlap, so a repeated passage goes from its first to its last sentence.
 
-Sentences end at ``.``, ``!``, ``?`` or a line break; sentences of more than ``LONG`` words are
-also cut after words chosen by their hash, so unpunctuated text is cut alike wherever it stands.
+Sentences end at ``.``, ``!``, ``?`` or a line break. Of every ``WINDOW`` words within one sentence the
+one with the smallest hash ends a sentence too. So text is cut alike wherever it stands, and each
+passage of 50 words holds a run, also one that starts and ends in mid-sentence.
 
-Odd input: null texts and texts of fewer sentences than a run stay as they are; rows that repeat
+Odd input: null texts, texts of fewer sentences than a run, and up to ``LONG`` times the same word stay as they are; rows that repeat
 both doc_id and text are one document and stay alike; a null doc_id comes before all others.
 Documents of which nothing is left are dropped. An ``n_chars`` column follows the new text.
 """
@@ -23,10 +24,29 @@ from pyspark.sql import DataFrame, Window, functions as F
 from innkeep.llm.blocks import Block, blocks, joined
 
 LONG = 40
+WINDOW = 10
 _ENDS = np.zeros(256, bool)
 _ENDS[[33, 46, 63]] = True
 
 
+def _chosen(words: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Marks the word with the smallest hash, the last of equals, of every window without the end of a sentence."""
+    chosen = np.zeros(len(words), bool)
+    windows = len(words) - WINDOW + 1
+    if windows > 0:
+        least, at = words[:windows].copy(), np.arange(windows)
+        for k in range(1, WINDOW):
+            lower = words[k: k + windows] <= least
+            least[lower] = words[k: k + windows][lower]
+            at[lower] = np.flatnonzero(lower) + k
+        ends = np.concatenate([[0], np.cumsum(stop)])
+        changes = np.concatenate([[0], np.cumsum(words[1:] != words[:-1])])
+        sizes = np.diff(np.flatnonzero(stop), prepend=-1)
+        varied = (changes[WINDOW - 1:] > changes[:windows]) | (sizes[ends[:windows]] > LONG)
+        chosen[at[(ends[WINDOW:] == ends[:windows]) & varied]] = True
+    return chosen
+
+
 def _sentences(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First and past-the-last word of every sentence, its text, and the words' start bytes and hashes."""
     start, end, text = b.words()
@@ -37,20 +57,25 @@ def _sentences(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     breaks = np.concatenate([[0], np.cumsum(b.data == 10)])
     stop = np.append(text[1:] != text[:-1], True) | _ENDS[b.data[end - 1]]
     stop[:-1] |= breaks[start[1:]] > breaks[end[:-1]]
-    last = np.flatnonzero(stop) + 1
-    long = np.repeat(np.diff(last, prepend=0) > LONG, np.diff(last, prepend=0))
-    last = np.flatnonzero(stop | (long & (words % np.uint64(16) == 0))) + 1
+    last = np.flatnonzero(stop | _chosen(words, stop)) + 1
     first = np.concatenate([[0], last[:-1]])
     return first, last, text[first], start, words
 
 
-def _runs(first: np.ndarray, last: np.ndarray, text: np.ndarray, run: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sentences at which a run starts and ends: the shortest one of enough sentences and words."""
+def _runs(first: np.ndarray, last: np.ndarray, text: np.ndarray, run: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """The sentences at which a run starts and ends, and the run's number in its text.
+
+    From each sentence goes the shortest run of enough sentences and words, from the last such one also
+    a run to the end of the text."""
     at = np.arange(len(first))
     to = np.maximum(at + run - 1, np.searchsorted(last, first + min_words))
     inside = to < len(first)
     inside[inside] = text[to[inside]] == text[at[inside]]
-    return at[inside], to[inside]
+    at, to = at[inside], to[inside]
+    opens, closes = np.searchsorted(text, text[at]), np.searchsorted(text, text[at], "right") - 1
+    open_end = np.flatnonzero(np.append(text[at[1:]] != text[at[:-1]], True)[: len(at)] & (to < closes))
+    return (np.append(at, at[open_end]), np.append(to, closes[open_end]),
+            np.append(at - opens, (closes - opens + 1)[open_end]))
 
 
 def _places(docs: DataFrame, run: int, min_words: int) -> DataFrame:
@@ -65,9 +90,8 @@ def _places(docs: DataFrame, run: int, min_words: int) -> DataFrame:
             parts = []
             for b in blocks(batch.column("text")):
                 first, last, text, _, words = _sentences(b)
-                at, to = _runs(first, last, text, run, min_words)
-                opens = np.searchsorted(text, text[at])
-                parts.append((joined(words, first[at], last[to]).view(np.int64), text[at] + b.first, at - opens))
+                at, to, number = _runs(first, last, text, run, min_words)
+                parts.append((joined(words, first[at], last[to]).view(np.int64), text[at] + b.first, number))
             if not any(len(spans) for spans, *_ in parts):
                 continue
             span, row, at = (np.concatenate(x) for x in zip(*parts))
@@ -88,7 +112,7 @@ def _places(docs: DataFrame, run: int, min_words: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, run: int = 2, min_words: int = 12) -> DataFrame:
-    """Per text the sentence numbers (``at``, from 0) where a repeated run starts that is not its first place."""
+    """Per text the numbers (``at``, from 0) of the repeated runs that are not at their first place."""
     place = F.struct("doc_id", "text_key", "at")
     same = Window.partitionBy("span", F.when(F.col("known"), F.xxhash64("doc_id", "text_key", "at")))
     found = (_places(docs, run, min_words).withColumn("first", F.min(place).over(same))
@@ -114,8 +138,8 @@ def remove_repeated_passages(docs: DataFrame, run: int = 2, min_words: int = 12)
             for i in touched:
                 (b,) = blocks(texts.slice(i, 1))
                 first, last, text, start, _ = _sentences(b)
-                at, to = _runs(first, last, text, run, min_words)
-                known = np.isin(at, starts[i].as_py())
+                at, to, number = _runs(first, last, text, run, min_words)
+                known = np.isin(number, starts[i].as_py())
                 gone = np.zeros(len(first) + 1, np.int64)
                 np.add.at(gone, at[known], 1)
                 np.add.at(gone, to[known] + 1, -1)

@@ -102,6 +102,21 @@ def test_shared_passage_stays_once(docs, none, rows):
     assert repeated_passages.remove_repeated_passages(none).count() == 0
 
 
+def test_passages_of_50_words_in_mid_sentence(spark):
+    rng = random.Random(8)
+
+    def plain(words):
+        return _prose(rng, words, "abcdefghijklmnop").replace(".", "")
+
+    shared = [plain(50) for _ in range(60)]
+    texts = [f"{plain(rng.randint(3, 30))} {passage} {plain(rng.randint(3, 30))}" for _ in range(2) for passage in shared]
+    out = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    left = {r.doc_id: r.text for r in out.select("doc_id", "text").collect()}
+    assert all(left[i] == texts[i] and passage not in left[i + 60] for i, passage in enumerate(shared))
+    copies = spark.createDataFrame([(k, i, texts[i]) for i in range(60) for k in (i, i + 60)], "doc_id long, n_chars long, text string")
+    assert sorted(r.doc_id for r in repeated_passages.remove_repeated_passages(copies).collect()) == list(range(60))
+
+
 def test_mix_comes_near_its_targets(docs, none):
     plan = source_mix.mix_plan(docs).toPandas()
     assert len(plan) == docs.count() and (plan.taken <= 3 * plan["size"]).all()
