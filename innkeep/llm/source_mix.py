@@ -38,13 +38,13 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     room = F.col("source_size") * most
     ranked = sources.withColumn("weight", weight).withColumn("full_at", room / F.col("weight"))
     # With the sources in the order in which they fill up, the level at which the rest is spent is the first
-    # that does not fill the next source.
+    # that does not fill the next source. Sources that fill up together give several levels, of which the first holds.
     filling = every.orderBy("full_at", "source")
     before = F.coalesce(F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     still = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     level = (F.sum("source_size").over(every) - before) / still
-    ranked = ranked.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(every)["level"])
+    ranked = ranked.withColumn("level", level).withColumn("place", F.row_number().over(filling)).withColumn(
+        "level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(every)["level"])
     return ranked.select("source", "source_size",
                          F.least(room.cast("double"), F.coalesce(F.col("level") * F.col("weight"), room)).alias("target"))
 

@@ -129,6 +129,14 @@ def test_mix_comes_near_its_targets(docs, none):
     assert source_mix.mix_plan(none).count() == 0
 
 
+def test_sources_that_tie_share_all_words(spark):
+    for sizes in ([10, 20], [600] * 6, [0, 0, 30], [10, 20, 30, 1000]):
+        sources = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        targets = [r.target for r in source_mix.source_targets(sources).orderBy("source").collect()]
+        assert abs(sum(targets) - sum(sizes)) < 1e-6 * sum(sizes), (sizes, targets)
+        assert all(t <= 3 * n + 1e-6 for t, n in zip(targets, sizes))
+
+
 def test_packed_ids_read_back(docs, none, rows):
     folder = os.environ["TOKENIZER_DIR"]
     packed = packing.packed_documents(docs, folder, capacity=256, with_ids=True).cache()
