@@ -1,50 +1,48 @@
 """Admitting a batch of hold requests first come, first served, never double booking.
 
-The sequential rule: requests are decided in seq order against the ledger;
-a request is accepted only when every check passes, all items or none. Checks
-in order: the body is valid; its idempotency key is not in the ledger nor
-used by an earlier accepted request; every room exists and meets its minimum
-stay; no room item overlaps an active ledger stay, an earlier accepted stay or
-another item of the request; every service is active and every resource
-known; no slot overlaps likewise. Expired holds still block.
-
-"Reject whatever overlaps an earlier request" is wrong (if A beats B and B
-overlaps C, C must still win), so the batch is decided as the greedy maximal
-independent set in seq order over the conflict structure, computed in rounds:
-a request is accepted when it holds the smallest undecided seq in every
-*cell* it occupies, and then every undecided request sharing one of its cells
-is rejected. Cells make conflicts visible without emitting pairs:
-
-* a room item occupies one cell per (room, night) — stays overlap exactly when
-  they share a night;
-* a slot occupies one cell per (resource, start instant of a candidate slot
-  inside it) — two half-open intervals overlap exactly when one's start lies
-  in the other;
+The sequential rule: requests are decided in seq order against the ledger; a request is
+accepted only when every check passes, all items or none. The body must be valid and its
+idempotency key unused. Then item by item in request order, rooms first: a room must exist, the
+stay meet its minimum, and no active stay overlap it; a service must be active and its resource
+known, and no active slot overlap it. What is active are ledger items, items of earlier
+accepted requests and earlier items of the request itself. Expired holds still block unless
+the caller says from which request on they are gone (``until``).
+
+"Reject whatever overlaps an earlier request" is wrong (if A beats B and B overlaps C, C must
+still win), so the accepted requests are found in waves over the *cells* that requests occupy,
+which show conflicts without listing pairs:
+
+* a room item occupies one cell per (room, night): stays overlap exactly when they share a night;
+* a slot occupies one cell per (resource, start of a candidate slot inside it): of two
+  half-open intervals that overlap, one holds the other's start;
 * a request occupies the cell of its idempotency key.
 
-Each round is a few grouped aggregates and semi joins over the cells, so a
-room that a third of the batch competes for is decided by partial minimums,
-not by one task walking a clique. The number of rounds is the depth of the
-seq-ordered dependency chains (small on realistic batches, see Blelloch,
-Fineman and Shun, SPAA 2012); the loop runs until nothing is undecided and
-never stops at a round limit. Round state is checkpointed to cut lineage.
+Requests that share no cell are accepted at once. Of the rest, each wave accepts those that come first in all
+their cells and rejects those whom the accepted ones block. A wave is a few grouped minimums, so a room that a third of the
+batch wants is combined before the shuffle. Once few rows are left, one task decides them in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.functions.intervals import overlap_pairs
+from innkeep.functions.intervals import overlap_pairs, overlaps
 from innkeep.functions.money import MONEY
 from innkeep.functions.timeutil import MICROS_PER_DAY, add_minutes
 from innkeep.operators.pricing import season_price
+from innkeep.session import cut_lineage
 from innkeep.sources.requests import room_items, service_items
 from innkeep.sources.schemas import ACTIVE_STATUSES
 
 HOLD_TTL_MIN = 15
+NEVER = 2**62  # as a seq: after every request
+ROWS_AT_ONCE = 50_000  # cells that one task may decide in order
 
 
 @dataclass
@@ -53,12 +51,6 @@ class Admission:
     requests: DataFrame      # parsed requests with their outcome
     room_items: DataFrame    # priced room items of every valid request
     slot_items: DataFrame    # priced slot items of every valid request
-    cached: tuple = ()       # intermediates kept in memory while the results are consumed
-
-    def release(self) -> None:
-        """Drop the cached intermediates once the results have been written."""
-        for df in self.cached:
-            df.unpersist()
 
 
 def booking_id_for(seq_col) -> F.Column:
@@ -68,22 +60,33 @@ def booking_id_for(seq_col) -> F.Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def _self_overlaps(items: DataFrame, key: str, s: str, e: str) -> DataFrame:
-    """Requests with two of their own items overlapping on the same key (pairs bounded by request size)."""
-    a = items.select("seq", F.col("pos").alias("pa"), F.col(key).alias("k"), F.col(s).alias("sa"),
-                     F.col(e).alias("ea"))
-    b = items.select("seq", F.col("pos").alias("pb"), F.col(key).alias("k"), F.col(s).alias("sb"),
-                     F.col(e).alias("eb"))
-    return (a.join(b, ["seq", "k"]).where((F.col("pa") < F.col("pb")) & (F.col("sa") < F.col("ea"))
-                                          & (F.col("sb") < F.col("eb")) & (F.col("sa") < F.col("eb"))
-                                          & (F.col("sb") < F.col("ea"))))
+def _failure(item: int, pos, check: int, reason: str) -> Column:
+    """A failed check, ordered as the checks are: rooms (0) before services (1), by position, then check."""
+    return F.struct(F.lit(item).alias("item"), F.lit(pos).alias("pos") if isinstance(pos, int) else F.col(pos).alias("pos"),
+                    F.lit(check).alias("check"), F.lit(reason).alias("reason")).alias("failed")
+
 
+def _clashes(items: DataFrame, taken: DataFrame, key: str, start: str, end: str, item: int, after: bool = False) -> DataFrame:
+    """The items (seq, pos) that overlap rows of ``taken`` still there when the request comes, as failures.
+
+    after: the rows of ``taken`` are items of requests and count only for later ones.
+    """
+    unit, bucket = ("date", 7) if item == 0 else ("timestamp", 1.0)
+    mine = items.select("seq", "pos", F.col(key).alias("i_key"), F.col(start).alias("i_start"), F.col(end).alias("i_end"))
+    theirs = taken.select(F.col(key).alias("t_key"), F.col(start).alias("t_start"), F.col(end).alias("t_end"), "until",
+                          *([F.col("seq").alias("t_seq")] if after else []))
+    there = F.col("seq") < F.col("until")
+    found = overlap_pairs(mine, theirs, [("i_key", "t_key")], ("i_start", "i_end"), ("t_start", "t_end"), unit=unit,
+                          bucket_days=bucket, extra=there & (F.col("t_seq") < F.col("seq")) if after else there)
+    return found.select("seq", _failure(item, "pos", 2, "slot_conflict" if item else "room_conflict"))
 
-def _ledger_hits(items: DataFrame, ledger: DataFrame, key: str, s: str, e: str, unit: str, bucket) -> DataFrame:
-    i = items.select("seq", F.col(key).alias("i_key"), F.col(s).alias("i_s"), F.col(e).alias("i_e"))
-    l_ = ledger.select(F.col(key).alias("l_key"), F.col(s).alias("l_s"), F.col(e).alias("l_e"))
-    return overlap_pairs(i, l_, [("i_key", "l_key")], ("i_s", "i_e"), ("l_s", "l_e"), unit=unit,
-                         bucket_days=bucket)
+
+def _own_clashes(items: DataFrame, key: str, start: str, end: str, item: int) -> DataFrame:
+    """Items that overlap an earlier item of their own request (pairs bounded by the request's size)."""
+    first = items.select("seq", F.col("pos").alias("before"), key, F.col(start).alias("b_start"), F.col(end).alias("b_end"))
+    pairs = items.join(first, ["seq", key]).where(
+        (F.col("before") < F.col("pos")) & overlaps(F.col(start), F.col(end), F.col("b_start"), F.col("b_end")))
+    return pairs.select("seq", _failure(item, "pos", 2, "slot_conflict" if item else "room_conflict"))
 
 
 def _beyond_prices(room_items: DataFrame) -> DataFrame:
@@ -118,63 +121,73 @@ def price_items(parsed: DataFrame, room_listing: DataFrame, service_offer: DataF
 
 
 def _cells(cand: DataFrame, ri: DataFrame, si: DataFrame) -> DataFrame:
-    """(seq, cell) for candidate requests: room nights, slot start points inside slots, the key."""
-    cr = ri.join(cand.select("seq"), "seq", "left_semi")
-    room_cells = (cr.select("seq", "room_id",
-                            F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("_n"))
-                  .select("seq", F.concat_ws("|", F.lit("r"), "room_id", F.col("_n").cast("string")).alias("cell")))
-    cs = si.join(cand.select("seq"), "seq", "left_semi")
+    """(seq, cell, until) for candidate requests: room nights, slot start points inside slots, the key.
+
+    until: the first request for which the cell is free again, if this one gets it. Keys stay used.
+    """
+    live = cand.select("seq", "until")
+    room_cells = ri.join(live, "seq").select(
+        "seq", "until", "room_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night")).select(
+        "seq", "until", F.concat_ws("|", F.lit("r"), "room_id", F.col("night").cast("string")).alias("cell"))
+    cs = si.join(live, "seq")
     day = lambda c: F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY))
-    points = (cs.select("resource_id", F.col("starts_at").alias("p")).distinct()
-              .withColumn("_d", day(F.col("p"))))
-    spans = cs.select("seq", "resource_id", "starts_at", "ends_at",
+    points = cs.select("resource_id", F.col("starts_at").alias("p")).distinct().withColumn("_d", day(F.col("p")))
+    spans = cs.select("seq", "until", "resource_id", "starts_at", "ends_at",
                       F.explode(F.sequence(day(F.col("starts_at")),
                                            day(F.timestamp_micros(F.unix_micros("ends_at") - 1)))).alias("_d"))
     slot_cells = (spans.join(points, ["resource_id", "_d"])
                   .where((F.col("starts_at") <= F.col("p")) & (F.col("p") < F.col("ends_at")))
-                  .select("seq", F.concat_ws("|", F.lit("s"), "resource_id",
-                                             F.unix_micros("p").cast("string")).alias("cell")))
-    key_cells = cand.select("seq", F.concat(F.lit("k|"), F.col("idempotency_key")).alias("cell"))
-    return room_cells.unionByName(slot_cells).unionByName(key_cells).distinct()
+                  .select("seq", "until", F.concat_ws("|", F.lit("s"), "resource_id",
+                                                      F.unix_micros("p").cast("string")).alias("cell")))
+    key_cells = cand.select("seq", F.lit(NEVER).alias("until"), F.concat(F.lit("k|"), F.col("idempotency_key")).alias("cell"))
+    return room_cells.unionByName(slot_cells).unionByName(key_cells)
 
 
-def greedy_independent_set(cells: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Seqs accepted by deciding requests in seq order, where sharing a cell means conflict.
+def _in_order(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide the requests of a few cells one after the other."""
+    taken: dict[str, int] = {}
+    won = []
+    for seq, cells in pd.concat(list(parts)).groupby("seq", sort=True):
+        if all(taken.get(cell, 0) <= seq for cell in cells["cell"]):
+            taken.update(zip(cells["cell"], cells["until"]))
+            won.append(seq)
+    yield pd.DataFrame({"seq": pd.Series(won, dtype="int64")})
 
-    State is one row per request (undecided, accepted or rejected), rewritten
-    and checkpointed once per round. Requests whose cells nobody else holds
-    are accepted in the first round like any other.
+
+def first_come(cells: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
+    """The seqs accepted when requests are decided in seq order and each needs all its cells.
+
+    cells: (seq, cell, until); an accepted request keeps a cell from those between its seq and ``until``.
+    Each wave decides at least the first open request of every cell, so the loop ends; ``at_once`` is the number of
+    rows below which one task finishes the work.
     """
-    from innkeep.session import cut_lineage
-    cells = cut_lineage(cells) if checkpoint else cells.persist()
-    state = cells.select("seq").distinct().withColumn("st", F.lit("U"))
-    while True:
-        state = cut_lineage(state) if checkpoint else state.persist()
-        undecided = state.where(F.col("st") == "U").select("seq")
-        if undecided.isEmpty():
-            break
-        cu = cells.join(undecided, "seq", "left_semi")
-        cmin = cu.groupBy("cell").agg(F.min("seq").alias("_m"))
-        blocked = cu.join(cmin, "cell").where(F.col("_m") < F.col("seq")).select("seq").distinct()
-        won = undecided.join(blocked, "seq", "left_anti").withColumn("_won", F.lit(True))
-        won_cells = cu.join(won, "seq", "left_semi").select("cell").distinct()
-        lost = (cu.join(won_cells, "cell", "left_semi").select("seq").distinct()
-                .join(won, "seq", "left_anti").withColumn("_lost", F.lit(True)))
-        state = (state.join(won, "seq", "left").join(lost, "seq", "left")
-                 .select("seq", F.when(F.col("_won"), "A").when(F.col("_lost"), "R").otherwise(F.col("st"))
-                         .alias("st")))
-    return state.where(F.col("st") == "A").select("seq")
+    cells = cut_lineage(cells)
+    shared = cells.groupBy("cell").agg(F.min("seq").alias("low"), F.max("seq").alias("high")).where("low < high")
+    left = cut_lineage(cells.join(shared, "cell", "left_semi"))
+    won = cells.select("seq").distinct().join(left, "seq", "left_anti")
+    while (rows := left.count()) > at_once:
+        head = left.groupBy("cell").agg(F.min(F.struct("seq", "until")).alias("head"))
+        seen = left.join(head, "cell").select("seq", F.col("head.seq").alias("first"), F.col("head.until").alias("until"))
+        now = cut_lineage(seen.groupBy("seq").agg(F.max(F.col("first") < F.col("seq")).alias("waits")).where("NOT waits").select("seq"))
+        beaten = seen.where("first < seq AND seq < until").join(now.withColumnRenamed("seq", "first"), "first", "left_semi")
+        left = cut_lineage(left.join(now.union(beaten.select("seq")), "seq", "left_anti"))
+        won = won.union(now)
+    return won.union(left.coalesce(1).mapInPandas(_in_order, "seq long")) if rows else won
 
 
 def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: DataFrame,
                 reservation_slot: DataFrame, room_listing: DataFrame, service_offer: DataFrame,
-                bookable_resource: DataFrame, ttl_min: int = HOLD_TTL_MIN, checkpoint: bool = True) -> Admission:
-    """Decide every hold request of ``parsed`` (from :func:`parse_hold_requests`)."""
-    parsed = parsed.persist()
-    ri, si = price_items(parsed, room_listing, service_offer, bookable_resource)
-    ri, si = ri.persist(), si.persist()
-    stays = reservation_room.where(F.col("status").isin(*ACTIVE_STATUSES))
-    slots = reservation_slot.where(F.col("status").isin(*ACTIVE_STATUSES))
+                bookable_resource: DataFrame, ttl_min: int = HOLD_TTL_MIN, at_once: int = ROWS_AT_ONCE) -> Admission:
+    """Decide every hold request of ``parsed`` (from :func:`parse_hold_requests`).
+
+    Requests and ledger items may carry ``until``, the first seq that finds them gone; without it they stay.
+    """
+    stay = lambda df: df if "until" in df.columns else df.withColumn("until", F.lit(NEVER))
+    # Written out, since the plan that parses and prices requests is long and used many times below.
+    parsed = cut_lineage(stay(parsed))
+    ri, si = map(cut_lineage, price_items(parsed, room_listing, service_offer, bookable_resource))
+    stays = stay(reservation_room).where(F.col("status").isin(*ACTIVE_STATUSES))
+    slots = stay(reservation_slot).where(F.col("status").isin(*ACTIVE_STATUSES))
     # Only ledger items inside the batch's own span can conflict; two scalars per kind bound the
     # ledger scan, so Parquet statistics skip the history instead of exploding all of it.
     r_lo, r_hi = ri.agg(F.min("check_in"), F.max("check_out")).first()
@@ -184,72 +197,36 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
     if s_lo is not None:
         slots = slots.where((F.col("ends_at") > F.timestamp_micros(F.lit(s_lo)))
                             & (F.col("starts_at") < F.timestamp_micros(F.lit(s_hi))))
-    keys = (reservation.where(F.col("idempotency_key").isNotNull())
-            .select(F.col("idempotency_key").alias("_lk")).distinct())
-    ok_si = si.where(F.col("service_ok"))
-    tag = lambda df_, name: df_.select("seq", F.lit(name).alias("flag"))
-    # Every failed static check as a (seq, flag) row; one grouped pass turns them into columns.
-    static_rows = (
-        tag(parsed.join(keys, F.col("idempotency_key") == F.col("_lk"), "left_semi"), "key_in_ledger")
-        .unionByName(tag(ri.where(~F.col("room_found")), "unknown_room"))
-        .unionByName(tag(ri.where(F.col("room_found") & F.col("too_short")), "min_nights"))
-        .unionByName(tag(_beyond_prices(ri), "price_range"))
-        .unionByName(tag(_ledger_hits(ri.where(F.col("room_found")), stays, "room_id", "check_in", "check_out",
-                                      "date", 7), "room_static"))
-        .unionByName(tag(_self_overlaps(ri, "room_id", "check_in", "check_out"), "room_static"))
-        .unionByName(tag(si.where(~F.col("service_ok")), "unknown_service"))
-        .unionByName(tag(_ledger_hits(ok_si, slots, "resource_id", "starts_at", "ends_at", "timestamp", 1.0),
-                         "slot_static"))
-        .unionByName(tag(_self_overlaps(ok_si, "resource_id", "starts_at", "ends_at"), "slot_static")))
-    flags = ["key_in_ledger", "unknown_room", "min_nights", "price_range", "room_static", "unknown_service", "slot_static"]
-    per_req = static_rows.groupBy("seq").agg(*[F.max(F.col("flag") == f).alias(f) for f in flags])
-    req = parsed.join(per_req, "seq", "left")
-    for f in flags:
-        req = req.withColumn(f, F.coalesce(F.col(f), F.lit(False)))
-    req = req.persist()
-    static_fail = F.lit(False)
-    for f in flags:
-        static_fail = static_fail | F.col(f)
-    cand = req.where(F.col("valid") & ~static_fail)
-    accepted = greedy_independent_set(_cells(cand, ri, si), checkpoint).withColumn("accepted", F.lit(True))
-
-    # Reasons: earlier accepted requests that share a key, a room night or overlap a slot.
-    acc_req = req.join(accepted, "seq", "left_semi").select(F.col("seq").alias("a_seq"),
-                                                            F.col("idempotency_key").alias("a_key"))
-    key_used = (req.select("seq", "idempotency_key").join(acc_req, F.col("idempotency_key") == F.col("a_key"))
-                .where(F.col("a_seq") < F.col("seq")))
-    acc_nights = (ri.join(accepted, "seq", "left_semi")
-                  .select(F.col("seq").alias("a_seq"), F.col("room_id").alias("a_room"),
-                          F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("a_night")))
-    my_nights = (ri.where(F.col("check_in") < F.col("check_out"))
-                 .select("seq", "room_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1)))
-                         .alias("night")))
-    room_dyn = (my_nights.join(acc_nights, (F.col("room_id") == F.col("a_room")) & (F.col("night") == F.col("a_night")))
-                .where(F.col("a_seq") < F.col("seq")))
-    acc_slots = (ok_si.join(accepted, "seq", "left_semi")
-                 .select(F.col("seq").alias("a_seq"), F.col("resource_id").alias("a_res"),
-                         F.col("starts_at").alias("a_s"), F.col("ends_at").alias("a_e")))
-    mine = ok_si.select("seq", F.col("resource_id").alias("m_res"), F.col("starts_at").alias("m_s"),
-                        F.col("ends_at").alias("m_e"))
-    slot_dyn = overlap_pairs(mine, acc_slots, [("m_res", "a_res")], ("m_s", "m_e"), ("a_s", "a_e"),
-                             unit="timestamp", bucket_days=1.0, extra=F.col("a_seq") < F.col("seq"))
-    dyn_rows = tag(key_used, "key_dyn").unionByName(tag(room_dyn, "room_dyn")).unionByName(tag(slot_dyn, "slot_dyn"))
-    dyn = dyn_rows.groupBy("seq").agg(*[F.max(F.col("flag") == f).alias(f) for f in ("key_dyn", "room_dyn", "slot_dyn")])
-    out = req.join(accepted, "seq", "left").join(dyn, "seq", "left")
-    c = lambda n: F.coalesce(F.col(n), F.lit(False))
-    reason = (F.when(c("accepted"), F.lit(None))
-              .when(~F.col("valid"), "invalid")
-              .when(c("key_in_ledger") | c("key_dyn"), "key_used")
-              .when(c("unknown_room"), "unknown_room")
-              .when(c("min_nights"), "min_nights")
-              .when(c("price_range"), "price_range")
-              .when(c("room_static") | c("room_dyn"), "room_conflict")
-              .when(c("unknown_service"), "unknown_service")
-              .otherwise("slot_conflict"))
+    rooms, services = ri.where("room_found"), si.where("service_ok")
+    room, slot = ("room_id", "check_in", "check_out", 0), ("resource_id", "starts_at", "ends_at", 1)
+    failed = [ri.where("NOT room_found").select("seq", _failure(0, "pos", 0, "unknown_room")),
+              rooms.where("too_short").select("seq", _failure(0, "pos", 1, "min_nights")),
+              _clashes(rooms, stays, *room), _own_clashes(rooms, *room),
+              si.where("NOT service_ok").select("seq", _failure(1, "pos", 0, "unknown_service")),
+              _clashes(services, slots, *slot), _own_clashes(services, *slot),
+              _beyond_prices(ri).select("seq", _failure(2, 0, 0, "price_range"))]
+    first = _union(failed).groupBy("seq").agg(F.min("failed").alias("failed"))
+    keys = parsed.where("valid").select("seq", "idempotency_key").join(
+        reservation.select("idempotency_key"), "idempotency_key", "left_semi").select("seq", F.lit(True).alias("used"))
+    req = cut_lineage(parsed.join(first, "seq", "left").join(keys, "seq", "left"))
+    cand = req.where("valid AND used IS NULL AND failed IS NULL")
+    accepted = cut_lineage(first_come(_cells(cand, ri, si), at_once))
+
+    # The first failure of the others can also be an accepted request that came before.
+    got = parsed.join(accepted, "seq", "left_semi").select("seq", "until", "idempotency_key")
+    lost = parsed.where("valid").join(accepted, "seq", "left_anti").select("seq", "idempotency_key")
+    beaten = _union([_clashes(i.join(lost, "seq", "left_semi"), i.join(got, "seq"), *kind, after=True)
+                     for i, kind in ((rooms, room), (services, slot))])
+    late = (lost.join(got.select(F.col("seq").alias("earlier"), "idempotency_key"), "idempotency_key")
+            .where("earlier < seq").select("seq", F.lit(True).alias("reused")))
+    out = (req.join(accepted.withColumn("accepted", F.lit(True)), "seq", "left").join(late, "seq", "left")
+           .join(beaten.groupBy("seq").agg(F.min("failed").alias("beaten")), "seq", "left"))
+    acc = F.coalesce("accepted", F.lit(False))
+    reason = (F.when(acc, F.lit(None)).when(~F.col("valid"), "invalid")
+              .when(F.coalesce("used", "reused"), "key_used").otherwise(F.least("failed", "beaten")["reason"]))
     totals = (ri.select("seq", "price").unionByName(si.select("seq", "price"))
               .groupBy("seq").agg(F.sum("price").try_cast(MONEY).alias("_total")))
     out = out.join(totals, "seq", "left").withColumn("reason", reason)
-    acc = c("accepted")
     outcomes = out.select(
         "seq", F.when(acc, "accepted").otherwise("rejected").alias("outcome"), "reason",
         F.when(acc, booking_id_for(F.col("seq"))).alias("booking_id"),
@@ -257,8 +234,11 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
         F.when(acc, add_minutes(F.col("received_at"), F.lit(ttl_min))).alias("hold_expires_at"))
     requests = out.select("seq", "received_at", "actor", "idempotency_key", "email", "name", "phone",
                           "erp_customer_id", "note", acc.alias("accepted"), "reason")
-    return Admission(outcomes=outcomes, requests=requests, room_items=ri, slot_items=si,
-                     cached=(parsed, ri, si, req))
+    return Admission(outcomes=outcomes, requests=requests, room_items=ri, slot_items=si)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def admitted_ledger_rows(adm: Admission) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

@@ -1,8 +1,8 @@
 """The catalog: rooms, services, resources and their nested seasons, capabilities and hours.
 
-Edits arrive as tables of commands. Nested lists are handled inside each row
-with higher-order functions, so no job needs a join to reason about a single
-room's seasons or a single resource's week.
+Nested lists are handled inside each row with higher-order functions, so no job here needs a
+join to reason about a single room's seasons or a single resource's week. Staff edits are
+applied by :mod:`innkeep.operators.catalog_edits`.
 """
 
 from __future__ import annotations
@@ -19,9 +19,14 @@ DEFAULT_OPEN_MIN, DEFAULT_CLOSE_MIN = 540, 1080
 _WS = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
 
 
+def trimmed(c) -> F.Column:
+    """Text without the white space at both ends."""
+    return F.regexp_replace(c, _WS, "")
+
+
 def trimmed_length(c) -> F.Column:
     """Length in code points after trimming white space at both ends."""
-    return F.length(F.regexp_replace(c, _WS, ""))
+    return F.length(trimmed(c))
 
 
 def fill_default_hours(bookable_resource: DataFrame) -> DataFrame:
@@ -94,43 +99,3 @@ def validate_catalog_rows(room_listing: DataFrame, service_offer: DataFrame,
     ress = bookable_resource.select(F.lit("resource").alias("kind"), F.col("resource_id").alias("id"),
                                     res_rule.alias("rule"))
     return rooms.unionByName(svcs).unionByName(ress).where(F.col("rule").isNotNull())
-
-
-def replace_children(children: DataFrame, replacements: DataFrame, parent_key: str) -> DataFrame:
-    """Replace whole child sets: every parent in ``replacements`` (parent_key, seq, items array)
-    gets exactly its latest list (deduplicated); an empty list clears it. Other parents keep theirs."""
-    latest = (replacements.groupBy(parent_key).agg(F.max_by("items", "seq").alias("items")))
-    kept = children.join(latest.select(parent_key), parent_key, "left_anti")
-    new = latest.select(parent_key, F.explode(F.array_distinct("items")).alias("_c")).select(parent_key, "_c.*")
-    return kept.unionByName(new.select(*children.columns))
-
-
-def apply_catalog_changes(table: DataFrame, changes: DataFrame, key: str, patchable: list[str]) -> DataFrame:
-    """Apply edits (key, seq, op, set_fields array, values struct) to a catalog table.
-
-    ``op`` is ``insert``, ``patch``, ``deactivate`` or ``delete``. A patch sets
-    only the fields named in ``set_fields`` (an explicit null clears a field,
-    an absent one keeps it); per field the latest change that sets it wins.
-    Deactivation is a soft delete (``active`` false) until a later patch sets ``active``;
-    ``delete`` removes the row, and only a later insert brings it back.
-    """
-    per_field = [F.max_by(F.col("values")[f], F.when(F.array_contains("set_fields", f), F.col("seq"))).alias(f"_v_{f}")
-                 for f in patchable]
-    has_field = [F.max(F.array_contains("set_fields", f).cast("int")).alias(f"_h_{f}") for f in patchable]
-    edits = changes.where(F.col("op").isin("patch", "insert")).groupBy(key).agg(*per_field, *has_field)
-    latest = lambda op: F.max(F.when(op, F.col("seq")))
-    ops = changes.groupBy(key).agg(latest(F.col("op") == "insert").alias("_inserted"), latest(F.col("op") == "delete").alias("_deleted"),
-                                   latest(F.col("op") == "deactivate").alias("_ended"),
-                                   latest(F.array_contains("set_fields", "active")).alias("_set"))
-    inserts = (changes.where(F.col("op") == "insert").groupBy(key)
-               .agg(F.min_by("values", "seq").alias("_ins")))
-    base = table.join(inserts.select(key), key, "left_anti").unionByName(
-        inserts.select("_ins.*").select(*table.columns))
-    j = base.join(edits, key, "left").join(ops, key, "left")
-    for f in patchable:
-        j = j.withColumn(f, F.when(F.col(f"_h_{f}") == 1, F.col(f"_v_{f}")).otherwise(F.col(f)))
-    if "active" in table.columns:
-        j = j.withColumn("active", F.when(F.col("_ended") > F.coalesce("_set", "_inserted", F.lit(-1)), F.lit(False))
-                         .otherwise(F.col("active")))
-    j = j.where(F.col("_deleted").isNull() | F.coalesce(F.col("_inserted") > F.col("_deleted"), F.lit(False)))
-    return j.select(*table.columns)

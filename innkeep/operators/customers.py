@@ -34,15 +34,10 @@ def merge_duplicate_guests(guest: DataFrame) -> DataFrame:
             .join(kept, "email_key").select("guest_id", "kept_guest_id"))
 
 
-def apply_guest_merge(guest: DataFrame, reservation: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The guest table without dropped rows and reservations repointed to the kept guest."""
-    kept_ids = mapping.where(F.col("guest_id") == F.col("kept_guest_id")).select("guest_id")
-    new_guest = guest.join(kept_ids, "guest_id", "left_semi")
-    m = mapping.select(F.col("guest_id").alias("_gid"), "kept_guest_id").distinct()
-    new_res = (reservation.join(m, reservation["guest_id"] == m["_gid"], "left")
-               .withColumn("guest_id", F.coalesce("kept_guest_id", "guest_id"))
-               .drop("_gid", "kept_guest_id"))
-    return new_guest, new_res
+def moved_bookings(reservation: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The bookings of dropped guests, under the guest that is kept."""
+    moved = mapping.where("guest_id != kept_guest_id").distinct()
+    return reservation.join(moved, "guest_id").withColumn("guest_id", F.col("kept_guest_id")).select(*reservation.columns)
 
 
 def upsert_guest_contacts(contacts: DataFrame, guest: DataFrame) -> DataFrame:
@@ -70,26 +65,23 @@ def upsert_guest_contacts(contacts: DataFrame, guest: DataFrame) -> DataFrame:
                     F.coalesce("erp_customer_id", "c_erp").alias("erp_customer_id"))
 
 
-def write_guest_upsert(guest: DataFrame, upserted: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The next guest table version with upserted rows changed in place or appended.
+def upserted_guests(guest: DataFrame, upserted: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The guest rows that an upsert changes or adds.
 
     A new guest is created at the time (``received_at``) of its first contact.
     """
-    first = contacts.groupBy(F.lower("email").alias("email_key")).agg(F.min("received_at").alias("created_at"))
-    u = upserted.join(first, "email_key").select("created_at", "guest_id", F.col("email").alias("_em"), F.col("name").alias("_nm"),
-                        F.col("phone").alias("_ph"), F.col("erp_customer_id").alias("_erp"),
-                        F.lit(True).alias("_u"))
-    existing = (guest.join(u.drop("created_at"), "guest_id", "left")
-                .withColumn("name", F.when(F.col("_u"), F.col("_nm")).otherwise(F.col("name")))
-                .withColumn("phone", F.when(F.col("_u"), F.col("_ph")).otherwise(F.col("phone")))
-                .withColumn("erp_customer_id", F.when(F.col("_u"), F.col("_erp")).otherwise(F.col("erp_customer_id")))
-                .select(*guest.columns))
-    new = (u.join(guest.select("guest_id"), "guest_id", "left_anti")
-           .select("guest_id", F.col("_erp").alias("erp_customer_id"), F.col("_nm").alias("name"),
-                   F.col("_em").alias("email"), F.col("_ph").alias("phone"),
-                   F.lit(None).cast("string").alias("password_hash"),
-                   F.lit(None).cast("timestamp").alias("last_login_at"), "created_at"))
-    return existing.unionByName(new.select(*guest.columns))
+    first = contacts.groupBy(F.lower("email").alias("email_key")).agg(F.min("received_at").alias("met_at"))
+    old = guest.select("guest_id", "password_hash", "last_login_at", "created_at")
+    return (upserted.join(first, "email_key").join(old, "guest_id", "left")
+            .withColumn("created_at", F.coalesce("created_at", "met_at")).select(*guest.columns))
+
+
+def bookings_with_guests(bookings: DataFrame, contacts: DataFrame, guest: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
+    """New bookings (with the e-mail they were made under) given their guests, and the guest rows that this changes or adds."""
+    upserted = upsert_guest_contacts(contacts, guest)
+    ids = upserted.select("email_key", "guest_id")
+    keyed = bookings.withColumn("email_key", F.lower("email")).join(ids, "email_key").select(*columns)
+    return {"reservation": keyed, "guest": upserted_guests(guest, upserted, contacts)}
 
 
 def register_guest_accounts(registrations: DataFrame, guest: DataFrame) -> DataFrame:
@@ -119,16 +111,11 @@ def register_guest_accounts(registrations: DataFrame, guest: DataFrame) -> DataF
     return decided.unionByName(invalid)
 
 
-def write_registrations(guest: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The next guest table version: upgraded rows take password, name and a given phone; created rows appended."""
-    up = outcomes.where(F.col("outcome") == "upgraded").select(
-        "guest_id", F.col("password_hash").alias("_pw"), F.col("name").alias("_nm"), F.col("phone").alias("_ph"))
-    g = (guest.join(up, "guest_id", "left")
-         .withColumn("password_hash", F.coalesce("_pw", "password_hash"))
-         .withColumn("name", F.coalesce("_nm", "name"))
-         .withColumn("phone", F.coalesce("_ph", "phone"))
-         .select(*guest.columns))
-    new = outcomes.where(F.col("outcome") == "created").select(
-        "guest_id", F.lit(None).cast("string").alias("erp_customer_id"), "name", "email", "phone", "password_hash",
-        F.lit(None).cast("timestamp").alias("last_login_at"), F.col("received_at").alias("created_at"))
-    return g.unionByName(new)
+def registered_guests(guest: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The guest rows that registrations change or add: password, name and, if given, phone."""
+    done = outcomes.where(F.col("outcome").isin("upgraded", "created"))
+    old = guest.select("guest_id", "erp_customer_id", F.col("email").alias("_email"), F.col("phone").alias("_phone"),
+                       "last_login_at", "created_at")
+    return done.join(old, "guest_id", "left").withColumns({
+        "email": F.coalesce("_email", "email"), "phone": F.coalesce("phone", "_phone"),
+        "created_at": F.coalesce("created_at", "received_at")}).select(*guest.columns)

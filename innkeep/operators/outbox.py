@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import MONEY
 from innkeep.functions.timeutil import add_minutes, iso_millis_z, ts_lit, utc_midnight
+from innkeep.session import cut_lineage
 
 MAX_ATTEMPTS = 10
 MAX_WAIT_MIN = 60
@@ -139,25 +140,45 @@ def invoice_document(basis: DataFrame) -> DataFrame:
                         body.alias("document"))
 
 
-def apply_delivery_results(outbox_event: DataFrame, results: DataFrame, as_of) -> DataFrame:
-    """Record results (outbox_id, ok) on the outbox with exponential backoff capped at an hour."""
-    r = results.select(F.col("outbox_id").alias("id"), F.col("ok").alias("_ok"))
-    j = outbox_event.join(r, "id", "left")
-    failed = F.col("_ok").isNotNull() & ~F.col("_ok")
-    wait = F.least(F.pow(F.lit(2), F.col("attempts")), F.lit(MAX_WAIT_MIN)).cast("int")
-    return (j.withColumn("next_retry", F.when(failed, add_minutes(ts_lit(as_of), wait)).otherwise(F.col("next_retry")))
-             .withColumn("status", F.when(F.col("_ok"), "sent")
-                         .when(failed & (F.col("attempts") + 1 >= MAX_ATTEMPTS), "failed")
-                         .when(failed, "pending").otherwise(F.col("status")))
-             .withColumn("attempts", F.when(failed, F.col("attempts") + 1).otherwise(F.col("attempts")))
-             .drop("_ok"))
+def delivery_answers(service_log: DataFrame) -> DataFrame:
+    """The answers to deliveries, in order of id: id, outbox_id, ok, invoice_id. One that doesn't say is a failure."""
+    return service_log.where("kind = 'delivery' AND outbox_id IS NOT NULL").select(
+        "id", "outbox_id", F.coalesce("ok", F.lit(False)).alias("ok"), "invoice_id")
 
 
-def link_invoices(reservation: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Store invoice ids returned by the ERP (booking_id, invoice_id) on their bookings."""
-    r = receipts.groupBy("booking_id").agg(F.max_by("invoice_id", "outbox_id").alias("_inv"))
-    return (reservation.join(r, "booking_id", "left")
-            .withColumn("erp_invoice_id", F.coalesce("_inv", "erp_invoice_id")).drop("_inv"))
+def apply_delivery_results(outbox_event: DataFrame, answers: DataFrame, as_of) -> DataFrame:
+    """Record the answers (id, outbox_id, ok, invoice_id) to the deliveries made from ``as_of`` on; one row per event.
+
+    A pending row is delivered when it is due and again after each failure, once the wait for it is over: 1 minute, then
+    doubled each time up to an hour. Success marks it sent and the tenth failure failed; answers after that change
+    nothing. Adds invoice_id, the one that came with the success.
+    """
+    first = answers.where("ok").groupBy("outbox_id").agg(F.min("id").alias("done"), F.min_by("invoice_id", "id").alias("invoice_id"))
+    told = answers.join(first.select("outbox_id", "done"), "outbox_id", "left").groupBy("outbox_id").agg(
+        F.count_if(~F.col("ok") & (F.col("id") < F.coalesce("done", F.lit(2**62)))).cast("int").alias("failures"))
+    told = told.join(first, "outbox_id", "left").withColumnRenamed("outbox_id", "id")
+    pending = F.col("status") == "pending"
+    failures = F.when(pending & F.col("failures").isNotNull(), F.least("failures", F.lit(MAX_ATTEMPTS) - F.col("attempts")))
+    waits = F.aggregate(F.sequence("attempts", F.col("attempts") + F.col("failures") - 1), F.lit(0), lambda sum_, n: sum_ + F.least(
+        F.pow(F.lit(2), n).cast("int"), F.lit(MAX_WAIT_MIN)))
+    j = outbox_event.join(told, "id", "left").withColumn("failures", F.coalesce(failures, F.lit(0)))
+    spent = F.col("attempts") + F.col("failures") >= MAX_ATTEMPTS
+    sent = pending & F.col("done").isNotNull() & ~spent
+    return j.withColumns({
+        "next_retry": F.when(F.col("failures") > 0, add_minutes(F.greatest("next_retry", ts_lit(as_of)), waits)).otherwise(F.col("next_retry")),
+        "status": F.when(sent, "sent").when(pending & (F.col("failures") > 0) & spent, "failed").otherwise(F.col("status")),
+        "attempts": F.col("attempts") + F.col("failures"), "invoice_id": F.when(sent, F.col("invoice_id")),
+    }).drop("failures", "done")
+
+
+def link_invoices(reservation: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The reservation rows that get an invoice id, from delivered events (id, target, event_type, payload, invoice_id).
+
+    Only ERP confirmations make invoices. If a booking has several, that of the latest event counts.
+    """
+    made = delivered.where("target = 'erp' AND event_type = 'booking.confirmed' AND invoice_id IS NOT NULL")
+    made = made.groupBy(payload_booking_id(F.col("payload")).alias("booking_id")).agg(F.max_by("invoice_id", "id").alias("new"))
+    return reservation.join(made, "booking_id").withColumn("erp_invoice_id", F.col("new")).select(*reservation.columns)
 
 
 def notice_document(notices: DataFrame) -> DataFrame:
@@ -183,7 +204,7 @@ def outbox_documents(snap, due: DataFrame, email_log: DataFrame | None = None) -
     really send (one per booking and template, none already sent).
     """
     from innkeep.operators.emails import render_emails
-    routed = route_outbox(due, snap.reservation).persist()
+    routed = cut_lineage(route_outbox(due, snap.reservation))
     inv_rows = due.join(routed.where(F.col("handler") == "erp_invoice").select("id"), "id", "left_semi")
     invoices = invoice_document(invoice_basis(inv_rows, snap.reservation, snap.guest, snap.reservation_room,
                                               snap.reservation_slot, snap.room_listing, snap.service_offer))
@@ -204,17 +225,24 @@ def export_documents(docs: DataFrame, path: str) -> None:
     docs.select("target", "document").write.mode("append").partitionBy("target").text(path)
 
 
-def deliver_outbox_batch(snap, as_of, out_path: str, limit: int | None = None) -> DataFrame:
-    """Drain due rows: write their documents for delivery and record the results.
+def deliver_outbox_batch(snap, as_of, out_path: str, limit: int | None = None) -> dict[str, DataFrame]:
+    """Drain due rows: write their documents for delivery and record the answers of the ERP and the mail service.
 
-    Writing a document is its delivery here, so every due row succeeds: rows
-    with documents and rows no handler delivers (skipped, counted as sent)
-    both become sent. Returns the due rows' new outbox state with handler.
+    Rows without a document (no handler, a missing booking, or a mail sent before) count as sent at once. A row that
+    nobody has answered yet stays as it is. Returns the due rows' new outbox state with their handler, the
+    bookings that get an invoice id, and the log of sent mails.
     """
-    due = due_outbox(snap.outbox_event, as_of, limit).persist()
+    due = cut_lineage(due_outbox(snap.outbox_event, as_of, limit))
     routed, docs = outbox_documents(snap, due)
+    docs = cut_lineage(docs)
     export_documents(docs, out_path)
-    results = routed.select(F.col("id").alias("outbox_id"), F.lit(True).alias("ok"))
-    updated = apply_delivery_results(due, results, as_of)
-    return updated.join(routed.select("id", "handler"), "id").select(
-        "id", "target", "event_type", "handler", "status", "attempts", "next_retry")
+    quiet = routed.join(docs.select(F.col("outbox_id").alias("id")), "id", "left_anti")
+    skipped = quiet.select(F.lit(-1).cast("long").alias("id"), F.col("id").alias("outbox_id"), F.lit(True).alias("ok"),
+                           F.lit(None).cast("string").alias("invoice_id"))
+    answers = delivery_answers(snap.service_log).join(quiet.select(F.col("id").alias("outbox_id")), "outbox_id", "left_anti")
+    updated = cut_lineage(apply_delivery_results(due, answers.unionByName(skipped), as_of))
+    mails = docs.where("target = 'email'").join(updated.where("status = 'sent'").select(F.col("id").alias("outbox_id")), "outbox_id", "left_semi")
+    return {"outcomes": updated.join(routed.select("id", "handler"), "id").select(
+                "id", "target", "event_type", "handler", "status", "attempts", "next_retry"),
+            "outbox_event": updated.select(*snap.outbox_event.columns), "reservation": link_invoices(snap.reservation, updated),
+            "email_log": mails.select(F.get_json_object("document", "$.bookingId").alias("booking_id"), F.col("kind").alias("template"))}

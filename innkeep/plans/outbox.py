@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import emails as em
 from innkeep.operators import outbox as ob
+from innkeep.session import cut_lineage, scratch_path
+from innkeep.sources.archive import save_new
 from innkeep.sources.tables import Snapshot
 
 AS_OF = "2026-10-01 00:00:00"
@@ -106,9 +108,11 @@ def route_outbox(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Which due mails really send; those are written to the sent-mail log under (booking_id, template)."""
     s = Snapshot(spark, base)
     r = ob.route_outbox(ob.due_outbox(s.outbox_event, AS_OF), s.reservation)
-    return ob.dedupe_emails(r, s.outbox_event)
+    decided = cut_lineage(ob.dedupe_emails(r, s.outbox_event))
+    return save_new(spark, "mail", {"decided": decided, "email_log": decided.where("send").select("booking_id", "template")})["decided"]
 
 
 def cancellation_notices(spark: SparkSession, base: str) -> DataFrame:
@@ -137,7 +141,6 @@ def render_emails(spark: SparkSession, base: str) -> DataFrame:
 
 def export_delivery_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents of the due rows written as JSON lines partitioned by target; returns what was written."""
-    from innkeep.session import scratch_path
     s = Snapshot(spark, base)
     due = ob.due_outbox(s.outbox_event, AS_OF)
     _, docs = ob.outbox_documents(s, due)
@@ -150,5 +153,22 @@ def export_delivery_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deliver_outbox_batch(spark: SparkSession, base: str) -> DataFrame:
-    from innkeep.session import scratch_path
-    return ob.deliver_outbox_batch(Snapshot(spark, base), AS_OF, scratch_path(spark, "delivery"))
+    done = ob.deliver_outbox_batch(Snapshot(spark, base), AS_OF, scratch_path(spark, "delivery"))
+    return save_new(spark, "delivered", done)["outcomes"]
+
+
+def apply_delivery_results(spark: SparkSession, base: str) -> DataFrame:
+    """The outbox rows that answers change, with their new state."""
+    s = Snapshot(spark, base)
+    now = ob.apply_delivery_results(s.outbox_event, ob.delivery_answers(s.service_log), AS_OF)
+    old = s.outbox_event.select("id", F.col("status").alias("old_status"), F.col("attempts").alias("old_attempts"))
+    changed = now.join(old, "id").where("status != old_status OR attempts != old_attempts").select(*s.outbox_event.columns)
+    return save_new(spark, "answers", {"outbox_event": changed})["outbox_event"]
+
+
+def link_invoices(spark: SparkSession, base: str) -> DataFrame:
+    """The bookings that get an invoice id from the ERP's answers."""
+    s = Snapshot(spark, base)
+    done = ob.apply_delivery_results(s.outbox_event, ob.delivery_answers(s.service_log), AS_OF)
+    return save_new(spark, "invoices", {"reservation": ob.link_invoices(s.reservation, done)})["reservation"].select(
+        "booking_id", "erp_invoice_id")

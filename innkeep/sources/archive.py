@@ -1,173 +1,69 @@
-"""Repeatable bulk loads and versioned table writes.
+"""Keeping what jobs change, with Spark's own Parquet writer.
 
-``insert_missing`` appends only rows whose key is not yet in an archive, so a
-rerun of the same load appends nothing. ``publish_version`` writes a set of
-tables under a new version folder and then a marker file; readers take the
-highest version with a marker, so a half-written version is never read and a
-version already published is not written twice.
+A job returns the rows that it changes or adds, by table; rows of unchanged bookings are
+never rewritten. :func:`save` writes them, and :meth:`Snapshot.after` lays them over
+the tables, so that the next job continues from there. A stream writes each micro-batch to a
+folder of its own in overwrite mode: a batch that runs again replaces what it wrote before, and
+reads only the batches before it.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.session import scratch_path
-from innkeep.sources.schemas import SCHEMAS
-from innkeep.sources.tables import Snapshot
 
-MARKER = "_PUBLISHED"
 
+def save(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table under the new ``folder`` and return them as written."""
+    out = {}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder.rstrip('/')}/{name}")
+        out[name] = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.rstrip('/')}/{name}")
+    return out
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
 
+def save_new(spark: SparkSession, name: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`save` into a fresh folder of the session's checkpoint area."""
+    return save(tables, scratch_path(spark, name))
 
-def insert_missing(spark: SparkSession, archive: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append to ``archive`` (Parquet) the rows of ``rows`` whose ``keys`` are absent.
-
-    Repeated rows with equal keys collapse to one. Returns the appended rows,
-    read back from what was written.
-    """
-    new = rows.dropDuplicates(list(keys))
-    if _exists(spark, archive):
-        present = spark.read.parquet(archive).select(*keys)
-        new = new.join(present, list(keys), "left_anti")
-    tag = f"batch_{os.getpid()}_{spark.sparkContext.startTime}_{id(rows)}"
-    staged = f"{archive.rstrip('/')}_staging/{tag}"
-    new.write.mode("errorifexists").parquet(staged)
-    appended = spark.read.parquet(staged)
-    appended.write.mode("append").parquet(archive)
-    return spark.read.parquet(staged)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def published_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` that carry a publish marker, ascending."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def version_path(spark: SparkSession, root: str, version: int) -> str:
-    """Folder of the attempt that published ``version`` (named inside its marker)."""
-    p, fs = _fs(spark, f"{root.rstrip('/')}/v={version}/{MARKER}")
-    stream = fs.open(p)
-    try:
-        attempt = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
-    return f"{root.rstrip('/')}/v={version}/{attempt}"
 
+def write_batch(rows: DataFrame, folder: str, batch: int) -> None:
+    """Write the rows of one micro-batch, in place of those of an earlier try."""
+    rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch}")
 
-def publish_version(spark: SparkSession, root: str, version: int, tables: Mapping[str, DataFrame]) -> bool:
-    """Write ``tables`` under a fresh attempt folder of ``root/v=<version>`` and mark it published.
 
-    Returns False without writing when that version is already published (a
-    replayed micro-batch). A crashed attempt leaves its folder unpublished and
-    unread; nothing is overwritten or removed.
-    """
-    if version in published_versions(spark, root):
-        return False
-    import uuid
-    attempt = f"attempt={uuid.uuid4().hex}"
-    base = f"{root.rstrip('/')}/v={version}/{attempt}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    mp, fs = _fs(spark, f"{root.rstrip('/')}/v={version}/{MARKER}")
-    out = fs.create(mp, False)
+def read_batches(spark: SparkSession, folder: str, schema, before: int | None = None, keep_batch: bool = False) -> DataFrame:
+    """The rows of all batches, or of those ``before`` one; empty if there are none yet."""
+    fields = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     try:
-        out.write(bytearray(attempt.encode("utf-8")))
-    finally:
-        out.close()
-    return True
+        rows = spark.read.schema(f"{fields}, batch int").parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], f"{fields}, batch int")
+    rows = rows if before is None else rows.where(F.col("batch") < before)
+    return rows if keep_batch else rows.drop("batch")
 
 
-def read_version(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame | None:
-    """A table of the given (default latest) published version, or None when none exists."""
-    vs = published_versions(spark, root)
-    if not vs:
-        return None
-    v = version if version is not None else vs[-1]
-    return spark.read.parquet(f"{version_path(spark, root, v)}/{name}")
+def latest_rows(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """Of all batches (or those ``before`` one) the newest row of each key, which is the first column."""
+    rows = read_batches(spark, folder, schema, before, keep_batch=True)
+    key, *others = [c for c in rows.columns if c != "batch"]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*others), "batch").alias("row"))
+    return newest.select(key, "row.*")
 
 
-class Ledger(Snapshot):
-    """A snapshot with the versions published under ``root`` applied.
+def insert_missing(spark: SparkSession, archive: str, rows: DataFrame, keys: Sequence[str], load: int) -> DataFrame:
+    """Add to ``archive`` the rows of ``rows`` whose ``keys`` no earlier load brought; returns what was added.
 
-    A version rewrites a table by holding it whole under its name, or adds rows to it under
-    ``new_<name>``. Reading takes the newest whole copy and the rows added after it, so each
-    job continues from the one before.
+    Repeated rows with equal keys collapse to one. Loads are numbered, and a load that runs again writes the same
+    rows to the same place, so nothing is added twice.
     """
-
-    def __init__(self, spark: SparkSession, base: str, root: str):
-        super().__init__(spark, base)
-        self.root = root
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name in self._cache or name not in SCHEMAS:
-            return super().__getitem__(name)
-        whole, added = None, []
-        for version in reversed(published_versions(self.spark, self.root)):
-            folder = version_path(self.spark, self.root, version)
-            if _exists(self.spark, f"{folder}/{name}"):
-                whole = self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}")
-                break
-            if _exists(self.spark, f"{folder}/new_{name}"):
-                added.append(self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/new_{name}"))
-        table = super().__getitem__(name) if whole is None else whole
-        for rows in added:
-            table = table.unionByName(rows)
-        self._cache[name] = table
-        return table
-
-
-def publish_first(spark: SparkSession, folder: str, publish, table: str = "outcomes") -> DataFrame:
-    """Run ``publish(spark, folder, root, version)`` as version 1 of a new ledger in the session's
-    scratch folder and read one of the tables that it wrote."""
-    root = scratch_path(spark, "ledger")
-    publish(spark, folder, root, 1)
-    return read_version(spark, root, table)
-
-
-SEQ_BUCKET = 1_000_000
-
-
-def record_decided(seqs: DataFrame, root: str, version: int) -> None:
-    """Remember the seqs a version decided, partitioned by seq bucket so later batches read only
-    the buckets they touch. Rows of a version that never got published are ignored by readers,
-    and repeated seqs are harmless. ``seqs`` must not be derived from the decided table itself."""
-    (seqs.select("seq").distinct()
-     .withColumn("seq_bucket", F.floor(F.col("seq") / F.lit(SEQ_BUCKET)))
-     .withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("seq_bucket").parquet(f"{root.rstrip('/')}/decided"))
-
-
-def decided_seqs(spark: SparkSession, root: str, lo_seq: int, hi_seq: int) -> DataFrame | None:
-    """Seqs in ``[lo_seq, hi_seq]`` decided by published versions (partition-pruned by bucket)."""
-    path = f"{root.rstrip('/')}/decided"
-    vs = published_versions(spark, root)
-    if not vs or not _exists(spark, path):
-        return None
-    d = spark.read.parquet(path)
-    return (d.where((F.col("seq_bucket") >= lo_seq // SEQ_BUCKET) & (F.col("seq_bucket") <= hi_seq // SEQ_BUCKET)
-                    & F.col("version").isin(vs) & F.col("seq").between(lo_seq, hi_seq))
-            .select("seq").distinct())
+    present = read_batches(spark, archive, rows.schema, before=load).select(*keys)
+    write_batch(rows.dropDuplicates(list(keys)).join(present, list(keys), "left_anti"), archive, load)
+    return spark.read.schema(rows.schema).parquet(f"{archive.rstrip('/')}/batch={load}")

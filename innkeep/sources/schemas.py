@@ -52,9 +52,22 @@ SCHEMAS: dict[str, StructType] = {
     "outbox_event": _s(("id", L), ("target", S), ("event_type", S), ("payload", S), ("status", S),
                        ("attempts", I), ("next_retry", TS), ("created_at", TS)),
     "login_attempt": _s(("id", L), ("email", S), ("ip", S), ("success", B), ("created_at", TS)),
+    "staff_user": _s(("user_id", S), ("email", S), ("name", S), ("role", S), ("active", B), ("created_at", TS),
+                     ("last_login_at", TS)),
+    "staff_session": _s(("token_hash", S), ("user_id", S), ("created_at", TS), ("expires_at", TS), ("last_seen_at", TS),
+                        ("user_agent", S)),
+    "service_log": _s(("id", L), ("logged_at", TS), ("kind", S), ("token_hash", S), ("path", S), ("booking_id", S),
+                      ("actor", S), ("action", S), ("detail", S), ("outbox_id", L), ("ok", B), ("invoice_id", S)),
+    "catalog_edit": _s(("seq", L), ("edited_at", TS), ("actor", S), ("kind", S), ("action", S), ("target_id", S),
+                       ("set_fields", ArrayType(S)), ("property_id", S), ("name", S), ("room_type", S), ("resource_type", S),
+                       ("capacity", I), ("min_nights", I), ("duration_min", I), ("buffer_min", I), ("price", MONEY),
+                       ("cancellation_policy_id", S), ("active", B), ("resource_ids", ArrayType(S)), ("hours", ArrayType(HOUR)),
+                       ("room_id", S), ("season_from", D), ("season_to", D)),
 }
 
-TABLES = tuple(SCHEMAS)
+# The staff's own tables and the service's log lie beside the booking tables and are not loaded with them.
+STAFF_TABLES = ("staff_user", "staff_session", "service_log", "catalog_edit")
+TABLES = tuple(name for name in SCHEMAS if name not in STAFF_TABLES)
 
 # Domains of the enumerated text columns.
 BOOKING_STATUSES = ("hold", "confirmed", "cancelled")

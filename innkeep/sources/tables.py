@@ -8,6 +8,7 @@ scans the tables (and, through column pruning, the columns) it touches.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,24 @@ class Snapshot:
         out._cache.update(tables)
         return out
 
+    def after(self, changes: Mapping[str, DataFrame]) -> "Snapshot":
+        """This snapshot once a job has changed it: rows of ``changes`` replace those with their key or are new.
+
+        A table's key is its first column; ``dropped_<table>`` holds keys of rows to remove. What a job returns under
+        other names is no table of the snapshot and is left out.
+        """
+        new = {name: replaced(self[name], rows) for name, rows in changes.items() if name in SCHEMAS}
+        for name in SCHEMAS:
+            if f"dropped_{name}" in changes:
+                table = new.get(name, self[name])
+                new[name] = table.join(changes[f"dropped_{name}"], table.columns[0], "left_anti")
+        return self.with_tables(**new)
+
+
+def replaced(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` with ``rows`` in place of those that have the same first column, and with the new ones."""
+    return table.join(rows, table.columns[0], "left_anti").unionByName(rows.select(*table.columns))
+
 
 def cancel_tiers(cancel_policy: DataFrame) -> DataFrame:
     """One row per tier: policy_id, hours_before, refund_pct."""

@@ -1,11 +1,9 @@
 """Partner feed streams: latest payment status per invoice, and time-off conflict alerts.
 
 Both verify and parse each delivery with the batch expressions. Payments are
-an update-mode aggregation (last seq wins) merged into a result table; bad
-deliveries go to a quarantine sink. Absences are matched against the slot
-snapshot with a stream-static interval join and written exactly once per
-(seq, item) by the checkpointed file sink; copies of a delivery (same seq) are
-dropped within the watermark.
+an update-mode aggregation (last seq wins) of which each micro-batch writes the invoices it
+changes; bad deliveries go to a quarantine sink. The absences of a micro-batch are matched against
+those slots of the snapshot that lie in their span.
 """
 
 from __future__ import annotations
@@ -13,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.sources.archive import publish_version, published_versions, read_version
-from innkeep.operators.partner_feed import SNAPSHOT_SECRETS, absence_conflicts
+from innkeep.operators.partner_feed import SNAPSHOT_SECRETS, absence_conflicts, applied_absences
+from innkeep.sources.archive import latest_rows, read_batches, write_batch
 from innkeep.sources.tables import Snapshot
 from innkeep.functions.signatures import hmac_sha256_hex, signature_matches
 from innkeep.sources.webhooks import parse_partner_events
@@ -35,26 +33,13 @@ def _verified_stream(spark: SparkSession, folder: str, max_files, secrets) -> Da
 def stream_payment_status(spark: SparkSession, snapshot: str, feed_folder: str, work: str,
                           max_files: int | None = None, secrets=None) -> DataFrame:
     """Latest payment status per invoice from the verified payment feed."""
-    secrets = secrets or SNAPSHOT_SECRETS
-    snap = Snapshot(spark, snapshot)
-    ver = _verified_stream(spark, feed_folder, max_files, secrets).where(F.col("endpoint") == "payment")
+    ver = _verified_stream(spark, feed_folder, max_files, secrets or SNAPSHOT_SECRETS).where(F.col("endpoint") == "payment")
     parsed = parse_partner_events(ver.where(F.col("verified")))
     good = parsed.where(F.col("reject_reason").isNull())
     latest = (good.groupBy("invoice_id")
               .agg(F.max_by("payment_status", "seq").alias("payment_status"), F.max("seq").alias("last_seq")))
-    result = f"{work}/latest"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in published_versions(spark, result):
-            return
-        earlier = [v for v in published_versions(spark, result) if v < batch_id]
-        cur = batch.select("invoice_id", "payment_status", "last_seq")
-        if earlier:
-            prev = read_version(spark, result, "latest", earlier[-1])
-            cur = cur.unionByName(prev.join(cur.select("invoice_id"), "invoice_id", "left_anti"))
-        publish_version(spark, result, batch_id, {"latest": cur})
-
-    q1 = (latest.writeStream.outputMode("update").foreachBatch(merge)
+    q1 = (latest.writeStream.outputMode("update")
+          .foreachBatch(lambda rows, batch: write_batch(rows, f"{work}/latest", batch))
           .option("checkpointLocation", f"{work}/checkpoint-latest").trigger(availableNow=True).start())
     bad = ver.where(~F.col("verified")).select("seq", "endpoint", F.lit("bad_signature").alias("reason")).unionByName(
         parsed.where(F.col("reject_reason").isNotNull()).select("seq", "endpoint", F.lit("invalid").alias("reason")))
@@ -62,14 +47,16 @@ def stream_payment_status(spark: SparkSession, snapshot: str, feed_folder: str,
           .option("checkpointLocation", f"{work}/checkpoint-quarantine").trigger(availableNow=True).start())
     run_to_end(q1)
     run_to_end(q2)
-    final = read_version(spark, result, "latest")
-    if final is None:
-        final = spark.createDataFrame([], "invoice_id string, payment_status string, last_seq long")
-    book = (snap.reservation.where(F.col("erp_invoice_id").isNotNull())
+    final = latest_rows(spark, f"{work}/latest", "invoice_id string, payment_status string, last_seq long")
+    book = (Snapshot(spark, snapshot).reservation.where(F.col("erp_invoice_id").isNotNull())
             .groupBy(F.col("erp_invoice_id").alias("invoice_id")).agg(F.min("booking_id").alias("booking_id")))
     return final.join(book, "invoice_id", "left").select("invoice_id", "payment_status", "last_seq", "booking_id")
 
 
+ALERT = ("seq long, item_id string, booking_id string, resource_id string, absence_start timestamp, absence_end timestamp, "
+         "starts_at timestamp")
+
+
 def stream_timeoff_conflicts(spark: SparkSession, snapshot: str, feed_folder: str, work: str,
                              max_files: int | None = None, secrets=None) -> DataFrame:
     """Conflict alerts (seq, item) for each verified, valid absence against the slot snapshot.
@@ -77,15 +64,14 @@ def stream_timeoff_conflicts(spark: SparkSession, snapshot: str, feed_folder: st
     The stream keeps no state, so an absence counts however late it arrives; deliveries logged
     twice are told apart when the alerts are read.
     """
-    secrets = secrets or SNAPSHOT_SECRETS
-    snap = Snapshot(spark, snapshot)
-    ver = _verified_stream(spark, feed_folder, max_files, secrets).where(F.col("endpoint") == "timeoff")
-    parsed = parse_partner_events(ver.where(F.col("verified"))).where(F.col("reject_reason").isNull())
-    known = snap.bookable_resource.select("resource_id").distinct()
-    absences = parsed.join(known, "resource_id", "left_semi").select("seq", "resource_id", "starts_at", "ends_at")
-    alerts = absence_conflicts(absences, snap.reservation_slot).select(
-        "seq", "item_id", "booking_id", "resource_id", "absence_start", "absence_end", "starts_at")
-    q = (alerts.writeStream.format("parquet").option("path", f"{work}/alerts")
+    snap, secrets = Snapshot(spark, snapshot), secrets or SNAPSHOT_SECRETS
+
+    def alert(feed: DataFrame, batch: int) -> None:
+        found = absence_conflicts(applied_absences(snap.with_tables(partner_webhook=feed), secrets), snap.reservation_slot)
+        write_batch(found.select("seq", "item_id", "booking_id", "resource_id", "absence_start", "absence_end", "starts_at"),
+                    f"{work}/alerts", batch)
+
+    q = (table_stream(spark, feed_folder, "partner_webhook", max_files).writeStream.foreachBatch(alert)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema(alerts.schema).parquet(f"{work}/alerts").dropDuplicates(["seq", "item_id"])
+    return read_batches(spark, f"{work}/alerts", ALERT).dropDuplicates(["seq", "item_id"])

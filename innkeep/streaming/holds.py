@@ -1,119 +1,51 @@
 """Hold admission as a stream: each micro-batch of requests is admitted against the
 ledger as left by every earlier micro-batch.
 
-The ledger is the snapshot plus the append-only deltas of published versions
-(new holds and their items). A micro-batch whose version is already published
-(a replay after a restart) is skipped, and requests already decided in a
-published version are dropped, so no request is decided twice and no key
-books twice. Used keys stay in the ledger for ever; nothing is expired by a
-watermark.
+The ledger is the snapshot plus what earlier batches added (holds, their items and guests). Requests that an
+earlier batch decided are dropped, so no request is decided twice and no key books twice. Used keys stay
+in the ledger for ever; nothing is expired by a watermark.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innkeep.operators.admission import admit_holds, admitted_ledger_rows
-from innkeep.sources.archive import (_exists, decided_seqs, publish_version, published_versions, record_decided,
-                                     version_path)
+from innkeep.operators.customers import bookings_with_guests
+from innkeep.sources.archive import latest_rows, read_batches, write_batch
 from innkeep.sources.requests import parse_hold_requests
+from innkeep.sources.schemas import SCHEMAS
 from innkeep.sources.tables import Snapshot
-from innkeep.session import cut_lineage
-from innkeep.streaming.common import run_to_end, table_stream
+from innkeep.streaming.common import run_to_end, table_stream, undecided
 
+OUTCOME = "seq long, outcome string, reason string, booking_id string, total_price decimal(10,2), hold_expires_at timestamp"
 
-COMPACT_EVERY = 20
-DELTAS = ("bookings", "stays", "slots")
 
-
-def _union_versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    vs = published_versions(spark, root)
-    if not vs:
-        return None
-    return spark.read.parquet(*[f"{version_path(spark, root, v)}/{name}" for v in vs])
-
-
-def _delta_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Paths holding every published delta of ``name``: the newest compacted copy plus later deltas."""
-    vs = published_versions(spark, root)
-    base = None
-    for v in reversed(vs):
-        if _exists(spark, f"{version_path(spark, root, v)}/compacted_{name}"):
-            base = v
-            break
-    if base is None:
-        return [f"{version_path(spark, root, v)}/{name}" for v in vs]
-    return ([f"{version_path(spark, root, base)}/compacted_{name}"]
-            + [f"{version_path(spark, root, v)}/{name}" for v in vs if v > base])
-
-
-def _deltas(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    paths = _delta_paths(spark, root, name)
-    return spark.read.parquet(*paths) if paths else None
-
-
-def ledger_overlay(snap: Snapshot, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Snapshot reservation, stays and slots plus every published admission delta.
-
-    Every ``COMPACT_EVERY`` versions the deltas so far are published once more
-    as one compacted copy, so a micro-batch reads at most that many small
-    deltas plus one table, however long the stream has run.
-    """
-    spark = snap.spark
-    res, rr, rs = snap.reservation, snap.reservation_room, snap.reservation_slot
-    b = _deltas(spark, root, "bookings")
-    if b is not None:
-        res = res.unionByName(b.select(*[F.col(c) if c in b.columns else F.lit(None).cast(res.schema[c].dataType)
-                                         .alias(c) for c in res.columns]))
-        rr = rr.unionByName(_deltas(spark, root, "stays").select(*rr.columns))
-        rs = rs.unionByName(_deltas(spark, root, "slots").select(*rs.columns))
-    return res, rr, rs
-
-
-def admit_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int,
-                      compact_every: int = COMPACT_EVERY) -> None:
+def admit_micro_batch(snap: Snapshot, work: str, batch: DataFrame, batch_id: int) -> None:
+    """Admit one micro-batch and write what it decides and adds under its number."""
     spark = snap.spark
-    if batch_id in published_versions(spark, root):
-        return
-    raw = batch.where(F.col("action") == "hold").persist()
-    reqs = raw
-    batch_seqs = raw.select("seq")
-    bounds = reqs.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is not None:
-        decided = decided_seqs(spark, root, bounds[0], bounds[1])
-        if decided is not None:
-            # Materialised, so later writes to the decided store do not invalidate what is derived from it.
-            reqs = cut_lineage(reqs.join(decided, "seq", "left_anti"))
-    res, rr, rs = ledger_overlay(snap, root)
-    adm = admit_holds(parse_hold_requests(reqs), res, rr, rs, snap.room_listing, snap.service_offer,
-                      snap.bookable_resource)
+    asked = undecided(batch.where("action = 'hold'"), f"{work}/outcomes", OUTCOME, batch_id)
+    added = {name: read_batches(spark, f"{work}/{name}", SCHEMAS[name], batch_id)
+             for name in ("reservation", "reservation_room", "reservation_slot")}
+    now = snap.with_tables(**{name: snap[name].unionByName(rows) for name, rows in added.items()})
+    now = now.after({"guest": latest_rows(spark, f"{work}/guest", SCHEMAS["guest"], batch_id)})
+    adm = admit_holds(parse_hold_requests(asked), now.reservation, now.reservation_room, now.reservation_slot, now.room_listing,
+                      now.service_offer, now.bookable_resource)
     bookings, stays, slots, audit = admitted_ledger_rows(adm)
-    record_decided(batch_seqs, root, batch_id)
-    tables = {"outcomes": adm.outcomes, "bookings": bookings.drop("seq", "email"), "stays": stays, "slots": slots,
-              "audit": audit}
-    if (len(published_versions(spark, root)) + 1) % compact_every == 0:
-        for name in DELTAS:
-            earlier = _deltas(spark, root, name)
-            tables[f"compacted_{name}"] = (tables[name] if earlier is None
-                                           else earlier.unionByName(tables[name].select(*earlier.columns)))
-    publish_version(spark, root, batch_id, tables)
-    adm.release()
-    raw.unpersist()
+    made = bookings_with_guests(bookings, adm.requests.where("accepted"), now.guest, now.reservation.columns)
+    rejects = adm.requests.where("reason = 'invalid'").select("seq", "received_at", "reason")
+    for name, rows in {**made, "reservation_room": stays, "reservation_slot": slots, "audit": audit, "rejects": rejects,
+                       "outcomes": adm.outcomes}.items():
+        write_batch(rows, f"{work}/{name}", batch_id)
 
 
 def stream_hold_admission(spark: SparkSession, snapshot: str, requests_folder: str, work: str,
-                          max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Run the admission stream over the request files until none is left; return all outcomes."""
     snap = Snapshot(spark, snapshot)
-    root = f"{work}/ledger"
     q = (table_stream(spark, requests_folder, "booking_request", max_files).writeStream
-         .foreachBatch(lambda df, bid: admit_micro_batch(snap, root, df, bid, compact_every))
+         .foreachBatch(lambda df, bid: admit_micro_batch(snap, work, df, bid))
          .option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    out = _union_versions(spark, root, "outcomes")
-    if out is None:
-        return spark.createDataFrame([], "seq long, outcome string, reason string, booking_id string, "
-                                         "total_price decimal(10,2), hold_expires_at timestamp")
-    return out
+    return read_batches(spark, f"{work}/outcomes", OUTCOME)

@@ -1,11 +1,10 @@
 """The booking state machine as a stream of confirm and cancel commands.
 
 Per micro-batch the commands apply in seq order to the ledger as left by
-earlier micro-batches (the snapshot overlaid with every published state
-change), with the same rules as the batch job. Commands more than the lateness
-bound older than the newest event seen go to a reject output. Holds expire
-when event time passes their expiry; a sweep at the final event time cancels
-those still held, which is where the batch job sweeps too.
+earlier micro-batches (the snapshot with the newest state of each booking that one of them changed),
+with the same rules as the batch job. A batch writes only the bookings it changes. Commands more than the lateness
+bound older than the newest event seen go to a reject output. A hold past its expiry can still be cancelled by a
+command that comes later, so holds are swept where the batch job sweeps them too: at the final event time.
 """
 
 from __future__ import annotations
@@ -15,70 +14,43 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.timeutil import MICROS_PER_HOUR, ts_lit
 from innkeep.operators import ledger as lg
-from innkeep.sources.archive import (decided_seqs, publish_version, published_versions, record_decided,
-                                     version_path)
+from innkeep.session import cut_lineage
+from innkeep.sources.archive import latest_rows, read_batches, write_batch
 from innkeep.sources.requests import commands
 from innkeep.sources.tables import Snapshot
-from innkeep.session import cut_lineage
-from innkeep.streaming.common import run_to_end, table_stream
+from innkeep.streaming.common import run_to_end, table_stream, undecided
 
 LATENESS_HOURS = 1
+OUTCOME = ("seq long, booking_id string, action string, outcome string, reason string, refund decimal(10,2), fee decimal(10,2), "
+           "actor string, ts timestamp")
+STATE = ("booking_id string, status string, hold_expires_at timestamp, updated_at timestamp, refund decimal(10,2), "
+         "fee decimal(10,2), cause string")
 
 
-def current_states(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest state of every booking changed so far: the newest version's compacted table."""
-    vs = published_versions(spark, root)
-    return None if not vs else spark.read.parquet(f"{version_path(spark, root, vs[-1])}/states_all")
-
-
-def _horizon(spark: SparkSession, root: str):
-    vs = published_versions(spark, root)
-    return None if not vs else spark.read.parquet(f"{version_path(spark, root, vs[-1])}/horizon")
-
-
-def overlay(reservation: DataFrame, states: DataFrame | None) -> DataFrame:
-    return reservation if states is None else lg.overlay_states(reservation, states)
+def _now(reservation: DataFrame, states: DataFrame) -> DataFrame:
+    """The reservation headers with newer states in place."""
+    new = states.select("booking_id", F.struct("status", "hold_expires_at", "updated_at").alias("new"))
+    return reservation.join(new, "booking_id", "left").withColumns(
+        {c: F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)) for c in ("status", "hold_expires_at", "updated_at")}
+    ).drop("new")
 
 
-def lifecycle_micro_batch(snap: Snapshot, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch and publish it as version ``batch_id`` (skipped when already published)."""
+def lifecycle_micro_batch(snap: Snapshot, work: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch and write what it decides and changes under its number."""
     spark = snap.spark
-    if batch_id in published_versions(spark, root):
-        return
-    raw = commands(batch).persist()
-    cmds = raw
-    batch_seqs = raw.select("seq")
-    bounds = cmds.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is not None:
-        seen = decided_seqs(spark, root, bounds[0], bounds[1])
-        if seen is not None:
-            # Materialised, so later writes to the decided store do not invalidate what is derived from it.
-            cmds = cut_lineage(cmds.join(seen, "seq", "left_anti"))
-    prev_horizon = _horizon(spark, root)
-    if prev_horizon is not None:
-        hmax = prev_horizon.withColumn("_k", F.lit(0))
-        cmds = cmds.withColumn("_k", F.lit(0)).join(hmax, "_k").drop("_k")
-        late = F.col("max_ts").isNotNull() & (F.unix_micros("ts") < F.unix_micros("max_ts")
-                                              - F.lit(LATENESS_HOURS * MICROS_PER_HOUR))
-        rejects = cmds.where(late).drop("max_ts")
-        cmds = cmds.where(~late).drop("max_ts")
-        horizon = cmds.select("ts").unionByName(prev_horizon.select(F.col("max_ts").alias("ts")))
-    else:
-        rejects = cmds.limit(0)
-        horizon = cmds.select("ts")
-    prev = current_states(spark, root)
-    res = overlay(snap.reservation, prev)
-    ch = lg.apply_commands(res, cmds, snap.reservation_room, snap.reservation_slot, snap.cancel_policy)
-    states = lg.final_states(res, ch, None).persist()
-    merged = states if prev is None else states.unionByName(prev.join(states.select("booking_id"), "booking_id",
-                                                                        "left_anti"))
-    record_decided(batch_seqs, root, batch_id)
-    publish_version(spark, root, batch_id, {
-        "outcomes": ch.outcomes, "states": states, "states_all": merged, "rejects": rejects,
-        "events": lg.lifecycle_events(ch.outcomes), "audit": lg.lifecycle_audit(ch.outcomes, states),
-        "horizon": horizon.agg(F.max("ts").alias("max_ts"))})
-    states.unpersist()
-    raw.unpersist()
+    asked = undecided(commands(batch), f"{work}/outcomes", OUTCOME, batch_id)
+    newest = read_batches(spark, f"{work}/newest", "ts timestamp", batch_id).agg(F.max("ts")).first()[0]
+    bound = F.lit(newest) - F.make_dt_interval(hours=F.lit(LATENESS_HOURS))
+    late = F.lit(False) if newest is None else F.col("ts") < bound
+    named = asked.select("booking_id").distinct()
+    states = latest_rows(spark, f"{work}/states", STATE, batch_id).join(named, "booking_id", "left_semi")
+    now = cut_lineage(_now(snap.reservation.join(named, "booking_id", "left_semi"), states))
+    ch = lg.apply_commands(now, asked.where(~late), snap.reservation_room, snap.reservation_slot, snap.cancel_policy)
+    ch = lg.LedgerChange(cut_lineage(ch.outcomes), cut_lineage(ch.bookings))
+    changed = lg.final_states(now, ch, None)
+    for name, rows in {"states": changed, "outbox": lg.lifecycle_events(ch.outcomes), "audit": lg.lifecycle_audit(ch.outcomes, changed),
+                       "rejects": asked.where(late), "newest": asked.agg(F.max("ts").alias("ts")), "outcomes": ch.outcomes}.items():
+        write_batch(rows, f"{work}/{name}", batch_id)
 
 
 def stream_booking_lifecycle(spark: SparkSession, snapshot: str, requests_folder: str, work: str,
@@ -86,22 +58,19 @@ def stream_booking_lifecycle(spark: SparkSession, snapshot: str, requests_folder
     """Run the command stream to the end and sweep at ``end_event_time``.
 
     Returns one row per booking that a command or the expiry changed: booking_id,
-    status, hold_expires_at, refund, fee.
+    status, hold_expires_at, refund, fee. The sweep's audit rows lie in ``expiry_audit`` beside those of the batches.
     """
     snap = Snapshot(spark, snapshot)
-    root = f"{work}/ledger"
     q = (table_stream(spark, requests_folder, "booking_request", max_files).writeStream
-         .foreachBatch(lambda df, bid: lifecycle_micro_batch(snap, root, df, bid))
+         .foreachBatch(lambda df, bid: lifecycle_micro_batch(snap, work, df, bid))
          .option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    states = current_states(spark, root)
-    res = overlay(snap.reservation, states)
+    states = latest_rows(spark, f"{work}/states", STATE)
     at = ts_lit(end_event_time)
-    swept = (res.where((F.col("status") == "hold") & (F.col("hold_expires_at") <= at))
-             .select("booking_id", F.lit("cancelled").alias("status"), "hold_expires_at",
-                     F.lit(None).cast("decimal(10,2)").alias("refund"), F.lit(None).cast("decimal(10,2)").alias("fee")))
-    if states is None:
-        return swept
-    changed = states.select("booking_id", "status", "hold_expires_at", "refund", "fee")
-    return changed.unionByName(swept.join(changed.select("booking_id"), "booking_id", "left_anti"))
+    swept = cut_lineage(_now(snap.reservation, states).where((F.col("status") == "hold") & (F.col("hold_expires_at") <= at)).select(
+        "booking_id", F.lit("cancelled").alias("status"), "hold_expires_at", at.alias("updated_at"),
+        *(F.lit(None).cast("decimal(10,2)").alias(c) for c in ("refund", "fee")), F.lit("expire").alias("cause")))
+    write_batch(lg.expiry_audit(swept), f"{work}/expiry_audit", 0)
+    kept = states.join(swept.select("booking_id"), "booking_id", "left_anti")
+    return kept.unionByName(swept).select("booking_id", "status", "hold_expires_at", "refund", "fee")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("cancel_policy", "room_listing", "bookable_resource", "service_offer", "guest", "reservation",
           "reservation_room", "reservation_slot", "booking_request", "partner_webhook", "outbox_event",
-          "login_attempt")
+          "login_attempt", "staff_user", "staff_session", "service_log", "catalog_edit")
 
 
 def norm(v):

@@ -12,70 +12,53 @@ def overlap(a0, a1, b0, b1):
     return a0 < a1 and b0 < b1 and a0 < b1 and b0 < a1
 
 
+def check_items(r, stays, slots, rooms, services, resources):
+    """First failing check of a request, item by item in request order; else its price and the items it takes.
+    stays/slots: (key) -> intervals in the way. rooms: id -> (price_night, rules, min_nights).
+    services: id -> (duration, buffer, price) of active services. resources: set of ids."""
+    total, taken = Decimal("0.00"), []
+    free = lambda known, kind, key, s, e: not any(
+        overlap(s, e, a, b) for a, b in [*known(key), *((x, y) for k, i, x, y in taken if (k, i) == (kind, key))])
+    for room_id, ci, co in r["rooms"]:
+        if room_id not in rooms:
+            return "unknown_room", None, None
+        price_night, rules, min_n = rooms[room_id]
+        if (co - ci).days < min_n:
+            return "min_nights", None, None
+        if not free(stays, "room", room_id, ci, co):
+            return "room_conflict", None, None
+        taken.append(("room", room_id, ci, co))
+        total += next((p for (f, t, p) in rules if f <= ci < t), price_night) * (co - ci).days
+    for sid, rid, start in r["services"]:
+        if sid not in services or rid not in resources:
+            return "unknown_service", None, None
+        dur, buf, price = services[sid]
+        end = start + dt.timedelta(minutes=dur + buf)
+        if not free(slots, "slot", rid, start, end):
+            return "slot_conflict", None, None
+        taken.append(("slot", rid, start, end))
+        total += price
+    return None, total.quantize(Decimal("0.01")), taken
+
+
 def admit_sequential(requests, stays, slots, ledger_keys, rooms, services, resources, ttl_min=15):
     """requests: dicts with seq, received_at, valid, key, rooms [(room_id, ci, co)], services [(sid, rid, start)].
-    stays/slots: lists of (key, start, end) of the active ledger. rooms: id -> (price_night, rules, min_nights).
-    services: id -> (duration, buffer, price) of active services. resources: set of ids."""
-    stays = {k: list(v) for k, v in stays.items()}
-    slots = {k: list(v) for k, v in slots.items()}
+    stays/slots: lists of (key, start, end) of the active ledger; the rest as in check_items."""
+    held = {("room", k): list(v) for k, v in stays.items()} | {("slot", k): list(v) for k, v in slots.items()}
     keys = set(ledger_keys)
     out = {}
     for r in sorted(requests, key=lambda x: x["seq"]):
-        seq = r["seq"]
-        if not r["valid"]:
-            out[seq] = ("rejected", "invalid", None, None)
-            continue
-        if r["key"] in keys:
-            out[seq] = ("rejected", "key_used", None, None)
-            continue
-        reason = None
-        total = Decimal("0.00")
-        new_stays = []
-        for (room_id, ci, co) in r["rooms"]:
-            if room_id not in rooms:
-                reason = reason or "unknown_room"
-        if reason is None:
-            for (room_id, ci, co) in r["rooms"]:
-                price_night, rules, min_n = rooms[room_id]
-                if (co - ci).days < min_n:
-                    reason = "min_nights"
-                    break
-        if reason is None:
-            for (room_id, ci, co) in r["rooms"]:
-                taken = stays.get(room_id, []) + [(s, e) for (k, s, e) in new_stays if k == room_id]
-                if any(overlap(ci, co, s, e) for s, e in taken):
-                    reason = "room_conflict"
-                    break
-                new_stays.append((room_id, ci, co))
-                price_night, rules, _ = rooms[room_id]
-                nightly = next((p for (f, t, p) in rules if f <= ci < t), price_night)
-                total += nightly * (co - ci).days
-        new_slots = []
+        reason = "invalid" if not r["valid"] else "key_used" if r["key"] in keys else None
         if reason is None:
-            for (sid, rid, start) in r["services"]:
-                if sid not in services or rid not in resources:
-                    reason = "unknown_service"
-                    break
-        if reason is None:
-            for (sid, rid, start) in r["services"]:
-                dur, buf, price = services[sid]
-                end = start + dt.timedelta(minutes=dur + buf)
-                taken = slots.get(rid, []) + [(s, e) for (k, s, e) in new_slots if k == rid]
-                if any(overlap(start, end, s, e) for s, e in taken):
-                    reason = "slot_conflict"
-                    break
-                new_slots.append((rid, start, end))
-                total += price
+            reason, total, taken = check_items(r, lambda k: held.get(("room", k), []), lambda k: held.get(("slot", k), []),
+                                               rooms, services, resources)
         if reason is not None:
-            out[seq] = ("rejected", reason, None, None)
+            out[r["seq"]] = ("rejected", reason, None, None)
             continue
         keys.add(r["key"])
-        for k, s, e in new_stays:
-            stays.setdefault(k, []).append((s, e))
-        for k, s, e in new_slots:
-            slots.setdefault(k, []).append((s, e))
-        out[seq] = ("accepted", None, total.quantize(Decimal("0.01")),
-                    r["received_at"] + dt.timedelta(minutes=ttl_min))
+        for kind, k, s, e in taken:
+            held.setdefault((kind, k), []).append((s, e))
+        out[r["seq"]] = ("accepted", None, total, r["received_at"] + dt.timedelta(minutes=ttl_min))
     return out
 
 
@@ -142,3 +125,66 @@ def lockouts_sequential(attempts, window=dt.timedelta(minutes=15), limit=5):
             out[id_] = "invalid"
             fails.setdefault(k, []).append(t)
     return out
+
+
+def replay_sequential(requests, headers, booked, tiers, rooms, services, resources, keys, end, ttl_min=15):
+    """A day of requests, one after the other on one ledger.
+
+    requests: as in admit_sequential, with action, and booking_id for commands. headers: id -> [status, expires].
+    booked: id -> items (kind, key, start, end, starts_at, price, policy). The rest as in check_items and settle.
+    Returns seq -> (outcome, reason, total, expires, refund, fee) and the final headers; new holds are named by their seq.
+    """
+    state, booked, keys = {k: list(v) for k, v in headers.items()}, dict(booked), set(keys)
+    active = {}
+    for bid, (status, _) in state.items():
+        for kind, key, s, e, *_ in booked.get(bid, []) if status in ACTIVE else []:
+            active.setdefault((kind, key), {}).setdefault(bid, []).append((s, e))
+    held = {b for b, (status, _) in state.items() if status == "hold"}
+
+    def release(bid):
+        state[bid][0] = "cancelled"
+        held.discard(bid)
+        for kind, key, *_ in booked.get(bid, []):
+            active.get((kind, key), {}).pop(bid, None)
+
+    def sweep(now):
+        for bid in [b for b in held if state[b][1] is not None and state[b][1] <= now]:
+            release(bid)
+
+    out, latest = {}, None
+    taken = lambda kind: lambda key: [x for spans in active.get((kind, key), {}).values() for x in spans]
+    for r in sorted(requests, key=lambda x: x["seq"]):
+        ts = r["received_at"]
+        latest = ts if latest is None else max(latest, ts)
+        sweep(latest.replace(second=0, microsecond=0))
+        if r["action"] == "hold":
+            reason = "invalid" if not r["valid"] else "key_used" if r["key"] in keys else None
+            if reason is None:
+                reason, total, items = check_items(r, taken("room"), taken("slot"), rooms, services, resources)
+            if reason:
+                out[r["seq"]] = ("rejected", reason, None, None, None, None)
+                continue
+            expires = ts + dt.timedelta(minutes=ttl_min)
+            keys.add(r["key"])
+            bid = r["seq"]
+            state[bid], booked[bid] = ["hold", expires], items
+            held.add(bid)
+            for kind, key, s, e in items:
+                active.setdefault((kind, key), {}).setdefault(bid, []).append((s, e))
+            out[r["seq"]] = ("applied", None, total, expires, None, None)
+            continue
+        bid = r["booking_id"]
+        if bid not in state:
+            out[r["seq"]] = ("rejected", "not_found", None, None, None, None)
+        elif r["action"] == "confirm" and state[bid][0] == "hold" and state[bid][1] is not None and state[bid][1] > ts:
+            state[bid] = ["confirmed", None]
+            held.discard(bid)
+            out[r["seq"]] = ("applied", None, None, None, None, None)
+        elif r["action"] == "cancel" and state[bid][0] in ACTIVE:
+            refund, fee = settle([i[4:] for i in booked.get(bid, [])], tiers, ts, state[bid][0] == "confirmed")
+            release(bid)
+            out[r["seq"]] = ("applied", None, None, None, refund, fee)
+        else:
+            out[r["seq"]] = ("rejected", "wrong_state", None, None, None, None)
+    sweep(end)
+    return out, state

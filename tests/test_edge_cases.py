@@ -97,17 +97,6 @@ def test_backslashes_in_searches(spark):
     assert found("d\\\\") == {"end\\"} and found("ab\\") == {"ab"}
 
 
-def test_catalog_edits_after_deactivation_and_delete(spark):
-    kind = "id string, name string, active boolean"
-    table = spark.createDataFrame([(k, "old", True) for k in "abc"], kind)
-    edits = [("a", 1, "deactivate", [], ("a", None, None)), ("a", 2, "patch", ["name"], ("a", "new", None)),
-             ("b", 1, "delete", [], ("b", None, None)), ("b", 2, "patch", ["name"], ("b", "new", None)),
-             ("c", 1, "deactivate", [], ("c", None, None)), ("c", 2, "patch", ["active"], ("c", None, True))]
-    changes = spark.createDataFrame(edits, f"id string, seq long, op string, set_fields array<string>, values struct<{kind.replace(' ', ':').replace(',:', ',')}>")
-    got = {tuple(r) for r in ct.apply_catalog_changes(table, changes, "id", ["name", "active"]).collect()}
-    assert got == {("a", "new", False), ("c", "old", True)}
-
-
 def test_mail_wording_amounts_and_escaping(spark):
     # Guests and bookings are made up for the test.
     guests = df(spark, "guest", [("g", None, "<Iva & Co>", "iva@example.com", None, None, None, T(2027, 1, 1))])

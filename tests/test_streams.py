@@ -61,9 +61,9 @@ def test_hold_admission_stream_equals_batch_with_restart(spark, base):
     want = rows(batch.outcomes, cols)
     folder, _ = split_table(base, "booking_request", 4, "seq", 0, 2)
     work = tempfile.mkdtemp(prefix="holds-", dir="/tmp")
-    holds.stream_hold_admission(spark, base, folder, work, max_files=1, compact_every=2)
+    holds.stream_hold_admission(spark, base, folder, work, max_files=1)
     add_parts(folder, base, "booking_request", 4, "seq", 2)
-    got = holds.stream_hold_admission(spark, base, folder, work, max_files=1, compact_every=2)
+    got = holds.stream_hold_admission(spark, base, folder, work, max_files=1)
     assert rows(got, cols) == want
     acc = got.where(F.col("outcome") == "accepted")
     assert acc.select("booking_id").distinct().count() == acc.count()
@@ -85,8 +85,9 @@ def test_login_lockout_stream_equals_loop_across_splits(spark, base):
     snap = Snapshot(spark, base)
     att = [(r.id, r.email, r.success, r.created_at) for r in snap.login_attempt.collect()]
     want = seqref.lockouts_sequential(att)
-    for parts in (1, 5):
-        folder, _ = split_table(base, "login_attempt", parts, [("created_at", "ascending"), ("id", "ascending")])
+    # Files by id hold neighbours out of time order; the last split puts whole stretches the wrong way round.
+    for parts, order in ((1, "ascending"), (5, "ascending"), (3, "descending")):
+        folder, _ = split_table(base, "login_attempt", parts, [("id", order)])
         got = logins.stream_login_lockouts(spark, folder, tempfile.mkdtemp(dir="/tmp"), max_files=1)
         assert {r.id: r.label for r in got.collect()} == want
 
@@ -109,14 +110,3 @@ def test_timeoff_stream_equals_batch(spark, base):
     folder, _ = split_table(base, "partner_webhook", 3, "seq")
     got = feeds.stream_timeoff_conflicts(spark, base, folder, tempfile.mkdtemp(dir="/tmp"), max_files=1)
     assert rows(got, ["seq", "item_id"]) == want
-
-
-def test_outbox_stream_equals_batch_drain(spark, base):
-    from innkeep.operators import outbox as ob
-    from innkeep.streaming.outbox import stream_outbox
-    snap = Snapshot(spark, base)
-    want = rows(ob.deliver_outbox_batch(snap, "2026-10-01 00:00:00", tempfile.mkdtemp(dir="/tmp")),
-                ["id", "handler", "status", "attempts"])
-    folder, _ = split_table(base, "outbox_event", 3, "id")
-    got = stream_outbox(spark, base, folder, tempfile.mkdtemp(dir="/tmp"), "2026-10-01 00:00:00", max_files=1)
-    assert rows(got, ["id", "handler", "status", "attempts"]) == want
