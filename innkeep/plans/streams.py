@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innkeep.plans.outbox import AS_OF
 from innkeep.session import scratch_path
-from innkeep.streaming import feeds, holds, lifecycle, logins
+from innkeep.streaming import feeds, holds, lifecycle, logins, outbox
 
 END_EVENT_TIME = "2026-10-02 00:00:00"
+OUTBOX_UNTIL = "2026-10-01 01:00:00"
 
 
 def stream_hold_admission(spark: SparkSession, base: str) -> DataFrame:
@@ -35,6 +37,5 @@ def stream_login_lockouts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_outbox(spark: SparkSession, base: str) -> DataFrame:
-    from innkeep.plans.outbox import AS_OF
-    from innkeep.streaming import outbox
-    return outbox.stream_outbox(spark, base, base, scratch_path(spark, "outbox"), AS_OF)
+    """One hour of the worker in half-hour ticks: failures of the first are sent again in the next."""
+    return outbox.stream_outbox(spark, base, base, scratch_path(spark, "outbox"), AS_OF, OUTBOX_UNTIL, step_minutes=30)

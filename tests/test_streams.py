@@ -1,5 +1,6 @@
 """Streams equal their batch jobs for different micro-batch splits and across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from innkeep.operators import ledger as lg
+from innkeep.operators import outbox as ob
 from innkeep.operators.admission import admit_holds
 from innkeep.operators.partner_feed import SNAPSHOT_SECRETS, absence_conflicts, applied_absences, classify_deliveries
 from innkeep.sources.requests import commands, parse_hold_requests
 from innkeep.sources.tables import Snapshot
-from innkeep.streaming import feeds, holds, lifecycle, logins
+from innkeep.streaming import feeds, holds, lifecycle, logins, outbox
 from tests import sequential as seqref
 
 
@@ -110,3 +112,34 @@ def test_timeoff_stream_equals_batch(spark, base):
     folder, _ = split_table(base, "partner_webhook", 3, "seq")
     got = feeds.stream_timeoff_conflicts(spark, base, folder, tempfile.mkdtemp(dir="/tmp"), max_files=1)
     assert rows(got, ["seq", "item_id"]) == want
+
+
+def test_outbox_worker_sends_failures_again_at_their_time(spark, base):
+    """Three ticks of the clock equal a loop over the answers that arrive by then."""
+    snap = Snapshot(spark, base)
+    start = dt.datetime(2026, 10, 1)
+    done = outbox.stream_outbox(spark, base, base, tempfile.mkdtemp(dir="/tmp"), start, start + dt.timedelta(hours=1), step_minutes=30)
+    got = {r.id: (r.status, r.attempts, r.next_retry.replace(tzinfo=None)) for r in done.collect()}
+    answers = {}
+    for a in sorted(snap.service_log.where("kind = 'delivery'").collect(), key=lambda a: a.id):
+        answers.setdefault(a.outbox_id, []).append(a.ok)
+    due = ob.due_outbox(snap.outbox_event, start)
+    _, docs = ob.outbox_documents(snap, due)
+    made = {r.outbox_id for r in docs.select("outbox_id").collect()}
+    again = 0
+    for e in due.collect():
+        status, attempts, at, told = "pending", e.attempts, e.next_retry.replace(tzinfo=None), iter(answers.get(e.id, []))
+        for now in (start + dt.timedelta(minutes=30 * k) for k in range(3)):
+            if status != "pending" or at > now:
+                continue
+            ok = next(told, None) if e.id in made else True
+            again += now > start and ok is not None
+            if ok:
+                status = "sent"
+            elif ok is None:
+                at = now + dt.timedelta(hours=1)
+            else:
+                at, attempts = now + dt.timedelta(minutes=min(2 ** attempts, 60)), attempts + 1
+                status = "failed" if attempts == 10 else "pending"
+        assert got[e.id] == (status, attempts, at), e.id
+    assert again > 0
