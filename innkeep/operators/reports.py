@@ -196,12 +196,12 @@ def active_catalog(room_listing: DataFrame, service_offer: DataFrame) -> DataFra
 
 def admin_catalog(room_listing: DataFrame, service_offer: DataFrame, bookable_resource: DataFrame,
                   cancel_policy: DataFrame) -> DataFrame:
-    """The staff catalog as one document row per entry, active first then by name.
+    """The staff catalog as one document row per entry, by kind, active first, then by name.
 
-    kind is room, service, resource or policy; ``doc`` is the JSON of the entry:
+    kind is room, service, resource, policy or published; ``doc`` is the JSON of the entry:
     rooms with their seasons and policy name, services with their resources'
     names, resources with ``HH:MM`` hours, policies with tiers and how many
-    rooms and services use them.
+    rooms and services use them. The one published row counts the rooms and services that guests see.
     """
     pol_names = cancel_policy.select(F.col("policy_id").alias("_pid"), F.col("name").alias("policy_name"))
     rooms = (room_listing.join(pol_names, F.col("cancellation_policy_id") == F.col("_pid"), "left")
@@ -242,4 +242,10 @@ def admin_catalog(room_listing: DataFrame, service_offer: DataFrame, bookable_re
                                        F.sort_array("tiers", asc=False).alias("tiers"),
                                        F.coalesce("rooms", F.lit(0)).alias("rooms"),
                                        F.coalesce("services", F.lit(0)).alias("services"))).alias("doc")))
-    return rooms.unionByName(svcs).unionByName(ress).unionByName(pols)
+    shown = (room_listing.select(F.col("active").alias("rooms"), F.lit(False).alias("services"))
+             .unionByName(service_offer.select(F.lit(False).alias("rooms"), F.col("active").alias("services")))
+             .agg(F.count_if("rooms").alias("rooms"), F.count_if("services").alias("services"))
+             .select(F.lit("published").alias("kind"), F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"),
+                     F.lit(True).alias("active"), F.to_json(F.struct("rooms", "services")).alias("doc")))
+    return rooms.unionByName(svcs).unionByName(ress).unionByName(pols).unionByName(shown).orderBy(
+        "kind", F.desc("active"), "name", "id")

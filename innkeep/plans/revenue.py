@@ -52,5 +52,5 @@ def booking_pace_by_month(spark: SparkSession, base: str) -> DataFrame:
 def outstanding_balances(spark: SparkSession, base: str) -> DataFrame:
     """Open balances after the partner's payment events."""
     s = Snapshot(spark, base)
-    paid = pf.apply_payment_status(s.reservation, pf.applied_deliveries(s).where("endpoint = 'payment'"))
+    paid = pf.apply_payment_status(s.reservation, pf.applied_payments(s))
     return revenue.outstanding_balances(s.reservation, paid, s.reservation_room, s.reservation_slot, s.cancel_policy)

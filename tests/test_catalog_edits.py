@@ -1,10 +1,12 @@
 """Staff edits equal a plain loop over the edit log, edit by edit."""
 
+import json
 import os
 
 import pytest
 
 from innkeep.operators.catalog_edits import apply_edits
+from innkeep.operators.reports import admin_catalog
 from innkeep.sources.tables import Snapshot
 
 TEXT = {"name": 120, "room_type": 60}
@@ -94,3 +96,14 @@ def test_edits_equal_a_loop(spark, data_root, folder, at_once):
             assert fields == {f: rows[i]["price_night" if (kind, f) == ("room", "price") else f] for f in fields}, i
             if kind == "room":
                 assert [tuple(p.values()) for p in rows[i]["price_rules"]] == seasons[i]
+
+
+def test_staff_catalog_lists_and_counts_entries(spark, data_root):
+    snap = Snapshot(spark, os.path.join(data_root, "sf0.01"))
+    rows = admin_catalog(snap.room_listing, snap.service_offer, snap.bookable_resource, snap.cancel_policy).collect()
+    stored = {"room": snap.room_listing, "service": snap.service_offer, "resource": snap.bookable_resource, "policy": snap.cancel_policy}
+    for kind, table in stored.items():
+        mine = [(not r.active, r.name) for r in rows if r.kind == kind]
+        assert len(mine) == table.count() and mine == sorted(mine)
+    (published,) = [json.loads(r.doc) for r in rows if r.kind == "published"]
+    assert published == {"rooms": snap.room_listing.where("active").count(), "services": snap.service_offer.where("active").count()}

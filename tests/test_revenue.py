@@ -29,7 +29,7 @@ def test_balances_equal_loop(spark, data_root, folder):
     s = Snapshot(spark, os.path.join(data_root, folder))
     s = s.with_tables(reservation=s.reservation.withColumn("payment_status", F.when(
         F.col("status") == "cancelled", "paid").otherwise(F.col("payment_status"))))
-    deliveries = pf.applied_deliveries(s).where("endpoint = 'payment'").collect()
+    deliveries = pf.applied_payments(s).collect()
     paid = {r.invoice_id: r.payment_status for r in sorted(deliveries, key=lambda r: r.seq)}
     items, naive = {}, lambda t: t.replace(tzinfo=None)
     for r in s.reservation_room.collect():
@@ -45,6 +45,6 @@ def test_balances_equal_loop(spark, data_root, folder):
         if b.status == "cancelled" and status == "paid":
             back, _ = settle(items.get(b.booking_id, []), tiers, naive(b.updated_at), b.hold_expires_at is None)
             want |= {(b.booking_id, b.guest_id, "refund", back)} if back > 0 else set()
-    new = pf.apply_payment_status(s.reservation, pf.applied_deliveries(s).where("endpoint = 'payment'"))
+    new = pf.apply_payment_status(s.reservation, pf.applied_payments(s))
     got = [tuple(r) for r in outstanding_balances(s.reservation, new, s.reservation_room, s.reservation_slot, s.cancel_policy).collect()]
     assert set(got) == want and len(got) == len(want) and {w[2] for w in want} == {"collect", "refund"}
