@@ -1,9 +1,10 @@
 """Name the language of a text by how few phrases of known text it can be parsed into.
 
 For each language a suffix automaton holds every substring of a piece of labelled text. A new
-text is parsed greedily: each phrase is the longest match from where the last one ended. The
-language that needs the fewest phrases wins; the score is the share of phrases that it saves
-against the runner-up.
+text is parsed greedily: each phrase is the longest match from where the last one ended. To name a
+phrase takes as many bits as the logarithm of the known text's length, so a language known from little
+text, which gives shorter phrases, is not at a disadvantage. The language that needs the fewest bits wins; the score is the
+share of them that it saves against the runner-up.
 
 The automata are tables of transitions in which a missing transition leads on as if from the
 start and counts a phrase, so numpy follows many stretches of text at once.
@@ -25,14 +26,16 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from innkeep.llm.blocks import blocks
 
-SYMBOLS = 32
+SYMBOLS = 64
 STRETCH = 512
 _LETTER = regex.compile(r"\p{L}")
 
-#: Letters a-z in either case are 1 to 26, bytes of other letters share 27 to 31, the rest is 0.
+#: Letters a-z in either case are 1 to 26, the bytes of other letters 27 to 63, the rest is 0. Later bytes of a
+#: character keep five bits, which tells the letters of a script apart and often joins the cases of one.
 _SYMBOL = np.zeros(256, np.uint8)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
-_SYMBOL[128:] = 27 + np.arange(128) % 5
+_SYMBOL[128:192] = 27 + np.arange(64) % 32
+_SYMBOL[192:] = 59 + np.arange(64) % 5
 
 
 def _folded(data: np.ndarray) -> np.ndarray:
@@ -92,16 +95,21 @@ def _phrases(symbols: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.
     return np.bincount(owner[order], found, minlength=len(parts))
 
 
-def learn_languages(docs: DataFrame, learn: Column, samples: int = 64, sample_chars: int = 1500) -> dict[str, str]:
-    """Text of each language from the rows where ``learn`` holds: of ``samples`` different texts, those with the
-    lowest hash, up to ``sample_chars`` characters each."""
-    known = docs.where(learn).where("text IS NOT NULL AND lang IS NOT NULL").withColumn("hash", F.xxhash64("text"))
-    first = Window.partitionBy("lang").orderBy("hash")
-    chosen = (known.select("lang", "hash").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= samples)
-              .select("lang", "hash"))
-    # ``chosen`` has at most ``samples`` rows per language.
-    rows = (known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash")
-            .agg(F.min(F.substring("text", 1, sample_chars)).alias("text")).orderBy("lang", "hash").collect())
+def learn_languages(docs: DataFrame, learn: Column, samples: int = 256, sample_chars: int = 96_000) -> dict[str, str]:
+    """Text of each language from the rows where ``learn`` holds: whole texts, ``sample_chars`` characters in all.
+
+    Of the ``samples`` different texts with the lowest hash those count that fit, or the shortest if none does.
+    """
+    known = docs.where(learn).where("text IS NOT NULL AND lang IS NOT NULL").select(
+        "lang", "text", F.xxhash64("text").alias("hash"), F.length("text").alias("size"))
+    long = F.when(F.col("size") > sample_chars, F.col("size")).otherwise(0)
+    order = Window.partitionBy("lang").orderBy("long", "hash")
+    few = (known.select("lang", "hash", "size", long.alias("long")).distinct()
+           .withColumn("n", F.row_number().over(order)).where(F.col("n") <= samples))
+    fits = few.withColumn("sum", F.sum("size").over(order)).where((F.col("sum") <= sample_chars) | (F.col("n") == 1))
+    # ``fits`` has at most ``samples`` rows per language.
+    rows = (known.join(F.broadcast(fits.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash")
+            .agg(F.min("text").alias("text")).orderBy("lang", "hash").collect())
     return {lang: " ".join(r["text"] for r in rows if r["lang"] == lang) for lang in dict.fromkeys(r["lang"] for r in rows)}
 
 
@@ -113,6 +121,7 @@ def identify_languages(docs: DataFrame, known: dict[str, str]) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [_automaton(known[n]) for n in names]
+        bits = np.log2([[2 + len(known[n].encode())] for n in names])
         for batch in batches:
             found, score = [], []
             for b in blocks(batch.column("text")):
@@ -124,7 +133,7 @@ def identify_languages(docs: DataFrame, known: dict[str, str]) -> DataFrame:
                     found += ["und"] * b.size
                     score.append(np.zeros(b.size))
                     continue
-                counts = np.stack([_phrases(symbols, b.offsets, t) for t in tables])
+                counts = bits * np.stack([_phrases(symbols, b.offsets, t) for t in tables])
                 best = counts.argmin(0)
                 found += [names[k] if ok else "und" for k, ok in zip(best, lettered)]
                 least = np.sort(counts, 0)
