@@ -36,7 +36,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packed_documents(docs, os.environ["TOKENIZER_DIR"])
+    return packed_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The sequences made from the documents of a folder."""
+    """The training sequences made from the documents of a folder: pieces of texts with their token ids and places."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = materialise(stage(spark, docs, folder), name.replace(" ", "-"))
