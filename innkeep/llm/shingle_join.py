@@ -2,8 +2,9 @@
 
 The join is exact. Set sizes fall into bands, and within a band every shingle belongs by
 its hash to one of m segments. Two linked sets differ in at most d shingles, so among
-d + 1 + e segments more than e are equal in both: it is enough to look up equal segments, and
-a set with up to e empty ones need not look those up, which would meet by chance.
+d + 1 + e segments more than e are equal in both. So each set may leave out its e most crowded
+segments, in an order that all sets share: empty ones first, then those that most sets hold, as a
+passage quoted in many documents makes. At least one equal segment is still looked up on both sides.
 A band may instead get half as many segments, twice as large, each looked up together with
 every variant that lacks one shingle: then one segment differs by at most one shingle.
 That takes more keys per document but far fewer chance meetings, so a cost model picks it
@@ -12,7 +13,8 @@ Candidates are verified on their full shingle sets.
 
 Copies never multiply: equal sets are one class. Classes that share a segment are first
 compared with the smallest and the largest of them only; pairs of classes are listed just
-where that leaves them in different components.
+where that leaves them in different components. Sizes and sketches rule out most pairs before
+any text is read.
 
 Odd input: null texts and texts without words have an empty set and link with nothing;
 shorter texts than a shingle count as one shingle; rows that repeat a doc_id are one
@@ -50,13 +52,13 @@ def _difference(band: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray
 
 
 def _spare(differ: np.ndarray) -> np.ndarray:
-    """How many segments of a set may be empty without being looked up."""
-    return differ // 6 + 2
+    """How many segments of a set need not be looked up."""
+    return differ // 3 + 2
 
 
 def _segments(hashes: np.ndarray, of: np.ndarray, band: np.ndarray, differ: np.ndarray, near: bool
-              ) -> tuple[np.ndarray, np.ndarray]:
-    """Lookup keys of the sets of one block and the set of each key.
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lookup keys of the sets of one block, the set of each key, and how many more keys each set may leave out.
 
     band: per set, -1 for no keys. differ: in how many shingles linked sets of the band can differ.
     near: larger segments, looked up also without each of their shingles.
@@ -72,13 +74,16 @@ def _segments(hashes: np.ndarray, of: np.ndarray, band: np.ndarray, differ: np.n
     np.add.at(sums, segment, parts)
     owner = np.repeat(np.arange(len(band)), np.diff(base))
     place = (np.arange(base[-1]) - base[owner]).astype(np.uint64)
-    place = mix(place * np.uint64(4096) + band[owner].astype(np.uint64) + np.uint64(1))
-    keys = mix(sums + place)
-    held = np.bincount(segment, minlength=base[-1]) > 0
-    look_up = held | near | (np.bincount(owner[~held], minlength=len(band)) > _spare(differ))[owner]
+    place_key = mix(place * np.uint64(4096) + band[owner].astype(np.uint64) + np.uint64(1))
+    keys = mix(sums + place_key)
     if near:
-        return np.concatenate([keys, mix(sums[segment] - parts + place[segment])]), np.concatenate([owner, of])
-    return keys[look_up], owner[look_up]
+        return (np.concatenate([keys, mix(sums[segment] - parts + place_key[segment])]), np.concatenate([owner, of]),
+                np.zeros(len(band), np.int64))
+    empty = np.bincount(segment, minlength=base[-1]) == 0
+    empties, spare = np.bincount(owner[empty], minlength=len(band)), _spare(differ)
+    before = np.cumsum(empty) - empty
+    look_up = ~empty | (before - before[base[owner]] < (empties - spare)[owner])
+    return keys[look_up], owner[look_up], np.maximum(spare - empties, 0)
 
 
 def _closer_bands(held: dict[int, int], bands: np.ndarray, percent: int) -> list[int]:
@@ -126,7 +131,7 @@ def _names(block: Block, hashes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray
 
 
 def _with_parity(owned: DataFrame, words: int) -> DataFrame:
-    """The rows (owned, text) whose text has the set ``owned``, with a parity sketch.
+    """The rows (owned, text) whose text has the set ``owned``, with its size and a parity sketch.
 
     Each shingle flips one bit, so two sketches differ in at most as many bits as their sets do in shingles.
     """
@@ -142,15 +147,18 @@ def _with_parity(owned: DataFrame, words: int) -> DataFrame:
                 part = batch.slice(b.first, b.size)
                 own = part.column("owned").to_numpy(zero_copy_only=False) == name
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name), part.column("text"),
+                    [pa.array(name), part.column("text"), pa.array(size),
                      pa.ListArray.from_arrays(np.arange(b.size + 1, dtype=np.int32) * _WORDS, bits)],
-                    ["set", "text", "bits"]).filter(pa.array(own & (size > 0)))
+                    ["set", "text", "size", "bits"]).filter(pa.array(own & (size > 0)))
 
-    return owned.select("owned", "text").mapInArrow(each, "set long, text string, bits array<long>")
+    return owned.select("owned", "text").mapInArrow(each, "set long, text string, size long, bits array<long>")
 
 
 def _lookups(docs: DataFrame, words: int, percent: int, bands: np.ndarray, closer: list[int]) -> DataFrame:
-    """A row (key, set, size) for every lookup key of every different set that a task sees."""
+    """A row (key, set, lower, spare) for every lookup key of every different set that a task sees.
+
+    lower: the key is for meeting sets of the band below. spare: how many of these keys the set may leave out.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
@@ -165,23 +173,38 @@ def _lookups(docs: DataFrame, words: int, percent: int, bands: np.ndarray, close
                 own = np.where(new, np.searchsorted(bands, size, "right") - 1, -1)
                 # A set also meets the smaller sets of the band below, if those can be large enough for it.
                 meets = (own > 0) & (percent * size <= 100 * (bands[np.maximum(own, 0)] - 1))
-                for band in (own, np.where(meets, own - 1, -1)):
+                for lower, band in enumerate((own, np.where(meets, own - 1, -1))):
                     for near in (False, True):
                         used = np.where(np.isin(band, closer) == near, band, -1)
-                        keys, owner = _segments(hashes, of, used, _difference(np.maximum(used, 0), bands, percent), near)
+                        keys, owner, spare = _segments(hashes, of, used, _difference(np.maximum(used, 0), bands, percent), near)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys.view(np.int64)), pa.array(name[owner]), pa.array(size[owner], pa.int32())],
-                            ["key", "set", "size"])
+                            [pa.array(keys.view(np.int64)), pa.array(name[owner]), pa.array(np.full(len(keys), lower == 1)),
+                             pa.array(spare[owner], pa.int32())], ["key", "set", "lower", "spare"])
 
-    return docs.select("text").mapInArrow(each, "key long, set long, size int")
+    return docs.select("text").mapInArrow(each, "key long, set long, lower boolean, spare int")
 
 
 def _meetings(lookups: DataFrame) -> DataFrame:
-    """The lookup rows of keys that two or more different sets share, with the first and last set of the key."""
+    """The (key, set) rows of keys that two or more different sets look up, with the first and last set of the key."""
     key = Window.partitionBy("key")
-    return materialise(
-        lookups.withColumns({"head": F.min("set").over(key), "tail": F.max("set").over(key)})
-        .where("head != tail").distinct(), "meetings")
+    ends = {"head": F.min("set").over(key), "tail": F.max("set").over(key)}
+    crowded = Window.partitionBy("set", "lower").orderBy(F.desc("held"), F.desc("key"))
+    shared = lookups.withColumns(ends | {"held": F.count("set").over(key)}).where("head != tail").drop("head", "tail").distinct()
+    needed = shared.withColumn("rank", F.row_number().over(crowded)).where("rank > spare").select("key", "set")
+    return materialise(needed.withColumns(ends).where("head != tail"), "meetings")
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that their sizes and parity sketches allow to be linked."""
+    side = lambda c: sketches.select(F.col("set").alias(c), F.col("size").alias(f"size_{c}"), F.col("bits").alias(f"bits_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("a", "b", percent)).select("a", "b")
+
+
+def _may_link(a: str, b: str, percent: int) -> str:
+    """The condition that sizes and sketches of two sets set to a link. A sketch differs in at most as many bits as its set."""
+    differ = " + ".join(f"bit_count(bits_{a}[{k}] ^ bits_{b}[{k}])" for k in range(_WORDS))
+    return (f"100 * least(size_{a}, size_{b}) >= {percent} * greatest(size_{a}, size_{b})"
+            f" AND {100 + percent} * ({differ}) <= {100 - percent} * (size_{a} + size_{b})")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -224,21 +247,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = materialise(_with_parity(owned, words), "texts")
     ends = F.explode(F.array_distinct(F.array("head", "tail")))
     stars = meetings.select("set", ends.alias("end")).where("set != end")
-    links = materialise(_verified(_pairs(stars, "set", "end"), texts, words, percent), "links")
+    sketches = texts.select("set", "size", "bits").distinct()
+    near_ends = materialise(_likely(_pairs(stars, "set", "end"), sketches, percent), "pairs")
+    links = materialise(_verified(near_ends, texts, words, percent), "links")
 
     parts = connected_components(links).select(F.col("id").alias("set"), F.col("component_id").alias("part"))
-    key = Window.partitionBy("key")
+    # The ends of a key have met all its sets. Of the others, those of its largest part need not meet each other.
+    key, part = Window.partitionBy("key"), Window.partitionBy("key", "part")
     left = materialise(
-        meetings.join(parts, "set", "left").withColumn("part", F.coalesce("part", "set"))
-        .withColumns({"low": F.min("part").over(key), "high": F.max("part").over(key)}).where("low != high")
-        .select("key", "set", "size", "part", (F.col("set").isin(F.col("head"), F.col("tail"))).alias("done")), "left")
-    left = left.join(texts.select("set", "bits").distinct(), "set")
-    other = left.select("key", *(F.col(c).alias(f"{c}_b") for c in ("set", "size", "part", "done", "bits")))
-    differ = " + ".join(f"bit_count(bits[{k}] ^ bits_b[{k}])" for k in range(_WORDS))
-    pairs = left.join(other, "key").where(
-        f"part < part_b AND NOT done AND NOT done_b AND 100 * least(size, size_b) >= {percent} * greatest(size, size_b)"
-        f" AND {100 + percent} * ({differ}) <= {100 - percent} * (size + size_b)")
-    links = links.union(materialise(_verified(materialise(_pairs(pairs, "set", "set_b"), "pairs"), texts, words, percent), "links"))
+        meetings.join(parts, "set", "left").where("set != head AND set != tail")
+        .withColumn("part", F.coalesce("part", "set")).withColumn("held", F.count("set").over(part))
+        .withColumn("main", F.max(F.struct("held", "part")).over(key)["part"] == F.col("part"))
+        .withColumn("apart", F.min("main").over(key)).where("NOT apart").select("key", "set", "part", "main")
+        .join(sketches, "set"), "left")
+    side = lambda c: left.select("key", *(F.col(x).alias(f"{x}_{c}") for x in ("set", "part", "main", "size", "bits")))
+    pairs = side("a").where("NOT main_a").join(side("b"), "key").where(
+        f"(main_b OR part_a < part_b) AND {_may_link('a', 'b', percent)}")
+    links = links.union(materialise(_verified(materialise(_pairs(pairs, "set_a", "set_b"), "pairs"), texts, words, percent), "links"))
 
     found = connected_components(links).select(F.col("id").alias("set"), F.col("component_id").alias("part"))
     placed = sets.join(found, "set", "left").withColumn("part", F.coalesce("part", "set"))
