@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from innkeep.llm.blocks import Block, blocks, joined
 
@@ -79,10 +79,11 @@ def _runs(first: np.ndarray, last: np.ndarray, text: np.ndarray, run: int, min_w
 
 
 def _places(docs: DataFrame, run: int, min_words: int) -> DataFrame:
-    """A row (span, doc_id, text_key, at, known) for every run of sentences.
+    """A row (span, doc_id, place) for every run of sentences.
 
-    ``known`` marks places that cannot be the first one, as their own batch holds an earlier
-    place. So a passage that a third of all documents share reaches the shuffle once per batch.
+    ``place`` holds the text's key in its upper half and the run's number in its lower one, so that places of a
+    doc_id sort as their texts and runs do. It is inverted, and so negative, where the place cannot be the first one,
+    as its own batch holds an earlier one. So a passage that a third of all documents share is compared once per batch.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,21 +104,28 @@ def _places(docs: DataFrame, run: int, min_words: int) -> DataFrame:
             new = np.append(True, span[1:] != span[:-1])
             lead = np.flatnonzero(new)[np.cumsum(new) - 1]
             known = (rank[row] != rank[row[lead]]) | (key[row] != key[row[lead]]) | (at != at[lead])
+            place = (key[row] << 32) | at
             yield pa.RecordBatch.from_arrays(
-                [pa.array(span), ids.take(pa.array(row)), pa.array(key[row]), pa.array(at, pa.int32()), pa.array(known)],
-                ["span", "doc_id", "text_key", "at", "known"])
+                [pa.array(span), ids.take(pa.array(row)), pa.array(np.where(known, ~place, place))], ["span", "doc_id", "place"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        each, "span long, doc_id long, text_key long, at int, known boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text", _text_key().alias("text_key")).mapInArrow(
+        each, "span long, doc_id long, place long")
+
+
+def _text_key() -> Column:
+    """31 bits that tell texts of the same doc_id apart."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 33)
 
 
 def repeated_runs(docs: DataFrame, run: int = 2, min_words: int = 12) -> DataFrame:
     """Per text the numbers (``at``, from 0) of the repeated runs that are not at their first place."""
-    place = F.struct("doc_id", "text_key", "at")
-    same = Window.partitionBy("span", F.when(F.col("known"), F.xxhash64("doc_id", "text_key", "at")))
-    found = (_places(docs, run, min_words).withColumn("first", F.min(place).over(same))
-             .where(F.col("known") | (F.col("first") != place)))
-    return found.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("at"))
+    known = F.col("place") < 0
+    place = F.struct("doc_id", "place")
+    same = Window.partitionBy("span", F.when(known, F.xxhash64("doc_id", "place")))
+    found = _places(docs, run, min_words).withColumn("first", F.min(place).over(same)).where(known | (F.col("first") != place))
+    at = F.when(known, F.bitwise_not("place")).otherwise(F.col("place"))
+    return (found.select("doc_id", F.shiftright(at, 32).alias("text_key"), at.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("at"))
+            .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("at")))
 
 
 def remove_repeated_passages(docs: DataFrame, run: int = 2, min_words: int = 12) -> DataFrame:
@@ -126,8 +134,8 @@ def remove_repeated_passages(docs: DataFrame, run: int = 2, min_words: int = 12)
     A run has at least ``run`` sentences and ``min_words`` words.
     """
     cuts = repeated_runs(docs, run, min_words).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "at")
-    row = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("_doc"), "text",
-                      F.xxhash64("text").alias("_text"))
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    row = docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long").alias("_doc"), "text", _text_key().alias("_text"))
     joined_rows = row.join(cuts, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
