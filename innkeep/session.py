@@ -51,16 +51,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     system temp area is made and registered; on a cluster the setting must be
     present and point at shared storage.
     """
-    d = spark.conf.get(CHECKPOINT_KEY, None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not d:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise ValueError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         d = tempfile.mkdtemp(prefix="innkeep-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, d)
-    spark.sparkContext.setCheckpointDir(d)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
