@@ -44,7 +44,7 @@ def loop(s, absences):
     return found
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_moves_equal_loop(spark, data_root, folder):
     s = Snapshot(spark, os.path.join(data_root, folder))
     written = slot_moves(s)
@@ -54,6 +54,7 @@ def test_moves_equal_loop(spark, data_root, folder):
     moved = {item: new for item, (_, new) in want.items() if new}
     assert {r.item_id: r.resource_id for r in written["reservation_slot"].collect()} == moved
     assert written["audit"].count() == len(moved)
+    assert moved or folder == "odd"
 
 
 def test_moves_count_at_once(spark):
