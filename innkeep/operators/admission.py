@@ -36,7 +36,7 @@ from innkeep.functions.intervals import overlap_pairs, overlaps
 from innkeep.functions.money import MONEY
 from innkeep.functions.timeutil import MICROS_PER_DAY, add_minutes
 from innkeep.operators.pricing import season_price
-from innkeep.session import cut_lineage
+from innkeep.session import cut_lineage, stored
 from innkeep.sources.requests import room_items, service_items
 from innkeep.sources.schemas import ACTIVE_STATUSES
 
@@ -207,7 +207,7 @@ def admit_holds(parsed: DataFrame, reservation: DataFrame, reservation_room: Dat
               _beyond_prices(ri).select("seq", _failure(2, 0, 0, "price_range"))]
     first = _union(failed).groupBy("seq").agg(F.min("failed").alias("failed"))
     keys = parsed.where("valid").select("seq", "idempotency_key").join(
-        reservation.select("idempotency_key"), "idempotency_key", "left_semi").select("seq", F.lit(True).alias("used"))
+        stored(reservation.select("idempotency_key")), "idempotency_key", "left_semi").select("seq", F.lit(True).alias("used"))
     req = cut_lineage(parsed.join(first, "seq", "left").join(keys, "seq", "left"))
     cand = req.where("valid AND used IS NULL AND failed IS NULL")
     accepted = cut_lineage(first_come(_cells(cand, ri, si), at_once))

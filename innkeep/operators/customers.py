@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.session import stored
+
 
 def guest_key_for(email_key) -> F.Column:
     """A stable UUID-shaped id for a guest created from an e-mail key."""
@@ -56,7 +58,7 @@ def upsert_guest_contacts(contacts: DataFrame, guest: DataFrame) -> DataFrame:
               .alias("c_erp"),
               F.min_by("email", "seq").alias("c_email")))
     old = oldest_guest_per_email(guest)
-    j = c.join(old, "email_key", "left")
+    j = c.join(stored(old), "email_key", "left")
     return j.select("email_key",
                     F.coalesce("guest_id", guest_key_for(F.col("email_key"))).alias("guest_id"),
                     F.coalesce("email", "c_email").alias("email"),
@@ -72,7 +74,7 @@ def upserted_guests(guest: DataFrame, upserted: DataFrame, contacts: DataFrame)
     """
     first = contacts.groupBy(F.lower("email").alias("email_key")).agg(F.min("received_at").alias("met_at"))
     old = guest.select("guest_id", "password_hash", "last_login_at", "created_at")
-    return (upserted.join(first, "email_key").join(old, "guest_id", "left")
+    return (upserted.join(first, "email_key").join(stored(old), "guest_id", "left")
             .withColumn("created_at", F.coalesce("created_at", "met_at")).select(*guest.columns))
 
 
@@ -96,7 +98,7 @@ def register_guest_accounts(registrations: DataFrame, guest: DataFrame) -> DataF
     first = valid.groupBy("email_key").agg(F.min("seq").alias("_first"))
     match = oldest_guest_per_email(guest).select("email_key", F.col("guest_id").alias("_gid"),
                                                 F.col("password_hash").alias("_pw"))
-    j = valid.join(first, "email_key").join(match, "email_key", "left")
+    j = valid.join(first, "email_key").join(stored(match), "email_key", "left")
     is_first = F.col("seq") == F.col("_first")
     outcome = (F.when(F.col("_gid").isNotNull() & F.col("_pw").isNotNull(), "exists")
                .when(is_first & F.col("_gid").isNotNull(), "upgraded")
@@ -116,6 +118,6 @@ def registered_guests(guest: DataFrame, outcomes: DataFrame) -> DataFrame:
     done = outcomes.where(F.col("outcome").isin("upgraded", "created"))
     old = guest.select("guest_id", "erp_customer_id", F.col("email").alias("_email"), F.col("phone").alias("_phone"),
                        "last_login_at", "created_at")
-    return done.join(old, "guest_id", "left").withColumns({
+    return done.join(stored(old), "guest_id", "left").withColumns({
         "email": F.coalesce("_email", "email"), "phone": F.coalesce("phone", "_phone"),
         "created_at": F.coalesce("created_at", "received_at")}).select(*guest.columns)
