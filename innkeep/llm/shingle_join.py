@@ -35,6 +35,7 @@ from innkeep.llm.scratch import materialise
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = 8  # 64-bit words of a parity sketch
+_FIRST_KEYS = 32  # keys by which two sets tell that they have met before
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -207,6 +208,21 @@ def _may_link(a: str, b: str, percent: int) -> str:
             f" AND {100 + percent} * ({differ}) <= {100 - percent} * (size_{a} + size_{b})")
 
 
+def _apart(left: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (set_a, set_b) that share a key, belong to different parts and may be linked.
+
+    left: (key, set, part, main), where main marks the part of a key whose sets need not meet each other.
+    Sets just below the threshold share many keys. They pair up at the first one only: a pair is left out where the
+    first few keys of both sets have an earlier one in common.
+    """
+    first = left.groupBy("set").agg(F.slice(F.sort_array(F.collect_set("key")), 1, _FIRST_KEYS).alias("first"))
+    known = left.join(sketches.join(first, "set"), "set")
+    side = lambda c: known.select("key", *(F.col(x).alias(f"{x}_{c}") for x in ("set", "part", "main", "size", "bits", "first")))
+    return side("a").where("NOT main_a").join(side("b"), "key").where(
+        f"(main_b OR part_a < part_b) AND {_may_link('a', 'b', percent)}"
+        " AND coalesce(array_min(array_intersect(first_a, first_b)), key) >= key").select("set_a", "set_b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose shingles overlap enough."""
 
@@ -258,12 +274,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         meetings.join(parts, "set", "left").where("set != head AND set != tail")
         .withColumn("part", F.coalesce("part", "set")).withColumn("held", F.count("set").over(part))
         .withColumn("main", F.max(F.struct("held", "part")).over(key)["part"] == F.col("part"))
-        .withColumn("apart", F.min("main").over(key)).where("NOT apart").select("key", "set", "part", "main")
-        .join(sketches, "set"), "left")
-    side = lambda c: left.select("key", *(F.col(x).alias(f"{x}_{c}") for x in ("set", "part", "main", "size", "bits")))
-    pairs = side("a").where("NOT main_a").join(side("b"), "key").where(
-        f"(main_b OR part_a < part_b) AND {_may_link('a', 'b', percent)}")
-    links = links.union(materialise(_verified(materialise(_pairs(pairs, "set_a", "set_b"), "pairs"), texts, words, percent), "links"))
+        .withColumn("apart", F.min("main").over(key)).where("NOT apart").select("key", "set", "part", "main"), "left")
+    pairs = materialise(_pairs(_apart(left, sketches, percent), "set_a", "set_b"), "pairs")
+    links = links.union(materialise(_verified(pairs, texts, words, percent), "links"))
 
     found = connected_components(links).select(F.col("id").alias("set"), F.col("component_id").alias("part"))
     placed = sets.join(found, "set", "left").withColumn("part", F.coalesce("part", "set"))
